@@ -1,0 +1,55 @@
+"""Each job against its reference SQL, evaluated by DuckDB over the same input tables."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import assert_same_rows, duck_for, scale_folder
+from racelake.plans import cleaning, gold, raw_profile
+
+PAIRS = {
+    "clean_results": (cleaning.clean_results, cleaning.CLEAN_RESULTS_SQL),
+    "clean_results_preview": (cleaning.clean_results_preview, cleaning.CLEAN_RESULTS_PREVIEW_SQL),
+    "distance_text_parse": (cleaning.distance_text_parse, cleaning.DISTANCE_TEXT_PARSE_SQL),
+    "date_text_parse": (cleaning.date_text_parse, cleaning.DATE_TEXT_PARSE_SQL),
+    "performance_parse": (cleaning.performance_parse, cleaning.PERFORMANCE_PARSE_SQL),
+    "speed_recompute": (cleaning.speed_recompute, cleaning.SPEED_RECOMPUTE_SQL),
+    "event_unit_breakdown": (cleaning.event_unit_breakdown, cleaning.EVENT_UNIT_BREAKDOWN_SQL),
+    "validity_breakdown": (cleaning.validity_breakdown, cleaning.VALIDITY_BREAKDOWN_SQL),
+    "plausibility_breakdown": (cleaning.plausibility_breakdown, cleaning.PLAUSIBILITY_BREAKDOWN_SQL),
+    "quality_funnel": (cleaning.quality_funnel, cleaning.QUALITY_FUNNEL_SQL),
+    "finishes_by_year_type": (cleaning.finishes_by_year_type, cleaning.FINISHES_BY_YEAR_TYPE_SQL),
+    "profile_shape": (raw_profile.profile_shape, raw_profile.PROFILE_SHAPE_SQL),
+    "describe_numeric": (raw_profile.describe_numeric, raw_profile.DESCRIBE_NUMERIC_SQL),
+    "null_profile": (raw_profile.null_profile, raw_profile.NULL_PROFILE_SQL),
+    "count_distinct_event_names": (raw_profile.count_distinct_event_names, raw_profile.COUNT_DISTINCT_EVENT_NAMES_SQL),
+    "age_summary": (raw_profile.age_summary, raw_profile.AGE_SUMMARY_SQL),
+    "age_distribution": (raw_profile.age_distribution, raw_profile.AGE_DISTRIBUTION_SQL),
+    "results_per_year": (raw_profile.results_per_year, raw_profile.RESULTS_PER_YEAR_SQL),
+    "top_events": (raw_profile.top_events, raw_profile.TOP_EVENTS_SQL),
+    "top_countries": (raw_profile.top_countries, raw_profile.TOP_COUNTRIES_SQL),
+    "dim_athlete": (gold.dim_athlete, gold.DIM_ATHLETE_SQL),
+    "dim_event": (gold.dim_event, gold.DIM_EVENT_SQL),
+    "dim_date": (gold.dim_date, gold.DIM_DATE_SQL),
+    "dim_country": (gold.dim_country, gold.DIM_COUNTRY_SQL),
+    "fct_results": (gold.fct_results, gold.FCT_RESULTS_SQL),
+    "gold_refresh": (gold.gold_refresh, gold.GOLD_REFRESH_SQL),
+}
+
+FOLDERS = ["sf0.001", "sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=FOLDERS)
+def folder(request):
+    return scale_folder(request.param)
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    return duck_for(folder)
+
+
+@pytest.mark.parametrize("name", sorted(PAIRS))
+def test_job_matches_reference_sql(spark, folder, con, name):
+    job, sql = PAIRS[name]
+    assert_same_rows(job(spark, folder), con, sql)
