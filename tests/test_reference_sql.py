@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for, scale_folder
-from racelake.plans import cleaning, gold, raw_profile
+from racelake.plans import analysis, checks, cleaning, gold, raw_profile
 
 PAIRS = {
     "clean_results": (cleaning.clean_results, cleaning.CLEAN_RESULTS_SQL),
@@ -34,6 +34,18 @@ PAIRS = {
     "dim_country": (gold.dim_country, gold.DIM_COUNTRY_SQL),
     "fct_results": (gold.fct_results, gold.FCT_RESULTS_SQL),
     "gold_refresh": (gold.gold_refresh, gold.GOLD_REFRESH_SQL),
+    "exact_duplicate_results": (checks.exact_duplicate_results, checks.EXACT_DUPLICATE_RESULTS_SQL),
+    "event_finisher_check": (checks.event_finisher_check, checks.EVENT_FINISHER_CHECK_SQL),
+    "country_lookup_conflicts": (checks.country_lookup_conflicts, checks.COUNTRY_LOOKUP_CONFLICTS_SQL),
+    "ingest_audit_by_file": (checks.ingest_audit_by_file, checks.INGEST_AUDIT_BY_FILE_SQL),
+    "split_event_arrivals": (checks.split_event_arrivals, checks.SPLIT_EVENT_ARRIVALS_SQL),
+    "year_date_disagreements": (checks.year_date_disagreements, checks.YEAR_DATE_DISAGREEMENTS_SQL),
+    "athlete_attribute_changes": (checks.athlete_attribute_changes, checks.ATHLETE_ATTRIBUTE_CHANGES_SQL),
+    "event_attribute_changes": (checks.event_attribute_changes, checks.EVENT_ATTRIBUTE_CHANGES_SQL),
+    "unmatched_country_codes": (checks.unmatched_country_codes, checks.UNMATCHED_COUNTRY_CODES_SQL),
+    "event_leaderboard": (analysis.event_leaderboard, analysis.EVENT_LEADERBOARD_SQL),
+    "athlete_career_summary": (analysis.athlete_career_summary, analysis.ATHLETE_CAREER_SUMMARY_SQL),
+    "results_by_continent_year": (analysis.results_by_continent_year, analysis.RESULTS_BY_CONTINENT_YEAR_SQL),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
