@@ -56,3 +56,22 @@ def typed_field(text: Column, data_type: str) -> Column:
     if data_type == "double":
         return F.when(is_decimal_text(text), text.try_cast("double"))
     return text
+
+
+# A comma that has an even number of quotes after it lies outside any quoted field.
+_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+
+
+def split_csv_line(line: Column) -> Column:
+    """All fields of a well-quoted CSV line, however many, as an array of strings.
+
+    For lines of unknown width such as headers. Quoted fields lose their outer quotes and
+    doubled inner quotes become one; nothing is trimmed.
+    """
+    raw = F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+
+    def unquote(field: Column) -> Column:
+        inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+        return F.when(field.rlike(r'^".*"$'), inner).otherwise(field)
+
+    return F.transform(raw, unquote)
