@@ -14,13 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.operators.cleaning import annotate_quality, rename_columns_to_snake_case
-from racelake.plans.gold import refresh_star_schema
+from racelake.plans.cleaning import CLEAN_RESULTS_SQL, QUALITY_FUNNEL_SQL
+from racelake.plans.gold import DIM_ATHLETE_SQL, refresh_star_schema
+from racelake.plans.raw_profile import RESULTS_PER_YEAR_SQL
 from racelake.session import fresh_folder
 from racelake.sources import landing as ld
 from racelake.sources.schemas import RAW_RESULT_COLUMNS, LINEAGE_COLUMNS, raw_results_schema
 from racelake.sources.tables import COUNTRY_CODES, RACE_RESULTS, RESULTS_LANDING, read_stored, table_path
 from racelake.streaming import flows, stateful
 
+# --- reference SQL (DuckDB): each stream's final table equals a batch query ---------------
+
+CLEAN_RESULTS_STREAM_SQL = CLEAN_RESULTS_SQL
+RUNNING_RESULTS_PER_YEAR_SQL = RESULTS_PER_YEAR_SQL
+RUNNING_QUALITY_FUNNEL_SQL = QUALITY_FUNNEL_SQL
+DIM_ATHLETE_UPSERT_STREAM_SQL = DIM_ATHLETE_SQL
+COUNTRIES_FEED_STREAM_SQL = "SELECT country_code, country_name, continent FROM country_codes"
+
 
 def _input_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
     schema = spark.read.parquet(table_path(folder, name)).schema

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import assert_same_rows, duck_for, scale_folder
-from racelake.plans import analysis, checks, cleaning, gold, raw_profile
+from racelake.plans import analysis, checks, cleaning, gold, landing, raw_profile, streams
 
 PAIRS = {
     "clean_results": (cleaning.clean_results, cleaning.CLEAN_RESULTS_SQL),
@@ -46,6 +46,15 @@ PAIRS = {
     "event_leaderboard": (analysis.event_leaderboard, analysis.EVENT_LEADERBOARD_SQL),
     "athlete_career_summary": (analysis.athlete_career_summary, analysis.ATHLETE_CAREER_SUMMARY_SQL),
     "results_by_continent_year": (analysis.results_by_continent_year, analysis.RESULTS_BY_CONTINENT_YEAR_SQL),
+    "landing_file_inventory": (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
+    "snake_case_headers": (landing.snake_case_headers, landing.SNAKE_CASE_HEADERS_SQL),
+    "landing_schema_drift": (landing.landing_schema_drift, landing.LANDING_SCHEMA_DRIFT_SQL),
+    "duplicate_landed_files": (landing.duplicate_landed_files, landing.DUPLICATE_LANDED_FILES_SQL),
+    "clean_results_stream": (streams.clean_results_stream, streams.CLEAN_RESULTS_STREAM_SQL),
+    "running_results_per_year": (streams.running_results_per_year, streams.RUNNING_RESULTS_PER_YEAR_SQL),
+    "running_quality_funnel": (streams.running_quality_funnel, streams.RUNNING_QUALITY_FUNNEL_SQL),
+    "dim_athlete_upsert_stream": (streams.dim_athlete_upsert_stream, streams.DIM_ATHLETE_UPSERT_STREAM_SQL),
+    "countries_feed_stream": (streams.countries_feed_stream, streams.COUNTRIES_FEED_STREAM_SQL),
 }
 
 FOLDERS = ["sf0.001", "sf0.01", "odd"]
