@@ -68,6 +68,23 @@ def plausibility_flag(df: DataFrame, cap: float = p.MAX_PLAUSIBLE_SPEED_KMH) ->
     return df.withColumn("is_plausible", p.is_plausible_speed(F.col("recomputed_speed_kmh"), cap))
 
 
+# Columns parsed from the feed's text that the rules and the cleaned table read.
+PARSED_COLUMNS = ["event_distance_value", "event_distance_unit", "event_type", "performance_seconds",
+                  "performance_km", "distance_km", "time_h", "recomputed_speed_kmh", "is_valid", "is_plausible"]
+
+
+def evaluate_once(df: DataFrame, names: list[str]) -> DataFrame:
+    """Pin computed columns so that later filters read their values instead of re-deriving them.
+
+    The optimizer pushes a filter below the projections that define its columns by inlining
+    their expressions; for the speed rule that repeats the distance-unit regex dozens of
+    times per row. Passing the columns through a one-row ``inline`` (a generator, which
+    filters are not pushed through) keeps one evaluation per row, in the same codegen stage.
+    """
+    others = [c for c in df.columns if c not in names]
+    return df.select(*others, F.inline(F.array(F.struct(*names))))
+
+
 def annotate_quality(raw: DataFrame, cap: float = p.MAX_PLAUSIBLE_SPEED_KMH) -> DataFrame:
     """Raw rows with every parsed column and both rule outcomes, nothing dropped.
 
@@ -75,7 +92,8 @@ def annotate_quality(raw: DataFrame, cap: float = p.MAX_PLAUSIBLE_SPEED_KMH) ->
     flags are true.
     """
     df = parse_performance_columns(parse_event_columns(raw))
-    return plausibility_flag(derive_speed_columns(validity_flag(df)), cap)
+    df = plausibility_flag(derive_speed_columns(validity_flag(df)), cap)
+    return evaluate_once(df, PARSED_COLUMNS)
 
 
 def fill_unknown(df: DataFrame, columns=FILLED_COLUMNS, value: str = FILL_VALUE) -> DataFrame:
@@ -105,10 +123,8 @@ def clean_results(raw: DataFrame, cap: float = p.MAX_PLAUSIBLE_SPEED_KMH) -> Dat
     The raw reported speed passes through as text; the working columns for distance and time
     are dropped. Works on batch DataFrames and on streams alike.
     """
-    df = parse_performance_columns(parse_event_columns(rename_columns_to_snake_case(raw)))
-    df = df.filter(p.is_valid_row(F.col("event_type"), F.col("athlete_performance")))
-    df = derive_speed_columns(df)
-    df = df.filter(p.is_plausible_speed(F.col("recomputed_speed_kmh"), cap))
+    df = annotate_quality(rename_columns_to_snake_case(raw), cap)
+    df = df.filter(F.col("is_valid") & F.col("is_plausible"))
     df = round_measures(fill_unknown(derive_athlete_columns(df)))
     return df.select(*CLEAN_RESULT_COLUMNS)
 
