@@ -170,6 +170,21 @@ def quality_funnel(raw: DataFrame) -> DataFrame:
     return funnel_from_counts(funnel_counts(annotate_quality(raw)))
 
 
+def report_rows(df: DataFrame, section: str, item: str | Column, metrics: list[str]) -> DataFrame:
+    """Rows of a report in long form: (section, item, metric, value as text), one per metric."""
+    item_col = F.col(item) if isinstance(item, str) else item
+    structs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics]
+    return df.select(F.lit(section).alias("section"), item_col.cast("string").alias("item"),
+                     F.inline(F.array(*structs)))
+
+
+def stack_reports(parts: list[DataFrame]) -> DataFrame:
+    report = parts[0]
+    for part in parts[1:]:
+        report = report.unionByName(part)
+    return report
+
+
 def preview(df: DataFrame, n: int = 20, columns: list[str] | None = None) -> DataFrame:
     """The first ``n`` rows in ascending order of all (or the given) columns, NULL first, so
     the sample is repeatable."""

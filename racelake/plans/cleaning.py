@@ -220,3 +220,40 @@ def finishes_by_year_type(spark: SparkSession, folder: str) -> DataFrame:
     clean = clean_results(spark, folder)
     return (clean.groupBy("year_of_event", "event_type")
             .agg(F.count(F.lit(1)).alias("finishes"), F.avg("recomputed_speed_kmh").alias("mean_speed_kmh")))
+
+
+def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the cleaning treats the raw results, as one long (section, item, metric, value) table.
+
+    Sections: how each distinct distance text parses; a sample of parsed performances; the
+    type/unit breakdown; validity and plausibility outcomes; recomputed against reported speed
+    for a sample of valid rows; the funnel; and a sample of cleaned rows. Samples are the first
+    rows in a fixed order, so the report is repeatable.
+    """
+    raw = read_raw_results(spark, folder)
+    annotated = c.annotate_quality(raw)
+    rows = prof.report_rows
+    distances = distance_text_parse(spark, folder)
+    performances = prof.preview(annotated.select("event_type", "athlete_performance", "performance_seconds",
+                                                 "performance_km", "is_valid"), 10)
+    speeds = prof.preview(annotated.filter(F.col("is_valid")).select(
+        "athlete_performance", "recomputed_speed_kmh", "athlete_average_speed", "is_plausible"), 10)
+    units = prof.event_unit_breakdown(raw)
+    funnel = prof.quality_funnel(raw)
+    sample = prof.preview(c.clean_results(raw), 10).withColumn("_row", F.monotonically_increasing_id())
+    clean_columns = [x for x in sample.columns if x != "_row"]
+    parts = [
+        rows(distances, "distance_parse", "event_distance_length",
+             ["event_distance_value", "event_distance_unit", "event_type", "results"]),
+        rows(performances, "performance_parse", "athlete_performance",
+             ["event_type", "performance_seconds", "performance_km", "is_valid"]),
+        rows(units, "unit_breakdown", F.concat_ws("/", "event_type", F.coalesce("event_distance_unit", F.lit("NULL"))),
+             ["results"]),
+        rows(prof.validity_breakdown(raw), "validity", "is_valid", ["results"]),
+        rows(prof.plausibility_breakdown(raw), "plausibility", "is_plausible", ["results"]),
+        rows(speeds, "speed_check", "athlete_performance",
+             ["recomputed_speed_kmh", "athlete_average_speed", "is_plausible"]),
+        rows(funnel.withColumn("item", F.lit("all rows")), "funnel", "item", prof.FUNNEL_COLUMNS),
+        rows(sample, "clean_sample", "_row", clean_columns),
+    ]
+    return prof.stack_reports(parts)

@@ -143,12 +143,7 @@ def raw_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     DataFrame that a notebook can show or a table can hold.
     """
     raw = read_raw_results(spark, folder)
-
-    def metric_rows(df: DataFrame, section: str, item: str, metrics: list[str]) -> DataFrame:
-        structs = [F.struct(F.lit(m).alias("metric"), F.col(m).cast("string").alias("value")) for m in metrics]
-        return df.select(F.lit(section).alias("section"), F.col(item).cast("string").alias("item"),
-                         F.inline(F.array(*structs)))
-
+    metric_rows = prof.report_rows
     shape = prof.profile_shape(raw)
     parts = [
         metric_rows(shape.filter(F.col("position") == 1), "shape", "column_count", ["row_count", "column_count"]),
@@ -165,7 +160,4 @@ def raw_profile_report(spark: SparkSession, folder: str) -> DataFrame:
         metric_rows(prof.results_per_year(raw), "results_per_year", "year_of_event", ["results"]),
         metric_rows(prof.top_countries(raw), "top_countries", "athlete_country", ["results"]),
     ]
-    report = parts[0]
-    for part in parts[1:]:
-        report = report.unionByName(part)
-    return report
+    return prof.stack_reports(parts)
