@@ -96,13 +96,20 @@ def year_date_disagreements(raw: DataFrame) -> DataFrame:
 
 
 def athlete_attribute_changes(clean: DataFrame) -> DataFrame:
-    """Athletes whose cleaned results carry more than one gender, country or birth year."""
-    out = (clean.filter(F.col("athlete_id").isNotNull()).groupBy("athlete_id").agg(
+    """Athletes whose cleaned results carry more than one gender, country or birth year.
+
+    Rows are first reduced to distinct (athlete, gender, country, birth year) tuples with their
+    counts, so the three exact distinct counts run over far fewer rows than the results.
+    """
+    attributes = ["athlete_gender", "athlete_country", "athlete_year_of_birth"]
+    tuples = (clean.filter(F.col("athlete_id").isNotNull())
+              .groupBy("athlete_id", *attributes).agg(_n().alias("_n")))
+    out = tuples.groupBy("athlete_id").agg(
         F.count_distinct("athlete_gender").alias("genders"),
         F.count_distinct("athlete_country").alias("countries"),
         F.count_distinct("athlete_year_of_birth").alias("birth_years"),
-        _n().alias("results"),
-    ))
+        F.sum("_n").cast("bigint").alias("results"),
+    )
     return out.filter((F.col("genders") > 1) | (F.col("countries") > 1) | (F.col("birth_years") > 1))
 
 
