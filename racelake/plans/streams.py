@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from racelake.operators.cleaning import annotate_quality, rename_columns_to_snake_case
 from racelake.plans.cleaning import CLEAN_RESULTS_SQL, QUALITY_FUNNEL_SQL
-from racelake.plans.gold import DIM_ATHLETE_SQL, refresh_star_schema
+from racelake.operators import incremental
+from racelake.plans.gold import DIM_ATHLETE_SQL, refresh_star_schema, snapshot_clean_results
 from racelake.plans.raw_profile import RESULTS_PER_YEAR_SQL
 from racelake.session import fresh_folder
 from racelake.sources import landing as ld
 from racelake.sources.schemas import RAW_RESULT_COLUMNS, LINEAGE_COLUMNS, raw_results_schema
-from racelake.sources.tables import COUNTRY_CODES, RACE_RESULTS, RESULTS_LANDING, read_stored, table_path
+from racelake.sources.tables import COUNTRY_CODES, RACE_RESULTS, RESULTS_LANDING, read_country_codes, \
+    read_raw_results, read_stored, table_path
 from racelake.streaming import flows, stateful
 
 # --- reference SQL (DuckDB): each stream's final table equals a batch query ---------------
@@ -148,3 +150,25 @@ def landing_to_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files through raw and cleaned tables to a refreshed star schema; returns the fact."""
     paths = run_landing_to_gold(spark, folder, fresh_folder(spark, "landing-to-gold"))
     return read_stored(spark, paths["fct_results"])
+
+
+def run_incremental_gold_refresh(spark: SparkSession, folder: str, run: str) -> dict[str, str]:
+    """Build the star schema from the raw results table, then apply the results of newly landed
+    files incrementally: ingest them, clean them as a stream, and refresh only what they touch."""
+    countries = read_country_codes(spark, folder)
+    history = snapshot_clean_results(spark, read_raw_results(spark, folder), os.path.join(run, "silver", "results"))
+    paths = incremental.build(spark, history, countries, os.path.join(run, "gold"))
+    landed = ingest_landed_files(spark, folder, run)
+    new_table = os.path.join(run, "silver", "new_results")
+    flows.append(flows.clean_results_stream(flows.read_stream(spark, landed, flows.raw_table_schema())), new_table,
+                 os.path.join(run, "checkpoints", "clean_new"))
+    new_clean = read_stored(spark, new_table)
+    incremental.refresh(spark, paths, history.unionByName(new_clean), new_clean, countries, refresh_number=1)
+    return paths
+
+
+def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The results fact after newly landed results were applied incrementally to a star schema
+    built from the earlier raw results: earlier rows keep their ids, new rows follow."""
+    paths = run_incremental_gold_refresh(spark, folder, fresh_folder(spark, "incremental-gold"))
+    return read_stored(spark, paths["fct_results"])
