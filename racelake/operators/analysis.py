@@ -1,5 +1,5 @@
-"""Analyses over cleaned results and the star schema: placings, careers, continents and
-speed percentiles."""
+"""Analyses over cleaned results and the star schema: placings, careers, personal bests, race
+editions, participation, continents and speed percentiles."""
 
 from __future__ import annotations
 
@@ -83,3 +83,46 @@ def approx_percentiles(df: DataFrame, group: str, value: str, quantiles=(0.1, 0.
     out = df.groupBy(group).agg(F.count(F.lit(1)).alias("results"), pct.alias("_p"))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     return out.select(group, "results", *[F.col("_p")[i].alias(n) for i, n in enumerate(names)])
+
+
+def personal_bests(clean: DataFrame) -> DataFrame:
+    """Per athlete and race format (type, distance value and unit): results, the best time
+    (set-distance races) or the longest distance (set-time races), and the first year it was
+    reached.
+
+    One aggregate: the best is the greatest (score, -year) struct, where the score is the
+    negated time or the distance, so ties go to the earliest year.
+    """
+    score = F.when(F.col("event_type") == "distance", -F.col("performance_seconds").cast("double")) \
+        .otherwise(F.col("performance_km"))
+    keys = ["athlete_id", "event_type", "event_distance_value", "event_distance_unit"]
+    best = F.max(F.struct(score.alias("score"), (-F.col("year_of_event")).alias("neg_year"),
+                          F.col("performance_seconds").alias("s"), F.col("performance_km").alias("k")))
+    out = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("results"), best.alias("_best"))
+    return out.select(*keys, "results", F.col("_best.s").alias("best_seconds"), F.col("_best.k").alias("best_km"),
+                      (-F.col("_best.neg_year")).alias("best_year"))
+
+
+def edition_summary(clean: DataFrame) -> DataFrame:
+    """Per race edition (name, start date, type): finishers, distinct athletes and countries,
+    the winning performance and the mean recomputed speed."""
+    return clean.groupBy("event_name", "event_start_date", "event_type").agg(
+        F.count(F.lit(1)).alias("finishers"),
+        F.count_distinct("athlete_id").alias("athletes"),
+        F.count_distinct("athlete_country").alias("countries"),
+        F.min("performance_seconds").alias("winning_seconds"),
+        F.max("performance_km").alias("winning_km"),
+        F.avg("recomputed_speed_kmh").alias("mean_speed_kmh"),
+    )
+
+
+def participation_by_country_year(clean: DataFrame) -> DataFrame:
+    """Per athlete country and year of event: results, distinct athletes and the share of
+    results by women (gender 'F' among rows with a gender), in percent."""
+    gendered = F.col("athlete_gender").isNotNull()
+    return clean.groupBy("athlete_country", "year_of_event").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_distinct("athlete_id").alias("athletes"),
+        F.try_divide(F.count_if(F.col("athlete_gender") == "F") * F.lit(100.0), F.count_if(gendered))
+        .alias("women_pct"),
+    )

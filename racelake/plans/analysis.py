@@ -44,6 +44,33 @@ LEFT JOIN countries c ON a.athlete_country = c.country_code
 GROUP BY c.continent, d.year
 """
 
+ATHLETE_PERSONAL_BESTS_SQL = f"""
+WITH c AS ({CLEAN_RESULTS_SQL}), ranked AS (
+  SELECT *, count(*) OVER w AS results,
+    row_number() OVER (w ORDER BY CASE WHEN event_type = 'distance' THEN -performance_seconds::DOUBLE
+                                       ELSE performance_km END DESC NULLS LAST, year_of_event ASC NULLS LAST) AS rn
+  FROM c WINDOW w AS (PARTITION BY athlete_id, event_type, event_distance_value, event_distance_unit)
+)
+SELECT athlete_id, event_type, event_distance_value, event_distance_unit, results::BIGINT AS results,
+  performance_seconds AS best_seconds, performance_km AS best_km, year_of_event AS best_year
+FROM ranked WHERE rn = 1
+"""
+
+EVENT_EDITION_SUMMARY_SQL = f"""
+SELECT event_name, event_start_date, event_type, count(*)::BIGINT AS finishers,
+  count(DISTINCT athlete_id)::BIGINT AS athletes, count(DISTINCT athlete_country)::BIGINT AS countries,
+  min(performance_seconds) AS winning_seconds, max(performance_km) AS winning_km,
+  avg(recomputed_speed_kmh) AS mean_speed_kmh
+FROM ({CLEAN_RESULTS_SQL}) GROUP BY ALL
+"""
+
+PARTICIPATION_BY_COUNTRY_YEAR_SQL = f"""
+SELECT athlete_country, year_of_event, count(*)::BIGINT AS results, count(DISTINCT athlete_id)::BIGINT AS athletes,
+  CASE WHEN count(athlete_gender) > 0
+       THEN 100.0 * count(*) FILTER (WHERE athlete_gender = 'F') / count(athlete_gender) END AS women_pct
+FROM ({CLEAN_RESULTS_SQL}) GROUP BY ALL
+"""
+
 
 # --- jobs ------------------------------------------------------------------------------
 
@@ -71,3 +98,18 @@ def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     type."""
     return a.approx_percentiles(c.clean_results(read_raw_results(spark, folder)), "event_type",
                                 "recomputed_speed_kmh")
+
+
+def athlete_personal_bests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each athlete's best performance per race format and the first year they reached it."""
+    return a.personal_bests(c.clean_results(read_raw_results(spark, folder)))
+
+
+def event_edition_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per race edition: finishers, athletes, countries, winning performance and mean speed."""
+    return a.edition_summary(c.clean_results(read_raw_results(spark, folder)))
+
+
+def participation_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per athlete country and year: results, athletes and the share of results by women."""
+    return a.participation_by_country_year(c.clean_results(read_raw_results(spark, folder)))

@@ -46,6 +46,10 @@ PAIRS = {
     "event_leaderboard": (analysis.event_leaderboard, analysis.EVENT_LEADERBOARD_SQL),
     "athlete_career_summary": (analysis.athlete_career_summary, analysis.ATHLETE_CAREER_SUMMARY_SQL),
     "results_by_continent_year": (analysis.results_by_continent_year, analysis.RESULTS_BY_CONTINENT_YEAR_SQL),
+    "athlete_personal_bests": (analysis.athlete_personal_bests, analysis.ATHLETE_PERSONAL_BESTS_SQL),
+    "event_edition_summary": (analysis.event_edition_summary, analysis.EVENT_EDITION_SUMMARY_SQL),
+    "participation_by_country_year": (analysis.participation_by_country_year,
+                                      analysis.PARTICIPATION_BY_COUNTRY_YEAR_SQL),
     "landing_file_inventory": (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
     "snake_case_headers": (landing.snake_case_headers, landing.SNAKE_CASE_HEADERS_SQL),
     "landing_schema_drift": (landing.landing_schema_drift, landing.LANDING_SCHEMA_DRIFT_SQL),
