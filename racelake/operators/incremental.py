@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from racelake.functions.parsing import calendar_attributes
 from racelake.operators import model as m
 from racelake.operators.keys import ordered_ids
+from racelake.session import fresh_folder, remove_own_folder
 
 TABLES = ("dim_athlete", "dim_event", "dim_date", "dim_country", "fct_results")
 
@@ -44,13 +45,15 @@ def current_rows(log: DataFrame, key: str) -> DataFrame:
 def build(spark: SparkSession, clean: DataFrame, countries: DataFrame, target: str) -> dict[str, str]:
     """The first full build, laid out for incremental refreshes (refresh number 0)."""
     paths = table_paths(target)
+    staging = fresh_folder(spark, "incremental-staging")
     m.dim_athlete(clean).withColumn("refresh", F.lit(0)).write.mode("overwrite").parquet(paths["dim_athlete"])
-    m.dim_event(clean).withColumn("refresh", F.lit(0)).write.mode("overwrite").parquet(paths["dim_event"])
-    m.dim_date(clean).write.mode("overwrite").parquet(paths["dim_date"])
+    m.dim_event(clean, staging).withColumn("refresh", F.lit(0)).write.mode("overwrite").parquet(paths["dim_event"])
+    m.dim_date(clean, staging).write.mode("overwrite").parquet(paths["dim_date"])
     m.dim_country(clean, countries).write.mode("overwrite").parquet(paths["dim_country"])
     events = current_rows(spark.read.parquet(paths["dim_event"]), "event_name")
     dates = spark.read.parquet(paths["dim_date"])
-    m.fct_results(clean, events, dates).write.mode("overwrite").parquet(paths["fct_results"])
+    m.fct_results(clean, events, dates, staging).write.mode("overwrite").parquet(paths["fct_results"])
+    remove_own_folder(spark, staging)
     return paths
 
 
@@ -66,6 +69,7 @@ def _touched(all_clean: DataFrame, new_clean: DataFrame, key: str) -> DataFrame:
 def refresh(spark: SparkSession, paths: dict[str, str], all_clean: DataFrame, new_clean: DataFrame,
             countries: DataFrame, refresh_number: int) -> None:
     """Apply the cleaned rows ``new_clean`` (already part of ``all_clean``) to the stored schema."""
+    staging = fresh_folder(spark, "incremental-staging")
     # Athletes touched by the new rows, re-derived from all their cleaned rows.
     athletes = m.dim_athlete(_touched(all_clean, new_clean, "athlete_id"))
     athletes.withColumn("refresh", F.lit(refresh_number)).write.mode("append").parquet(paths["dim_athlete"])
@@ -77,7 +81,7 @@ def refresh(spark: SparkSession, paths: dict[str, str], all_clean: DataFrame, ne
     kept_ids = touched.join(known, "event_name", "inner")
     new_names = touched.join(known, "event_name", "left_anti")
     first_new = _max_id(known, "event_id")
-    numbered = ordered_ids(new_names, [F.asc("event_name")], "event_id", "event-ids")
+    numbered = ordered_ids(new_names, [F.asc("event_name")], "event_id", "event-ids", staging)
     numbered = numbered.withColumn("event_id", F.col("event_id") + F.lit(first_new))
     changed = kept_ids.select("event_id", "event_name", *m.EVENT_ATTRIBUTES).unionByName(
         numbered.select("event_id", "event_name", *m.EVENT_ATTRIBUTES))
@@ -89,7 +93,7 @@ def refresh(spark: SparkSession, paths: dict[str, str], all_clean: DataFrame, ne
                    .filter(F.col("full_date").isNotNull()).distinct()
                    .join(dates.select("full_date"), "full_date", "left_anti"))
     first_date = _max_id(dates, "date_id")
-    dated = ordered_ids(fresh_dates, [F.asc("full_date")], "date_id", "date-ids")
+    dated = ordered_ids(fresh_dates, [F.asc("full_date")], "date_id", "date-ids", staging)
     dated.select((F.col("date_id") + F.lit(first_date)).alias("date_id"), "full_date",
                  *[c.alias(n) for n, c in calendar_attributes(F.col("full_date")).items()]) \
         .write.mode("append").parquet(paths["dim_date"])
@@ -104,6 +108,7 @@ def refresh(spark: SparkSession, paths: dict[str, str], all_clean: DataFrame, ne
     dates = spark.read.parquet(paths["dim_date"])
     first_result = _max_id(spark.read.parquet(paths["fct_results"]), "result_id")
     keyed = m.attach_keys(new_clean, events, dates).select(*m.FACT_COLUMNS[1:])
-    facts = ordered_ids(keyed, m.fact_order(), "result_id", "result-ids")
+    facts = ordered_ids(keyed, m.fact_order(), "result_id", "result-ids", staging)
     facts.withColumn("result_id", F.col("result_id") + F.lit(first_result)).select(*m.FACT_COLUMNS) \
         .write.mode("append").parquet(paths["fct_results"])
+    remove_own_folder(spark, staging)

@@ -19,6 +19,8 @@ For a table of distinct values this gives the same numbers as ``dense_rank``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,11 +31,17 @@ _PART = "_order_part"
 _POSITION_BITS = 33
 
 
-def ordered_ids(df: DataFrame, order: list[Column], id_column: str, purpose: str = "ids") -> DataFrame:
+def ordered_ids(df: DataFrame, order: list[Column], id_column: str, purpose: str = "ids",
+                staging: str | None = None) -> DataFrame:
     """``df`` with ``id_column`` = 1..N following ``order``; rows still tied are numbered in an
-    arbitrary but fixed order. The id is the first column."""
+    arbitrary but fixed order. The id is the first column.
+
+    The sorted rows are staged in ``staging`` (a new folder below the checkpoint folder by
+    default); the returned DataFrame reads them, so a caller that stores the result may remove
+    its own staging folder afterwards.
+    """
     spark: SparkSession = df.sparkSession
-    staging = fresh_folder(spark, purpose)
+    staging = os.path.join(staging, purpose) if staging else fresh_folder(spark, purpose)
     tagged = df.orderBy(*order).withColumn(_TAG, F.monotonically_increasing_id())
     tagged.write.parquet(staging)
     stored = spark.read.parquet(staging)

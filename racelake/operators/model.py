@@ -39,22 +39,22 @@ def dim_athlete(results: DataFrame) -> DataFrame:
     return latest_by_key(results, ["athlete_id"], "event_start_date", ATHLETE_ATTRIBUTES)
 
 
-def dim_event(results: DataFrame) -> DataFrame:
+def dim_event(results: DataFrame, staging: str | None = None) -> DataFrame:
     """One row per non-NULL event name, with its rank-based id and latest distance attributes.
 
     Ids rank all distinct names, NULL first, so they start at 2 when some name is NULL. The
     aggregate already has one row per name, so numbering it in name order is the dense rank.
     """
     per_name = latest_by_key(results, ["event_name"], "event_start_date", EVENT_ATTRIBUTES)
-    numbered = ordered_ids(per_name, [F.asc_nulls_first("event_name")], "event_id", "event-ids")
+    numbered = ordered_ids(per_name, [F.asc_nulls_first("event_name")], "event_id", "event-ids", staging)
     return numbered.filter(F.col("event_name").isNotNull()).select("event_id", "event_name", *EVENT_ATTRIBUTES)
 
 
-def dim_date(results: DataFrame) -> DataFrame:
+def dim_date(results: DataFrame, staging: str | None = None) -> DataFrame:
     """One row per observed non-NULL start date with a dense id and calendar attributes."""
     dates = (results.select(F.col("event_start_date").alias("full_date"))
              .filter(F.col("full_date").isNotNull()).distinct())
-    numbered = ordered_ids(dates, [F.asc("full_date")], "date_id", "date-ids")
+    numbered = ordered_ids(dates, [F.asc("full_date")], "date_id", "date-ids", staging)
     return numbered.select("date_id", "full_date",
                            *[c.alias(n) for n, c in calendar_attributes(F.col("full_date")).items()])
 
@@ -88,7 +88,7 @@ def attach_keys(results: DataFrame, events: DataFrame, dates: DataFrame) -> Data
     return results.join(ev, "event_name", "left").join(dt, "event_start_date", "left")
 
 
-def fct_results(results: DataFrame, events: DataFrame, dates: DataFrame) -> DataFrame:
+def fct_results(results: DataFrame, events: DataFrame, dates: DataFrame, staging: str | None = None) -> DataFrame:
     """One row per clean row: a gapless ordered result id, three keys and four measures."""
     keyed = attach_keys(results, events, dates).select(*FACT_COLUMNS[1:])
-    return ordered_ids(keyed, fact_order(), "result_id", "result-ids").select(*FACT_COLUMNS)
+    return ordered_ids(keyed, fact_order(), "result_id", "result-ids", staging).select(*FACT_COLUMNS)

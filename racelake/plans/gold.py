@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from racelake.operators import cleaning as c
 from racelake.operators import model as m
 from racelake.plans.cleaning import CLEAN_RESULTS_SQL
-from racelake.session import fresh_folder
+from racelake.session import fresh_folder, remove_own_folder
 from racelake.sources.tables import read_country_codes, read_raw_results, read_stored, refresh_table
 
 GOLD_TABLES = ("dim_athlete", "dim_event", "dim_date", "dim_country", "fct_results")
@@ -103,16 +103,19 @@ def refresh_star_schema(spark: SparkSession, clean: DataFrame, countries: DataFr
     """Write the four dimensions, then the fact from the stored event and date dimensions.
 
     ``clean`` should be a stored snapshot. Each table replaces its previous version; ids are
-    ranks and may change between refreshes. Returns the path of every table.
+    ranks and may change between refreshes. The sorted rows staged for the ids go to a new
+    scratch folder that is removed once the tables are written. Returns the path of every table.
     """
     paths = {name: os.path.join(target, name) for name in GOLD_TABLES}
+    staging = fresh_folder(spark, "gold-staging")
     refresh_table(m.dim_athlete(clean), paths["dim_athlete"])
-    refresh_table(m.dim_event(clean), paths["dim_event"])
-    refresh_table(m.dim_date(clean), paths["dim_date"])
+    refresh_table(m.dim_event(clean, staging), paths["dim_event"])
+    refresh_table(m.dim_date(clean, staging), paths["dim_date"])
     refresh_table(m.dim_country(clean, countries), paths["dim_country"])
     events = read_stored(spark, paths["dim_event"])
     dates = read_stored(spark, paths["dim_date"])
-    refresh_table(m.fct_results(clean, events, dates), paths["fct_results"])
+    refresh_table(m.fct_results(clean, events, dates, staging), paths["fct_results"])
+    remove_own_folder(spark, staging)
     return paths
 
 
@@ -135,12 +138,20 @@ def dim_athlete(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_event(spark: SparkSession, folder: str) -> DataFrame:
     """Event dimension: rank-based ids and each name's latest distance attributes."""
-    return _write_one(spark, "dim_event", m.dim_event(c.clean_results(read_raw_results(spark, folder))))
+    run = fresh_folder(spark, "dim-event")
+    staging = os.path.join(run, "staging")
+    out = _write_one(spark, "dim_event", m.dim_event(c.clean_results(read_raw_results(spark, folder)), staging), run)
+    remove_own_folder(spark, staging)
+    return out
 
 
 def dim_date(spark: SparkSession, folder: str) -> DataFrame:
     """Date dimension over observed start dates."""
-    return _write_one(spark, "dim_date", m.dim_date(c.clean_results(read_raw_results(spark, folder))))
+    run = fresh_folder(spark, "dim-date")
+    staging = os.path.join(run, "staging")
+    out = _write_one(spark, "dim_date", m.dim_date(c.clean_results(read_raw_results(spark, folder)), staging), run)
+    remove_own_folder(spark, staging)
+    return out
 
 
 def dim_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -152,10 +163,13 @@ def dim_country(spark: SparkSession, folder: str) -> DataFrame:
 def fct_results(spark: SparkSession, folder: str) -> DataFrame:
     """Results fact: gapless ordered ids, event, athlete and date keys, four measures."""
     run = fresh_folder(spark, "fct-results")
+    staging = os.path.join(run, "staging")
     clean = _stored_clean(spark, folder, run)
-    events = _write_one(spark, "dim_event", m.dim_event(clean), run)
-    dates = _write_one(spark, "dim_date", m.dim_date(clean), run)
-    return _write_one(spark, "fct_results", m.fct_results(clean, events, dates), run)
+    events = _write_one(spark, "dim_event", m.dim_event(clean, staging), run)
+    dates = _write_one(spark, "dim_date", m.dim_date(clean, staging), run)
+    fact = _write_one(spark, "fct_results", m.fct_results(clean, events, dates, staging), run)
+    remove_own_folder(spark, staging)
+    return fact
 
 
 def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,3 +53,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), "runs", f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder that the calling job created earlier in the same run.
+
+    Goes through the Hadoop file system of the path, so it works on shared storage as well as
+    on local disks. Never call it on a path that came from a caller, a setting or the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
