@@ -57,3 +57,18 @@ def ordered_ids(df: DataFrame, order: list[Column], id_column: str, purpose: str
                 .join(F.broadcast(offsets), _PART)
                 .withColumn(id_column, (F.col("_offset") + position + F.lit(1)).cast("bigint")))
     return numbered.select(id_column, *df.columns)
+
+
+def dense_ids(df: DataFrame, column: str, id_column: str, nulls_first: bool = True,
+              staging: str | None = None) -> DataFrame:
+    """Dense ids from 1 over the distinct values of ``column`` in ascending order (NULL first
+    by default): the same numbers as ``dense_rank`` over the column, without a
+    single-partition window. One row per distinct value."""
+    order = F.asc_nulls_first(column) if nulls_first else F.asc_nulls_last(column)
+    return ordered_ids(df.select(column).distinct(), [order], id_column, f"{id_column}-dense", staging)
+
+
+def row_numbers(df: DataFrame, order: list[Column], id_column: str, staging: str | None = None) -> DataFrame:
+    """Gapless row numbers 1..N following ``order``: ``row_number()`` over the whole input,
+    computed without moving every row to one partition."""
+    return ordered_ids(df, order, id_column, f"{id_column}-rows", staging)

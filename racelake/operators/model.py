@@ -92,3 +92,10 @@ def fct_results(results: DataFrame, events: DataFrame, dates: DataFrame, staging
     """One row per clean row: a gapless ordered result id, three keys and four measures."""
     keyed = attach_keys(results, events, dates).select(*FACT_COLUMNS[1:])
     return ordered_ids(keyed, fact_order(), "result_id", "result-ids", staging).select(*FACT_COLUMNS)
+
+
+def order_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
+    """A dimension in ascending key order (NULL first), for readers that want sorted output.
+
+    A global sort is a range shuffle of the whole table, so it is applied only on request."""
+    return df.orderBy(*[F.asc_nulls_first(k) for k in keys])
