@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from racelake.functions import parsing as p
 from racelake.functions.text import snake_case_names
+from racelake.operators.columns import evaluate_once
 from racelake.sources.schemas import CLEAN_RESULT_COLUMNS, COUNTRY_COLUMNS
 
 # Attributes whose NULL becomes 'unknown' in the cleaned table; gender is left as it is.
@@ -73,18 +74,6 @@ PARSED_COLUMNS = ["event_distance_value", "event_distance_unit", "event_type", "
                   "performance_km", "distance_km", "time_h", "recomputed_speed_kmh", "is_valid", "is_plausible"]
 
 
-def evaluate_once(df: DataFrame, names: list[str]) -> DataFrame:
-    """Pin computed columns so that later filters read their values instead of re-deriving them.
-
-    The optimizer pushes a filter below the projections that define its columns by inlining
-    their expressions; for the speed rule that repeats the distance-unit regex dozens of
-    times per row. Passing the columns through a one-row ``inline`` (a generator, which
-    filters are not pushed through) keeps one evaluation per row, in the same codegen stage.
-    """
-    others = [c for c in df.columns if c not in names]
-    return df.select(*others, F.inline(F.array(F.struct(*names))))
-
-
 def annotate_quality(raw: DataFrame, cap: float = p.MAX_PLAUSIBLE_SPEED_KMH) -> DataFrame:
     """Raw rows with every parsed column and both rule outcomes, nothing dropped.
 

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from racelake.functions import csv_fields as csv
 from racelake.functions.text import snake_case_column
+from racelake.operators.columns import evaluate_once
 from racelake.sources.schemas import RAW_RESULT_COLUMNS, RESULT_HEADERS, RESULT_TYPES, spark_type
 
 FILE = "file_name"
@@ -90,6 +91,7 @@ def quarantine(lines: DataFrame, types: list[str] = RESULT_TYPES) -> DataFrame:
     'too_few_fields', 'too_many_fields' or 'bad_number'."""
     width = len(types)
     parsed = _record_fields(record_lines(lines), width).withColumn("_count", csv.field_count(F.col("line")))
+    parsed = evaluate_once(parsed, ["_fields", "_count"])
     bad_number = F.lit(False)
     for i, t in enumerate(types):
         if t == "string":
@@ -100,8 +102,8 @@ def quarantine(lines: DataFrame, types: list[str] = RESULT_TYPES) -> DataFrame:
     reason = (F.when(F.col("_count") < width, F.lit("too_few_fields"))
               .when(F.col("_count") > width, F.lit("too_many_fields"))
               .when(bad_number, F.lit("bad_number")))
-    return parsed.withColumn("reason", reason).filter(F.col("reason").isNotNull()) \
-        .select(FILE, "line_no", "line", "reason")
+    flagged = evaluate_once(parsed.withColumn("reason", reason), ["reason"])
+    return flagged.filter(F.col("reason").isNotNull()).select(FILE, "line_no", "line", "reason")
 
 
 def sample_file(lines: DataFrame) -> DataFrame:
