@@ -14,7 +14,7 @@ from racelake.plans.gold import DIM_ATHLETE_SQL, DIM_COUNTRY_SQL, DIM_DATE_SQL,
 from racelake.session import fresh_folder
 from racelake.sources.tables import read_country_codes, read_raw_results, read_stored
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 EVENT_LEADERBOARD_SQL = f"""
 SELECT event_name, event_start_date, event_type, athlete_id, performance_seconds, performance_km,

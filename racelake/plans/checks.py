@@ -10,7 +10,7 @@ from racelake.plans.cleaning import CLEAN_RESULTS_SQL, _START_DATE_SQL
 from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS
 from racelake.sources.tables import read_country_codes, read_raw_results
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 _ALL_RAW = ", ".join(RAW_RESULT_COLUMNS + LINEAGE_COLUMNS)
 

@@ -15,7 +15,7 @@ from racelake.operators import profiling as prof
 from racelake.functions import parsing as p
 from racelake.sources.tables import read_raw_results
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 # Raw rows with every parsed value and both rule outcomes.
 ANNOTATED_RESULTS_SQL = r"""

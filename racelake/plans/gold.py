@@ -20,7 +20,7 @@ from racelake.sources.tables import read_country_codes, read_raw_results, read_s
 
 GOLD_TABLES = ("dim_athlete", "dim_event", "dim_date", "dim_country", "fct_results")
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 _NULLS_LAST_DESC = "DESC NULLS LAST"
 

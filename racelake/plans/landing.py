@@ -12,7 +12,7 @@ from racelake.session import fresh_folder
 from racelake.sources.schemas import RAW_RESULT_COLUMNS
 from racelake.sources.tables import read_landing_lines, read_stored, refresh_table
 
-# --- reference SQL (DuckDB); header lines are plain comma-separated text -----------------
+# --- expected results as DuckDB SQL; header lines are plain comma-separated text -----------------
 
 _SNAKE_SQL = r"regexp_replace(lower(trim(regexp_replace(h, '[/\\]', ' ', 'g'))), '\s+', '_', 'g')"
 

@@ -16,7 +16,7 @@ from racelake.sources.tables import read_raw_results
 # Numeric columns the raw profile describes.
 RAW_NUMERIC_COLUMNS = ["year_of_event", "event_number_of_finishers", "athlete_year_of_birth", "athlete_id"]
 
-# --- reference SQL (DuckDB) ------------------------------------------------------------
+# --- expected results as DuckDB SQL ------------------------------------------------------------
 
 _RAW_AGE_SQL = "(year_of_event::DOUBLE - athlete_year_of_birth::DOUBLE)"
 

@@ -25,7 +25,7 @@ from racelake.sources.tables import COUNTRY_CODES, RACE_RESULTS, RESULTS_LANDING
     read_raw_results, read_stored, table_path
 from racelake.streaming import flows, stateful
 
-# --- reference SQL (DuckDB): each stream's final table equals a batch query ---------------
+# --- expected results as DuckDB SQL: each stream's final table equals a batch query ---------------
 
 CLEAN_RESULTS_STREAM_SQL = CLEAN_RESULTS_SQL
 RUNNING_RESULTS_PER_YEAR_SQL = RESULTS_PER_YEAR_SQL

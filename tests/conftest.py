@@ -1,5 +1,5 @@
 """Shared fixtures: a local Spark session, the test-table folders and a DuckDB connection
-over the same tables for reference SQL."""
+over the same tables for the SQL statements of expected results."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, evaluated by DuckDB over the same input tables."""
+"""Each job against its expected result written as SQL, evaluated by DuckDB over the same input tables."""
 
 from __future__ import annotations
 
@@ -75,6 +75,6 @@ def con(folder):
 
 
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, folder, con, name):
+def test_job_matches_sql(spark, folder, con, name):
     job, sql = PAIRS[name]
     assert_same_rows(job(spark, folder), con, sql)
