@@ -69,3 +69,29 @@ def test_approx_percentiles_within_one_percent_of_rank(spark, scale):
             ranks = [i + 1 for i, v in enumerate(values) if v == got[kind][name]]
             assert ranks, (kind, name)
             assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_fact_keys_resolve_and_rows_match_clean_rows(spark):
+    from racelake.plans import gold
+
+    folder = scale_folder("odd")
+    fact = gold.gold_refresh(spark, folder)
+    clean = cleaning_jobs.clean_results(spark, folder)
+    assert fact.count() == clean.count()
+    events = model.dim_event(clean).select("event_id")
+    dates = model.dim_date(clean).select("date_id")
+    assert fact.filter(F.col("event_id").isNotNull()).join(events, "event_id", "left_anti").count() == 0
+    assert fact.filter(F.col("date_id").isNotNull()).join(dates, "date_id", "left_anti").count() == 0
+
+
+def test_cleaning_is_the_same_with_ansi_off(spark):
+    folder = scale_folder("odd")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+        with_ansi = normalised_rows(cleaning_jobs.clean_results(spark, folder).collect())
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        without = normalised_rows(cleaning_jobs.clean_results(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+    assert with_ansi == without
