@@ -124,7 +124,7 @@ def dim_athlete_upsert_stream(spark: SparkSession, folder: str) -> DataFrame:
     table = os.path.join(run, "gold", "dim_athlete")
     clean = flows.clean_results_stream(_input_stream(spark, folder, RACE_RESULTS))
     stateful.merge_latest_athletes(clean, table, os.path.join(run, "checkpoints", "athletes"))
-    return stateful.athlete_rows(stateful.read_versioned(spark, table))
+    return stateful.athlete_rows(stateful.read_merged(spark, table))
 
 
 def run_landing_to_gold(spark: SparkSession, folder: str, run: str) -> dict[str, str]:

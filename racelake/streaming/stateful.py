@@ -8,8 +8,6 @@ as absolute values (never increments), which makes a replayed batch harmless.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
@@ -57,43 +55,32 @@ def keep_funnel_current(annotated_stream: DataFrame, table: str, checkpoint: str
 
 # --- athlete dimension merge -------------------------------------------------------------
 
-_VERSIONS = "_versions"
+# Hash buckets of the stored athlete table; a batch rewrites only the buckets it touches.
+ATHLETE_BUCKETS = 64
 
 
-def current_version(spark: SparkSession, table: str, before: int | None = None) -> int | None:
-    """Latest committed version of a versioned table (below ``before`` if given), or None."""
-    try:
-        log = spark.read.parquet(os.path.join(table, _VERSIONS))
-    except AnalysisException:
-        return None
-    if before is not None:
-        log = log.filter(F.col("version") < before)
-    return log.agg(F.max("version")).first()[0]
+def _bucket(key: str, buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
 
 
-def read_versioned(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The current version of a versioned table (the latest below ``before`` if given)."""
-    version = current_version(spark, table, before)
-    if version is None:
+def read_merged(spark: SparkSession, table: str) -> DataFrame | None:
+    """The stored merge table, or None before its first batch."""
+    try:
+        return spark.read.parquet(table).drop("bucket")
+    except AnalysisException:
         return None
-    return spark.read.parquet(os.path.join(table, f"v{version}"))
-
-
-def _commit(spark: SparkSession, df: DataFrame, table: str, version: int) -> None:
-    # The data folder is written (or rewritten, on replay) first; the version becomes visible
-    # only once its row is appended to the log.
-    df.write.mode("overwrite").parquet(os.path.join(table, f"v{version}"))
-    spark.createDataFrame([(version,)], "version bigint").write.mode("append") \
-        .parquet(os.path.join(table, _VERSIONS))
 
 
-def merge_latest_athletes(clean_stream: DataFrame, table: str, checkpoint: str) -> None:
+def merge_latest_athletes(clean_stream: DataFrame, table: str, checkpoint: str,
+                          buckets: int = ATHLETE_BUCKETS) -> None:
     """Keep one stored row per athlete with the attributes of their latest dated result.
 
     The state store keeps, per athlete, the greatest (date, attributes) struct seen so far, so
-    arrival order and batching never change the outcome. Each batch emits only athletes it
-    touched; they replace their stored rows (or are inserted) in a new version of the table,
-    while untouched athletes are carried over.
+    arrival order and batching never change the outcome. Each batch emits only the athletes it
+    touched, with their absolute latest values. The stored table is split into hash buckets of
+    the athlete id; a batch reads the buckets it touches, replaces or inserts its athletes there
+    and overwrites just those buckets (dynamic partition overwrite). Untouched buckets are not
+    rewritten, and replaying a batch writes the same values again.
     """
     spark = clean_stream.sparkSession
     latest = F.max(F.when(F.col("event_start_date").isNotNull(),
@@ -101,14 +88,21 @@ def merge_latest_athletes(clean_stream: DataFrame, table: str, checkpoint: str)
     updates = clean_stream.groupBy("athlete_id").agg(latest)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("athlete_id", "_latest")
-        previous = read_versioned(spark, table, before=batch_id)
+        changed = batch.select("athlete_id", "_latest").withColumn("bucket", _bucket("athlete_id", buckets))
+        # At most ``buckets`` small integers reach the driver, to prune the stored table's folders.
+        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
+        try:
+            previous = spark.read.parquet(table).filter(F.col("bucket").isin(touched))
+        except AnalysisException:
+            previous = None
         if previous is None:
             merged = changed
         else:
-            kept = previous.join(changed, previous["athlete_id"].eqNullSafe(changed["athlete_id"]), "left_anti")
+            kept = previous.join(changed.select("athlete_id"),
+                                 previous["athlete_id"].eqNullSafe(changed["athlete_id"]), "left_anti")
             merged = kept.unionByName(changed)
-        _commit(spark, merged, table, batch_id)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("bucket").parquet(table))
 
     _run(updates, "update", checkpoint, merge)
 

@@ -102,7 +102,7 @@ def test_athlete_merge_equals_dimension_in_any_arrival_order(spark, landed, reve
     def run_once():
         clean = cleaning.clean_results(flows.read_stream(spark, landing, raw.schema, max_files_per_trigger=1))
         stateful.merge_latest_athletes(clean, table, os.path.join(run, "ck"))
-        return stateful.athlete_rows(stateful.read_versioned(spark, table))
+        return stateful.athlete_rows(stateful.read_merged(spark, table))
 
     _land(done, parts[:1], landing)
     first = run_once()
