@@ -153,3 +153,17 @@ def test_landing_to_gold_rerun_adds_nothing(spark):
     records = lines.filter((F.col("line_no") > 1) & (F.col("line") != "")).count()
     assert counts["bronze/landed_results"] == records
     assert counts["bronze/results"] == read_raw_results(spark, folder).count()
+
+
+def test_landing_to_gold_equals_a_batch_build(spark):
+    from racelake.operators import model
+    from racelake.sources.landing import parse_records
+
+    folder = scale_folder("odd")
+    run = fresh_folder(spark, "test-landing-to-gold-batch")
+    paths = streams.run_landing_to_gold(spark, folder, run)
+    lines = spark.read.parquet(os.path.join(folder, "results_landing.parquet"))
+    raw = read_raw_results(spark, folder).unionByName(parse_records(lines))
+    clean = cleaning.clean_results(raw)
+    want = model.fct_results(clean, model.dim_event(clean), model.dim_date(clean))
+    assert _rows(spark.read.parquet(paths["fct_results"])) == _rows(want)
