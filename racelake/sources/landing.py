@@ -136,24 +136,18 @@ def infer_field_types(lines: DataFrame) -> DataFrame:
                                                                  data_type.alias("data_type"))
 
 
-_WIDTH = {"int": 0, "bigint": 1, "double": 2, "string": 3}
-
-
 def fix_feed_schema(inferred: list[tuple[int, str, str]], declared_types: list[str] | None = RESULT_TYPES,
                     headers: list[str] | None = RESULT_HEADERS) -> T.StructType:
     """The feed schema fixed once from the sample's inferred (position, header, type) rows.
 
-    With declared types (the raw table's), each position takes the declared type whenever the
-    sample fits in it, so a narrower sample ('int' ids) never narrows the table; a position the
-    sample shows wider than declared keeps the declared type too, and its bad values become
-    NULL and are quarantined. Without declared types the inferred ones are used.
+    With declared types (the raw table's) every position keeps its declared type: a narrower
+    sample ('int' ids) never narrows the table, and values that do not fit the declared type
+    become NULL and are quarantined. Without declared types the inferred ones are used, and
+    without headers the sample's own header names.
     """
     rows = sorted(inferred)
     names = headers or [name for _, name, _ in rows]
-    types = []
-    for i, name in enumerate(names):
-        seen = rows[i][2] if i < len(rows) else "string"
-        types.append(declared_types[i] if declared_types else seen)
+    types = declared_types or [kind for _, _, kind in rows]
     return T.StructType([T.StructField(n, spark_type(t), True) for n, t in zip(names, types)])
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from racelake.functions.csv_fields import CSV_OPTIONS
 from racelake.operators.cleaning import clean_countries, clean_results
 from racelake.sources.landing import parse_records
-from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS, RESULT_HEADERS, RESULT_TYPES
+from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS, RESULT_HEADERS, RESULT_TYPES, spark_type
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
@@ -66,7 +66,6 @@ def with_feed_headers(raw: DataFrame, headers: list[str] = RESULT_HEADERS) -> Da
 
 def raw_table_schema(headers: list[str] = RESULT_HEADERS, types: list[str] = RESULT_TYPES) -> T.StructType:
     """Schema of a raw results table stored under the feed's headers."""
-    from racelake.sources.schemas import spark_type
     fields = [T.StructField(h, spark_type(t), True) for h, t in zip(headers, types)]
     return T.StructType(fields + [T.StructField("source_file", T.StringType(), True),
                                   T.StructField("landed_at", T.TimestampType(), True)])
