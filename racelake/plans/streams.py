@@ -163,7 +163,7 @@ def run_incremental_gold_refresh(spark: SparkSession, folder: str, run: str) ->
     flows.append(flows.clean_results_stream(flows.read_stream(spark, landed, flows.raw_table_schema())), new_table,
                  os.path.join(run, "checkpoints", "clean_new"))
     new_clean = read_stored(spark, new_table)
-    incremental.refresh(spark, paths, history.unionByName(new_clean), new_clean, countries, refresh_number=1)
+    incremental.refresh(spark, paths, new_clean, countries, refresh_number=1)
     return paths
 
 

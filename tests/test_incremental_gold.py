@@ -64,3 +64,31 @@ def test_fact_joins_back_to_the_cleaned_rows(spark, refreshed):
             .select("event_name", "event_start_date", "athlete_id", *model.FACT_MEASURES))
     want = history.unionByName(new).select("event_name", "event_start_date", "athlete_id", *model.FACT_MEASURES)
     assert normalised_rows(back.collect()) == normalised_rows(want.collect())
+
+
+def test_two_refreshes_equal_a_full_rebuild(spark):
+    from racelake.operators import cleaning
+    from racelake.sources.landing import parse_records
+    from racelake.sources.tables import read_country_codes, read_raw_results
+
+    folder = scale_folder("odd")
+    countries = read_country_codes(spark, folder)
+    history = cleaning.clean_results(read_raw_results(spark, folder))
+    lines = spark.read.parquet(f"{folder}/results_landing.parquet")
+    names = sorted(r[0] for r in lines.select("file_name").distinct().collect())
+    batches = [cleaning.clean_results(parse_records(lines.filter(F.col("file_name").isin(part))))
+               for part in (names[:2], names[2:])]
+    run = fresh_folder(spark, "test-two-refreshes")
+    paths = incremental.build(spark, history, countries, run)
+    for number, batch in enumerate(batches, start=1):
+        incremental.refresh(spark, paths, batch, countries, number)
+    everything = history.unionByName(batches[0]).unionByName(batches[1])
+    assert normalised_rows(_current(spark, paths, "dim_athlete", "athlete_id").collect()) == normalised_rows(
+        model.dim_athlete(everything).collect())
+    events = _current(spark, paths, "dim_event", "event_name")
+    assert events.count() == events.select("event_id").distinct().count()
+    assert normalised_rows(events.drop("event_id").collect()) == normalised_rows(
+        model.dim_event(everything).drop("event_id").collect())
+    fact = spark.read.parquet(paths["fct_results"])
+    n = everything.count()
+    assert tuple(fact.agg(F.count("*"), F.countDistinct("result_id"), F.max("result_id")).first()) == (n, n, n)
