@@ -9,8 +9,11 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job assumes: UTC wall-clock for landing times, adaptive execution for
-# skewed keys and runtime join selection, and no web UI.
+# skewed keys and runtime join selection, streaming state kept in RocksDB (on local disk,
+# backed up to the checkpoint) rather than in executor memory, and no web UI.
 DEFAULT_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
