@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from racelake.operators.cleaning import annotate_quality, rename_columns_to_snake_case
 from racelake.plans.cleaning import CLEAN_RESULTS_SQL, QUALITY_FUNNEL_SQL
 from racelake.operators import incremental
+from racelake.operators.model import FACT_COLUMNS
 from racelake.plans.gold import DIM_ATHLETE_SQL, refresh_star_schema, snapshot_clean_results
 from racelake.plans.raw_profile import RESULTS_PER_YEAR_SQL
 from racelake.session import fresh_folder
@@ -171,4 +172,4 @@ def incremental_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The results fact after newly landed results were applied incrementally to a star schema
     built from the earlier raw results: earlier rows keep their ids, new rows follow."""
     paths = run_incremental_gold_refresh(spark, folder, fresh_folder(spark, "incremental-gold"))
-    return read_stored(spark, paths["fct_results"])
+    return read_stored(spark, paths["fct_results"]).select(*FACT_COLUMNS)

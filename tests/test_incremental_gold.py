@@ -39,7 +39,7 @@ def test_dimensions_equal_a_full_rebuild(spark, refreshed):
     assert normalised_rows(athletes.collect()) == normalised_rows(model.dim_athlete(everything).collect())
     events = _current(spark, paths, "dim_event", "event_name").drop("event_id")
     assert normalised_rows(events.collect()) == normalised_rows(model.dim_event(everything).drop("event_id").collect())
-    dates = spark.read.parquet(paths["dim_date"])
+    dates = spark.read.parquet(paths["dim_date"]).drop("refresh")
     assert dates.count() == dates.select("date_id").distinct().count()
     assert normalised_rows(dates.drop("date_id").collect()) == normalised_rows(
         model.dim_date(everything).drop("date_id").collect())
@@ -58,7 +58,7 @@ def test_fact_joins_back_to_the_cleaned_rows(spark, refreshed):
     paths, history, new = refreshed
     fact = spark.read.parquet(paths["fct_results"])
     events = _current(spark, paths, "dim_event", "event_name")
-    dates = spark.read.parquet(paths["dim_date"])
+    dates = spark.read.parquet(paths["dim_date"]).drop("refresh")
     back = (fact.join(events.select("event_id", "event_name"), "event_id", "left")
             .join(dates.select("date_id", F.col("full_date").alias("event_start_date")), "date_id", "left")
             .select("event_name", "event_start_date", "athlete_id", *model.FACT_MEASURES))
@@ -82,6 +82,8 @@ def test_two_refreshes_equal_a_full_rebuild(spark):
     paths = incremental.build(spark, history, countries, run)
     for number, batch in enumerate(batches, start=1):
         incremental.refresh(spark, paths, batch, countries, number)
+    # Running the last refresh again (as after a failure part-way) changes nothing.
+    incremental.refresh(spark, paths, batches[1], countries, 2)
     everything = history.unionByName(batches[0]).unionByName(batches[1])
     assert normalised_rows(_current(spark, paths, "dim_athlete", "athlete_id").collect()) == normalised_rows(
         model.dim_athlete(everything).collect())
