@@ -16,9 +16,22 @@ from racelake.operators.model import ATHLETE_ATTRIBUTES
 from racelake.operators.profiling import funnel_from_counts
 
 
-def _run(stream: DataFrame, mode: str, checkpoint: str, handler) -> None:
-    query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-             .foreachBatch(handler).trigger(availableNow=True).start())
+def _run(stream: DataFrame, mode: str, checkpoint: str, handler, state_partitions: int | None = None) -> None:
+    """Run a stateful stream to the end of its present input.
+
+    The number of state partitions is fixed by the first run and kept in the checkpoint. It is
+    taken as one per core of the cluster unless given: the query starts on a copy of the session
+    made at start, so the setting is changed only around ``start``.
+    """
+    spark = stream.sparkSession
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        query = (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+                 .foreachBatch(handler).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
     query.awaitTermination()
 
 
@@ -32,7 +45,8 @@ def keep_counts_current(stream: DataFrame, keys: list[str], table: str, checkpoi
     counts = stream.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        # One row per key of a bounded domain: one file is enough.
+        batch.coalesce(1).write.mode("overwrite").parquet(table)
 
     _run(counts, "complete", checkpoint, store)
 
@@ -48,7 +62,7 @@ def keep_funnel_current(annotated_stream: DataFrame, table: str, checkpoint: str
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        funnel_from_counts(batch).write.mode("overwrite").parquet(table)
+        funnel_from_counts(batch).coalesce(1).write.mode("overwrite").parquet(table)
 
     _run(counts, "complete", checkpoint, store)
 
@@ -101,7 +115,8 @@ def merge_latest_athletes(clean_stream: DataFrame, table: str, checkpoint: str,
             kept = previous.join(changed.select("athlete_id"),
                                  previous["athlete_id"].eqNullSafe(changed["athlete_id"]), "left_anti")
             merged = kept.unionByName(changed)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Each touched bucket is written by one task, so a batch adds one file per bucket.
+        (merged.repartition(buckets, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("bucket").parquet(table))
 
     _run(updates, "update", checkpoint, merge)
