@@ -14,7 +14,14 @@ from racelake.sources.tables import read_raw_results
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    import contextlib
+    import io
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_cleaning_is_one_narrow_stage_without_python(spark):
@@ -22,7 +29,7 @@ def test_cleaning_is_one_narrow_stage_without_python(spark):
     assert "Exchange" not in plan
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     assert plan.count("regexp_extract(event_distance_length") <= 2
-    assert plan.lstrip().startswith("*(")
+    assert plan.split("== Physical Plan ==")[1].lstrip().startswith("*(")
 
 
 def test_latest_value_dimension_does_not_depend_on_partitioning(spark):
