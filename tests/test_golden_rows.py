@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from conftest import normalised_rows
 from racelake.operators import cleaning, model, profiling
 from racelake.session import fresh_folder
 from racelake.sources.csv_files import list_landing_files, file_names, read_csv_inferred
@@ -124,3 +125,17 @@ def test_duplicate_headers_are_refused(spark):
     df = spark.createDataFrame([(1, 2)], "`Event Name` int, `event name` int")
     with pytest.raises(ValueError):
         cleaning.rename_columns_to_snake_case(df)
+
+
+def test_schema_fixed_from_one_sample_reads_every_file(spark, feeds):
+    from racelake.sources.csv_files import infer_csv_schema, read_csv
+    from racelake.sources.schemas import feed_schema
+
+    folder, raw, _ = feeds
+    sample = os.path.join(folder, "results", "results.csv")
+    inferred = infer_csv_schema(spark, sample)
+    assert [f.name for f in inferred.fields] == [f.name for f in feed_schema().fields]
+    fixed = read_csv(spark, os.path.join(folder, "results"), feed_schema())
+    assert fixed.count() == 17
+    assert normalised_rows(cleaning.clean_results(fixed).collect()) == normalised_rows(
+        cleaning.clean_results(raw).collect())
