@@ -16,10 +16,14 @@ def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
             .option("encoding", "UTF-8").csv(path))
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Batch scan of headered CSV under a fixed schema, fields assigned by position."""
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, check_headers: bool = False) -> DataFrame:
+    """Batch scan of headered CSV under a fixed schema, fields assigned by position.
+
+    With ``check_headers`` each file's header must name the schema's fields in order, and a
+    file whose columns were reordered fails the read instead of loading shifted values.
+    """
     return (spark.read.schema(schema).options(**CSV_OPTIONS).option("header", "true")
-            .option("enforceSchema", "true").csv(path))
+            .option("enforceSchema", str(not check_headers).lower()).csv(path))
 
 
 def infer_csv_schema(spark: SparkSession, sample: str) -> T.StructType:

@@ -32,14 +32,16 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
 
 
 def read_csv_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None, check_headers: bool = False) -> DataFrame:
     """New headered CSV files of a landing folder as a stream of records under a fixed schema.
 
     The header line of each file is skipped and fields are assigned by position; the schema is
-    not re-inferred per file. Adds the file's name and modification time as lineage.
+    not re-inferred per file. With ``check_headers`` a file whose header does not name the
+    schema's fields in order fails the batch instead of loading shifted values. Adds the file's
+    name and modification time as lineage.
     """
     reader = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
-              .option("header", "true").option("enforceSchema", "true"))
+              .option("header", "true").option("enforceSchema", str(not check_headers).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(folder)

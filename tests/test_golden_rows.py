@@ -139,3 +139,21 @@ def test_schema_fixed_from_one_sample_reads_every_file(spark, feeds):
     assert fixed.count() == 17
     assert normalised_rows(cleaning.clean_results(fixed).collect()) == normalised_rows(
         cleaning.clean_results(raw).collect())
+
+
+def test_header_check_refuses_reordered_columns(spark, feeds):
+    from racelake.sources.csv_files import read_csv
+    from racelake.sources.schemas import feed_schema
+
+    folder, _, _ = feeds
+    drifted = os.path.join(folder, "drifted")
+    os.makedirs(drifted)
+    header, first = RESULTS_CSV.splitlines()[:2]
+    names = header.split(",")
+    values = first.split(",")
+    names[6], names[7], values[6], values[7] = names[7], names[6], values[7], values[6]
+    with open(os.path.join(drifted, "swapped.csv"), "w", encoding="utf-8") as fh:
+        fh.write(",".join(names) + "\n" + ",".join(values) + "\n")
+    assert read_csv(spark, drifted, feed_schema()).first()["Athlete club"] == "SWE"
+    with pytest.raises(Exception):
+        read_csv(spark, drifted, feed_schema(), check_headers=True).collect()
