@@ -37,10 +37,13 @@ FROM n
 _EXPECTED = "[" + ", ".join(f"'{c}'" for c in RAW_RESULT_COLUMNS) + "]"
 
 LANDING_SCHEMA_DRIFT_SQL = f"""
-WITH h AS (
+WITH f AS (
+  SELECT file_name, min(landed_at) AS landed_at, max(CASE WHEN line_no = 1 THEN line END) AS header
+  FROM results_landing GROUP BY file_name
+), h AS (
   SELECT file_name, landed_at,
-    list_transform(string_split(line, ','), lambda h: {_SNAKE_SQL}) AS names
-  FROM results_landing WHERE line_no = 1
+    list_transform(string_split(header, ','), lambda h: {_SNAKE_SQL}) AS names
+  FROM f
 )
 SELECT file_name, landed_at, len(names)::INTEGER AS fields,
   list_sort(names) = list_sort({_EXPECTED}) AS same_names,

@@ -46,15 +46,20 @@ def snake_case_headers(lines: DataFrame) -> DataFrame:
 
 def schema_drift(lines: DataFrame, expected: list[str] = RAW_RESULT_COLUMNS) -> DataFrame:
     """Per file: number of header fields, and whether the normalised names are the expected
-    ones in the expected order, or at least in some order, each once."""
-    heads = header_lines(lines)
+    ones in the expected order, or at least in some order, each once. A file without a line 1
+    gets NULLs."""
+    per_file = lines.groupBy(FILE).agg(
+        F.min("landed_at").alias("landed_at"),
+        F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"),
+    )
     names = F.transform(csv.split_csv_line(F.col("header_line")), snake_case_column)
     want = F.array(*[F.lit(n) for n in expected])
-    return heads.select(
+    has_header = F.col("header_line").isNotNull()
+    return per_file.select(
         FILE, "landed_at",
-        F.size(names).cast("int").alias("fields"),
-        (F.array_sort(names) == F.array_sort(want)).alias("same_names"),
-        (names == want).alias("same_order"),
+        F.when(has_header, F.size(names)).cast("int").alias("fields"),
+        F.when(has_header, F.array_sort(names) == F.array_sort(want)).alias("same_names"),
+        F.when(has_header, names == want).alias("same_order"),
     )
 
 
@@ -108,8 +113,8 @@ def quarantine(lines: DataFrame, types: list[str] = RESULT_TYPES) -> DataFrame:
 
 def sample_file(lines: DataFrame) -> DataFrame:
     """The file chosen as the feed's sample: the earliest landed, ties to the smallest name."""
-    heads = header_lines(lines)
-    return heads.orderBy(F.asc("landed_at"), F.asc(FILE)).limit(1).select(FILE)
+    files = lines.groupBy(FILE).agg(F.min("landed_at").alias("landed_at"))
+    return files.orderBy(F.asc("landed_at"), F.asc(FILE)).limit(1).select(FILE)
 
 
 def infer_field_types(lines: DataFrame) -> DataFrame:

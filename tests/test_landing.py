@@ -84,9 +84,12 @@ def test_ingest_matches_brute_force(spark, folder):
 
 def test_infer_schema_matches_brute_force(spark, folder):
     rows = _lines(folder)
-    heads = {f: (t, line) for f, t, n, line in rows if n == 1}
-    sample = min(heads, key=lambda f: (heads[f][0], f))
-    header = _fields(heads[sample][1])
+    landed = {}
+    for f, t, _, _ in rows:
+        landed[f] = min(t, landed.get(f, t))
+    sample = min(landed, key=lambda f: (landed[f], f))
+    heads = {f: line for f, _, n, line in rows if n == 1}
+    header = _fields(heads[sample]) if sample in heads else []
     values = defaultdict(list)
     for f, _, n, line in rows:
         if f == sample and n > 1 and line != "":
@@ -124,3 +127,21 @@ def test_field_count_and_split_agree_with_csv_module(spark):
         assert row["n"] == len(expected), line
         if line != '"open,quote':
             assert row["f"] == expected, line
+
+
+def test_files_without_a_header_line(spark):
+    from pyspark.sql import functions as F
+    from racelake.sources import landing as ld
+
+    # Made-up landed lines: file b.csv lost its line 1.
+    header = "Year of event,Event dates,Event name,Event distance/length,Event number of finishers," \
+             "Athlete performance,Athlete club,Athlete country,Athlete year of birth,Athlete gender," \
+             "Athlete age category,Athlete average speed,Athlete ID"
+    rows = [("a.csv", 2, 1, header), ("a.csv", 2, 2, "2018,1.1.2018,X,50km,1,5:00:00 h,,SWE,,M,,,1"),
+            ("b.csv", 1, 2, "2019,1.1.2019,Y,50km,1,5:00:00 h,,SWE,,M,,,2")]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at long, line_no long, line string") \
+        .withColumn("landed_at", F.col("landed_at").cast("timestamp"))
+    drift = {r["file_name"]: tuple(r)[2:] for r in ld.schema_drift(lines).collect()}
+    assert drift == {"a.csv": (13, True, True), "b.csv": (None, None, None)}
+    assert ld.sample_file(lines).first()[0] == "b.csv"
+    assert ld.infer_field_types(lines).count() == 0
