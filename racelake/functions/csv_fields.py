@@ -66,9 +66,12 @@ def split_csv_line(line: Column) -> Column:
     """All fields of a well-quoted CSV line, however many, as an array of strings.
 
     For lines of unknown width such as headers. Quoted fields lose their outer quotes and
-    doubled inner quotes become one; nothing is trimmed.
+    doubled inner quotes become one; nothing is trimmed. A quote left open by a line cut
+    short runs to the end of the line, as in Spark's CSV reader.
     """
-    raw = F.split(line, _OUTSIDE_QUOTES_COMMA, -1)
+    quotes = F.length(line) - F.length(F.regexp_replace(line, '"', ""))
+    closed = F.when(quotes % 2 == 1, F.concat(line, F.lit('"'))).otherwise(line)
+    raw = F.split(closed, _OUTSIDE_QUOTES_COMMA, -1)
 
     def unquote(field: Column) -> Column:
         inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')

@@ -12,7 +12,7 @@ from conftest import duck_for, normalised_rows, scale_folder
 from racelake.plans import landing, streams
 from racelake.sources.schemas import RESULT_TYPES
 
-FOLDERS = ["sf0.001", "odd"]
+FOLDERS = ["sf0.001", "odd", "sf0.01"]
 
 
 def _fields(line: str) -> list[str]:
@@ -116,7 +116,7 @@ def test_infer_schema_matches_brute_force(spark, folder):
 
 def test_field_count_and_split_agree_with_csv_module(spark):
     # Made-up lines covering quoting cases.
-    lines = ['a,b,c', 'a,"b,c",d', '"x ""y"" z",,', '', 'one', '"open,quote', ' sp , ace ']
+    lines = ['a,b,c', 'a,"b,c",d', '"x ""y"" z",,', '', 'one', '"open,quote', ' sp , ace ', '1,2,"cut, sho']
     from pyspark.sql import functions as F
     from racelake.functions.csv_fields import field_count, split_csv_line
 
@@ -125,8 +125,7 @@ def test_field_count_and_split_agree_with_csv_module(spark):
     for line, row in zip(lines, got):
         expected = _fields(line) if line else [""]
         assert row["n"] == len(expected), line
-        if line != '"open,quote':
-            assert row["f"] == expected, line
+        assert row["f"] == expected, line
 
 
 def test_files_without_a_header_line(spark):
