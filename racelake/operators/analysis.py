@@ -1,5 +1,6 @@
 """Analyses over cleaned results and the star schema: placings, careers, personal bests, race
-editions, participation, continents and speed percentiles."""
+editions, course records, participation, speed by age category, continents and speed
+percentiles."""
 
 from __future__ import annotations
 
@@ -126,3 +127,37 @@ def participation_by_country_year(clean: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(F.col("athlete_gender") == "F") * F.lit(100.0), F.count_if(gendered))
         .alias("women_pct"),
     )
+
+
+def course_records(clean: DataFrame) -> DataFrame:
+    """Per event name and race format (type, distance value and unit): finishes and the best
+    performance ever (fastest time or longest distance), with its holder and date.
+
+    One aggregate of the greatest (score, earlier date, smaller athlete id) struct; undated
+    results rank after dated ones at equal performance, and ties go to the earliest date, then
+    the smallest athlete id.
+    """
+    score = F.when(F.col("event_type") == "distance", -F.col("performance_seconds").cast("double")) \
+        .otherwise(F.col("performance_km"))
+    keys = ["event_name", "event_type", "event_distance_value", "event_distance_unit"]
+    best = F.max(F.struct(score.alias("score"), F.col("event_start_date").isNotNull().alias("dated"),
+                          (-F.datediff(F.col("event_start_date"), F.lit("1970-01-01"))).alias("neg_day"),
+                          (-F.col("athlete_id")).alias("neg_athlete"),
+                          F.col("performance_seconds").alias("s"), F.col("performance_km").alias("k"),
+                          F.col("event_start_date").alias("d"), F.col("athlete_id").alias("a")))
+    out = clean.groupBy(*keys).agg(F.count(F.lit(1)).alias("finishes"), best.alias("_best"))
+    return out.select(*keys, "finishes", F.col("_best.s").alias("record_seconds"),
+                      F.col("_best.k").alias("record_km"), F.col("_best.a").alias("record_athlete_id"),
+                      F.col("_best.d").alias("record_date"))
+
+
+def speed_by_age_category(clean: DataFrame) -> DataFrame:
+    """Per gender, age category and race type: results, distinct athletes and the mean, lowest
+    and highest recomputed speed."""
+    return clean.groupBy("athlete_gender", "athlete_age_category", "event_type").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_distinct("athlete_id").alias("athletes"),
+        F.avg("recomputed_speed_kmh").alias("mean_speed_kmh"),
+        F.min("recomputed_speed_kmh").alias("min_speed_kmh"),
+        F.max("recomputed_speed_kmh").alias("max_speed_kmh"),
+    )

@@ -71,6 +71,27 @@ SELECT athlete_country, year_of_event, count(*)::BIGINT AS results, count(DISTIN
 FROM ({CLEAN_RESULTS_SQL}) GROUP BY ALL
 """
 
+COURSE_RECORDS_SQL = f"""
+WITH c AS ({CLEAN_RESULTS_SQL}), ranked AS (
+  SELECT *, count(*) OVER w AS finishes,
+    row_number() OVER (w ORDER BY CASE WHEN event_type = 'distance' THEN -performance_seconds::DOUBLE
+                                       ELSE performance_km END DESC NULLS LAST,
+                                  event_start_date IS NOT NULL DESC, event_start_date ASC, athlete_id ASC NULLS LAST) AS rn
+  FROM c WINDOW w AS (PARTITION BY event_name, event_type, event_distance_value, event_distance_unit)
+)
+SELECT event_name, event_type, event_distance_value, event_distance_unit, finishes::BIGINT AS finishes,
+  performance_seconds AS record_seconds, performance_km AS record_km, athlete_id AS record_athlete_id,
+  event_start_date AS record_date
+FROM ranked WHERE rn = 1
+"""
+
+SPEED_BY_AGE_CATEGORY_SQL = f"""
+SELECT athlete_gender, athlete_age_category, event_type, count(*)::BIGINT AS results,
+  count(DISTINCT athlete_id)::BIGINT AS athletes, avg(recomputed_speed_kmh) AS mean_speed_kmh,
+  min(recomputed_speed_kmh) AS min_speed_kmh, max(recomputed_speed_kmh) AS max_speed_kmh
+FROM ({CLEAN_RESULTS_SQL}) GROUP BY ALL
+"""
+
 
 # --- jobs ------------------------------------------------------------------------------
 
@@ -113,3 +134,13 @@ def event_edition_summary(spark: SparkSession, folder: str) -> DataFrame:
 def participation_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
     """Per athlete country and year: results, athletes and the share of results by women."""
     return a.participation_by_country_year(c.clean_results(read_raw_results(spark, folder)))
+
+
+def course_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event and race format: finishes and the best performance ever, its holder and date."""
+    return a.course_records(c.clean_results(read_raw_results(spark, folder)))
+
+
+def speed_by_age_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Per gender, age category and race type: results, athletes and recomputed speeds."""
+    return a.speed_by_age_category(c.clean_results(read_raw_results(spark, folder)))

@@ -50,6 +50,8 @@ PAIRS = {
     "event_edition_summary": (analysis.event_edition_summary, analysis.EVENT_EDITION_SUMMARY_SQL),
     "participation_by_country_year": (analysis.participation_by_country_year,
                                       analysis.PARTICIPATION_BY_COUNTRY_YEAR_SQL),
+    "course_records": (analysis.course_records, analysis.COURSE_RECORDS_SQL),
+    "speed_by_age_category": (analysis.speed_by_age_category, analysis.SPEED_BY_AGE_CATEGORY_SQL),
     "landing_file_inventory": (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
     "snake_case_headers": (landing.snake_case_headers, landing.SNAKE_CASE_HEADERS_SQL),
     "landing_schema_drift": (landing.landing_schema_drift, landing.LANDING_SCHEMA_DRIFT_SQL),
