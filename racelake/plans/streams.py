@@ -21,7 +21,7 @@ from racelake.plans.gold import DIM_ATHLETE_SQL, refresh_star_schema, snapshot_c
 from racelake.plans.raw_profile import RESULTS_PER_YEAR_SQL
 from racelake.session import fresh_folder
 from racelake.sources import landing as ld
-from racelake.sources.schemas import RAW_RESULT_COLUMNS, LINEAGE_COLUMNS, raw_results_schema
+from racelake.sources.schemas import raw_results_schema
 from racelake.sources.tables import COUNTRY_CODES, RACE_RESULTS, RESULTS_LANDING, read_country_codes, \
     read_raw_results, read_stored, table_path
 from racelake.streaming import flows, stateful
