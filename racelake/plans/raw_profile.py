@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from racelake.functions.parsing import raw_age
 from racelake.operators import profiling as prof
-from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS
+from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS, type_name
 from racelake.sources.tables import read_raw_results
 
 # Numeric columns the raw profile describes.
@@ -137,27 +138,52 @@ def raw_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """The whole raw profile as one long table of (section, item, metric, value) rows.
 
     Sections: shape, schema, numeric statistics, NULLs, distinct events, top events, age
-    summary, age distribution, rows per year and top countries. Each section is one aggregate
-    over the columns it needs (nothing is cached: at scale a column scan is cheaper than a
-    copy of the table); sections are stacked with ``unionByName``, so the report is one
-    DataFrame that a notebook can show or a table can hold.
+    summary, age distribution, rows per year and top countries. Every whole-table statistic
+    (the first six sections) comes from one aggregate over one scan, turned into rows by one
+    projection; the four distributions are one group-by each, reading only their columns.
     """
     raw = read_raw_results(spark, folder)
-    metric_rows = prof.report_rows
-    shape = prof.profile_shape(raw)
-    parts = [
-        metric_rows(shape.filter(F.col("position") == 1), "shape", "column_count", ["row_count", "column_count"]),
-        metric_rows(shape, "schema", "column_name", ["position", "data_type"]),
-        metric_rows(prof.describe_numeric(raw, RAW_NUMERIC_COLUMNS), "numeric", "column_name",
-                    ["count", "mean", "stddev", "min", "max"]),
-        metric_rows(prof.null_profile(raw), "nulls", "column_name", ["null_count", "null_pct"]),
-        metric_rows(prof.count_distinct_values(raw, "event_name", "distinct_event_names")
-                    .withColumn("item", F.lit("event_name")), "distinct", "item", ["distinct_event_names"]),
-        metric_rows(prof.top_events(raw), "top_events", "event_name", ["results"]),
-        metric_rows(prof.age_summary(raw).withColumn("item", F.lit("age")), "age_summary", "item",
-                    ["count", "mean", "stddev", "min", "max"]),
-        metric_rows(prof.age_distribution(raw), "age_distribution", "age", ["results"]),
-        metric_rows(prof.results_per_year(raw), "results_per_year", "year_of_event", ["results"]),
-        metric_rows(prof.top_countries(raw), "top_countries", "athlete_country", ["results"]),
-    ]
-    return prof.stack_reports(parts)
+    ranged_age = F.when(raw_age(F.col("year_of_event"), F.col("athlete_year_of_birth")).between(10, 100),
+                        raw_age(F.col("year_of_event"), F.col("athlete_year_of_birth")))
+    name = F.col("event_name")
+    stats = {"_rows": F.count(F.lit(1)),
+             "_distinct": F.count_distinct(name) + F.coalesce(F.max(name.isNull().cast("int")), F.lit(0)),
+             "_age_count": F.count(ranged_age), "_age_mean": F.avg(ranged_age),
+             "_age_stddev": F.stddev_samp(ranged_age), "_age_min": F.min(ranged_age),
+             "_age_max": F.max(ranged_age)}
+    for i, c in enumerate(RAW_NUMERIC_COLUMNS):
+        x = F.col(c).cast("double")
+        stats.update({f"_n{i}": F.count(x), f"_mean{i}": F.avg(x), f"_sd{i}": F.stddev_samp(x),
+                      f"_min{i}": F.min(x), f"_max{i}": F.max(x)})
+    for j, c in enumerate(raw.columns):
+        stats[f"_null{j}"] = F.count_if(F.col(c).isNull())
+    one = raw.agg(*[e.alias(n) for n, e in stats.items()])
+
+    def row(section: str, item: str, metric: str, value: F.Column) -> F.Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(item).alias("item"), F.lit(metric).alias("metric"),
+                        value.cast("string").alias("value"))
+
+    fields = raw.schema.fields
+    structs = [row("shape", str(len(fields)), "row_count", F.col("_rows")),
+               row("shape", str(len(fields)), "column_count", F.lit(len(fields)))]
+    for i, f in enumerate(fields, start=1):
+        structs += [row("schema", f.name, "position", F.lit(i)), row("schema", f.name, "data_type",
+                                                                     F.lit(type_name(f.dataType)))]
+    for i, c in enumerate(RAW_NUMERIC_COLUMNS):
+        structs += [row("numeric", c, m, F.col(f"_{k}{i}")) for m, k in
+                    [("count", "n"), ("mean", "mean"), ("stddev", "sd"), ("min", "min"), ("max", "max")]]
+    for j, c in enumerate(raw.columns):
+        structs += [row("nulls", c, "null_count", F.col(f"_null{j}")),
+                    row("nulls", c, "null_pct", F.try_divide(F.col(f"_null{j}") * F.lit(100.0), F.col("_rows")))]
+    structs.append(row("distinct", "event_name", "distinct_event_names", F.col("_distinct")))
+    structs += [row("age_summary", "age", m, F.col(f"_age_{m}")) for m in ["count", "mean", "stddev", "min", "max"]]
+    whole_table = one.select(F.inline(F.array(*structs)))
+
+    rows = prof.report_rows
+    return prof.stack_reports([
+        whole_table,
+        rows(prof.top_events(raw), "top_events", "event_name", ["results"]),
+        rows(prof.age_distribution(raw), "age_distribution", "age", ["results"]),
+        rows(prof.results_per_year(raw), "results_per_year", "year_of_event", ["results"]),
+        rows(prof.top_countries(raw), "top_countries", "athlete_country", ["results"]),
+    ])

@@ -38,6 +38,25 @@ def test_raw_profile_report_agrees_with_single_reports(spark, scale):
         r["column_name"]: r["null_count"] for r in raw_profile.null_profile(spark, folder).collect()}
     distinct = _section(report, "distinct")["event_name"]["distinct_event_names"]
     assert int(distinct) == raw_profile.count_distinct_event_names(spark, folder).first()[0]
+    countries = _section(report, "top_countries")
+    assert {k: int(v["results"]) for k, v in countries.items()} == {
+        r["athlete_country"]: r["results"] for r in raw_profile.top_countries(spark, folder).collect()}
+    ages = _section(report, "age_distribution")
+    assert {float(k): int(v["results"]) for k, v in ages.items()} == {
+        r["age"]: r["results"] for r in raw_profile.age_distribution(spark, folder).collect()}
+    summary = _section(report, "age_summary")["age"]
+    want = raw_profile.age_summary(spark, folder).first()
+    assert int(summary["count"]) == want["count"]
+    assert abs(float(summary["mean"]) - want["mean"]) < 1e-9
+    numeric = _section(report, "numeric")
+    for row in raw_profile.describe_numeric(spark, folder).collect():
+        assert int(numeric[row["column_name"]]["count"]) == row["count"]
+        assert float(numeric[row["column_name"]]["max"]) == row["max"]
+    shape = _section(report, "shape")
+    assert [int(v["row_count"]) for v in shape.values()] == [sum(int(v["results"]) for v in years.values())]
+    schema = _section(report, "schema")
+    assert {k: v["data_type"] for k, v in schema.items()} == {
+        r["column_name"]: r["data_type"] for r in raw_profile.profile_shape(spark, folder).collect()}
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
