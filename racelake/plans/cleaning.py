@@ -228,18 +228,31 @@ def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     Sections: how each distinct distance text parses; a sample of parsed performances; the
     type/unit breakdown; validity and plausibility outcomes; recomputed against reported speed
     for a sample of valid rows; the funnel; and a sample of cleaned rows. Samples are the first
-    rows in a fixed order, so the report is repeatable.
+    rows in a fixed order, so the report is repeatable. The breakdown, both outcomes and the
+    funnel are all sums over one small aggregate of the parsed rows by (type, unit, validity,
+    plausibility), so they share one parsing pass.
     """
     raw = read_raw_results(spark, folder)
     annotated = c.annotate_quality(raw)
     rows = prof.report_rows
+    outcomes = annotated.groupBy("event_type", "event_distance_unit", "is_valid", "is_plausible") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").cast("bigint").alias("results")
+    units = outcomes.groupBy("event_type", "event_distance_unit").agg(total)
+    validity = outcomes.groupBy("is_valid").agg(total)
+    plausibility = outcomes.filter(F.col("is_valid")).groupBy("is_plausible").agg(total)
+    valid = F.coalesce(F.col("is_valid"), F.lit(False))
+    plausible = F.coalesce(F.col("is_plausible"), F.lit(False))
+    funnel = prof.funnel_from_counts(outcomes.agg(
+        F.sum("n").alias("input_rows"),
+        F.coalesce(F.sum(F.when(~valid, F.col("n"))), F.lit(0)).alias("dropped_invalid"),
+        F.coalesce(F.sum(F.when(valid & ~plausible, F.col("n"))), F.lit(0)).alias("dropped_speed"),
+    ))
     distances = distance_text_parse(spark, folder)
     performances = prof.preview(annotated.select("event_type", "athlete_performance", "performance_seconds",
                                                  "performance_km", "is_valid"), 10)
     speeds = prof.preview(annotated.filter(F.col("is_valid")).select(
         "athlete_performance", "recomputed_speed_kmh", "athlete_average_speed", "is_plausible"), 10)
-    units = prof.event_unit_breakdown(raw)
-    funnel = prof.quality_funnel(raw)
     sample = prof.preview(c.clean_results(raw), 10).withColumn("_row", F.monotonically_increasing_id())
     clean_columns = [x for x in sample.columns if x != "_row"]
     parts = [
@@ -249,8 +262,8 @@ def silver_quality_report(spark: SparkSession, folder: str) -> DataFrame:
              ["event_type", "performance_seconds", "performance_km", "is_valid"]),
         rows(units, "unit_breakdown", F.concat_ws("/", "event_type", F.coalesce("event_distance_unit", F.lit("NULL"))),
              ["results"]),
-        rows(prof.validity_breakdown(raw), "validity", "is_valid", ["results"]),
-        rows(prof.plausibility_breakdown(raw), "plausibility", "is_plausible", ["results"]),
+        rows(validity, "validity", "is_valid", ["results"]),
+        rows(plausibility, "plausibility", "is_plausible", ["results"]),
         rows(speeds, "speed_check", "athlete_performance",
              ["recomputed_speed_kmh", "athlete_average_speed", "is_plausible"]),
         rows(funnel.withColumn("item", F.lit("all rows")), "funnel", "item", prof.FUNNEL_COLUMNS),

@@ -66,8 +66,16 @@ def test_silver_quality_report_agrees_with_funnel(spark, scale):
     funnel = _section(report, "funnel")["all rows"]
     want = cleaning.quality_funnel(spark, folder).first()
     assert int(funnel["kept"]) == want["kept"] and int(funnel["input_rows"]) == want["input_rows"]
+    assert all(int(funnel[k]) == want[k] for k in ["dropped_invalid", "dropped_speed", "total_dropped"])
     validity = _section(report, "validity")
-    assert sum(int(v["results"]) for v in validity.values()) == want["input_rows"]
+    assert {k: int(v["results"]) for k, v in validity.items()} == {
+        (None if r["is_valid"] is None else str(r["is_valid"]).lower()): r["results"]
+        for r in cleaning.validity_breakdown(spark, folder).collect()}
+    plausibility = _section(report, "plausibility")
+    assert sum(int(v["results"]) for v in plausibility.values()) == sum(
+        r["results"] for r in cleaning.plausibility_breakdown(spark, folder).collect())
+    units = _section(report, "unit_breakdown")
+    assert sum(int(v["results"]) for v in units.values()) == want["input_rows"]
     sample = _section(report, "clean_sample")
     assert len(sample) == min(10, want["kept"])
 
