@@ -167,3 +167,19 @@ def test_landing_to_gold_equals_a_batch_build(spark):
     clean = cleaning.clean_results(raw)
     want = model.fct_results(clean, model.dim_event(clean), model.dim_date(clean))
     assert _rows(spark.read.parquet(paths["fct_results"])) == _rows(want)
+
+
+def test_country_feed_keeps_every_row_across_restarts(spark):
+    countries = spark.read.parquet(os.path.join(scale_folder("odd"), "country_codes.parquet"))
+    halves = countries.randomSplit([0.5, 0.5], seed=7)
+    run = fresh_folder(spark, "test-countries")
+    landing, raw, clean = (os.path.join(run, x) for x in ("landing", "raw", "clean"))
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(os.path.join(landing, f"drop{i}"))
+        flows.append(flows.read_stream(spark, landing + "/*", countries.schema), raw, os.path.join(run, "ck-raw"))
+        stored = spark.read.parquet(raw)
+        flows.append(flows.clean_countries_stream(flows.read_stream(spark, raw, stored.schema)), clean,
+                     os.path.join(run, "ck-clean"))
+    flows.append(flows.clean_countries_stream(flows.read_stream(spark, raw, stored.schema)), clean,
+                 os.path.join(run, "ck-clean"))
+    assert _rows(spark.read.parquet(clean)) == _rows(countries)
