@@ -8,6 +8,7 @@ long-lived tables.
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from racelake.sources.tables import COUNTRY_CODES, RACE_RESULTS, RESULTS_LANDING
     read_raw_results, read_stored, table_path
 from racelake.streaming import flows, stateful
 
+LOG = logging.getLogger(__name__)
+
 # --- expected results as DuckDB SQL: each stream's final table equals a batch query ---------------
 
 CLEAN_RESULTS_STREAM_SQL = CLEAN_RESULTS_SQL
@@ -47,11 +50,26 @@ def _typed_raw(raw: DataFrame) -> DataFrame:
     return snake.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+_NARROWEST_FIRST = ["int", "bigint", "double", "string"]
+
+
 def fix_landing_schema(spark: SparkSession, folder: str):
-    """Infer the feed's types once from the sample landed file and fix the ingest schema."""
+    """Fix the ingest schema once, from the sample landed file, before any batch runs.
+
+    The sample's types are inferred (one row per header field reaches the driver) and compared
+    with the raw table's declared types: the declared types are kept, and positions whose sample
+    values do not fit them are logged, since those values will be set aside by the quarantine.
+    """
     lines = spark.read.parquet(table_path(folder, RESULTS_LANDING))
     inferred = [(r["position"], r["column_name"], r["data_type"]) for r in ld.infer_field_types(lines).collect()]
-    return ld.fix_feed_schema(inferred)
+    schema = ld.fix_feed_schema(inferred)
+    for position, header, kind in sorted(inferred):
+        if position <= len(schema.fields):
+            declared = schema.fields[position - 1].dataType.simpleString()
+            if _NARROWEST_FIRST.index(kind) > _NARROWEST_FIRST.index(declared):
+                LOG.warning("sample column %d (%s) holds %s values where %s is declared", position, header,
+                            kind, declared)
+    return schema
 
 
 def ingest_landed_files(spark: SparkSession, folder: str, run: str) -> str:
