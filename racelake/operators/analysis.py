@@ -161,3 +161,23 @@ def speed_by_age_category(clean: DataFrame) -> DataFrame:
         F.min("recomputed_speed_kmh").alias("min_speed_kmh"),
         F.max("recomputed_speed_kmh").alias("max_speed_kmh"),
     )
+
+
+def athlete_yearly_progress(clean: DataFrame) -> DataFrame:
+    """Per athlete and year of event: results, the best recomputed speed, and the change from
+    the best of the athlete's previous active year. Rows without an athlete or a year are left
+    out.
+
+    Results are first reduced to one row per (athlete, year), so the window that looks back
+    to the previous year runs over at most one row per year an athlete raced, however many
+    results the athlete has.
+    """
+    yearly = (clean.filter(F.col("athlete_id").isNotNull() & F.col("year_of_event").isNotNull())
+              .groupBy("athlete_id", "year_of_event")
+              .agg(F.count(F.lit(1)).alias("results"), F.max("recomputed_speed_kmh").alias("best_speed_kmh")))
+    back = Window.partitionBy("athlete_id").orderBy("year_of_event")
+    return yearly.select(
+        "athlete_id", "year_of_event", "results", "best_speed_kmh",
+        F.lag("year_of_event").over(back).alias("previous_year"),
+        F.lag("best_speed_kmh").over(back).alias("previous_best_speed_kmh"),
+    ).withColumn("change_kmh", F.col("best_speed_kmh") - F.col("previous_best_speed_kmh"))

@@ -92,6 +92,17 @@ SELECT athlete_gender, athlete_age_category, event_type, count(*)::BIGINT AS res
 FROM ({CLEAN_RESULTS_SQL}) GROUP BY ALL
 """
 
+ATHLETE_YEARLY_PROGRESS_SQL = f"""
+WITH y AS (
+  SELECT athlete_id, year_of_event, count(*)::BIGINT AS results, max(recomputed_speed_kmh) AS best_speed_kmh
+  FROM ({CLEAN_RESULTS_SQL}) WHERE athlete_id IS NOT NULL AND year_of_event IS NOT NULL GROUP BY ALL
+)
+SELECT athlete_id, year_of_event, results, best_speed_kmh,
+  lag(year_of_event) OVER w AS previous_year, lag(best_speed_kmh) OVER w AS previous_best_speed_kmh,
+  best_speed_kmh - lag(best_speed_kmh) OVER w AS change_kmh
+FROM y WINDOW w AS (PARTITION BY athlete_id ORDER BY year_of_event)
+"""
+
 
 # --- jobs ------------------------------------------------------------------------------
 
@@ -144,3 +155,8 @@ def course_records(spark: SparkSession, folder: str) -> DataFrame:
 def speed_by_age_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per gender, age category and race type: results, athletes and recomputed speeds."""
     return a.speed_by_age_category(c.clean_results(read_raw_results(spark, folder)))
+
+
+def athlete_yearly_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Each athlete's best speed per year and its change since their previous active year."""
+    return a.athlete_yearly_progress(c.clean_results(read_raw_results(spark, folder)))

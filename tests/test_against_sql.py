@@ -52,6 +52,7 @@ PAIRS = {
                                       analysis.PARTICIPATION_BY_COUNTRY_YEAR_SQL),
     "course_records": (analysis.course_records, analysis.COURSE_RECORDS_SQL),
     "speed_by_age_category": (analysis.speed_by_age_category, analysis.SPEED_BY_AGE_CATEGORY_SQL),
+    "athlete_yearly_progress": (analysis.athlete_yearly_progress, analysis.ATHLETE_YEARLY_PROGRESS_SQL),
     "landing_file_inventory": (landing.landing_file_inventory, landing.LANDING_FILE_INVENTORY_SQL),
     "snake_case_headers": (landing.snake_case_headers, landing.SNAKE_CASE_HEADERS_SQL),
     "landing_schema_drift": (landing.landing_schema_drift, landing.LANDING_SCHEMA_DRIFT_SQL),
