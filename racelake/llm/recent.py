@@ -1,0 +1,25 @@
+"""A bounded memory for results that are asked for again and again, such as the codes of words."""
+
+from __future__ import annotations
+
+from typing import Any
+
+
+class RecentResults:
+    """Keeps what was used lately in two generations of at most ``size`` entries each."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.young: dict[Any, Any] = {}
+        self.old: dict[Any, Any] = {}
+
+    def get(self, key: Any) -> Any:
+        value = self.young.get(key)
+        if value is None and (value := self.old.get(key)) is not None:
+            self.put(key, value)
+        return value
+
+    def put(self, key: Any, value: Any) -> None:
+        if len(self.young) >= self.size:
+            self.old, self.young = self.young, {}
+        self.young[key] = value
