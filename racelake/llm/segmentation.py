@@ -60,12 +60,12 @@ class PieceLattice:
             for end in range(1, len(piece)):
                 self.arcs.setdefault(piece[:end], None)
         # Where no piece crosses a border, both sides can be segmented on their own: before a space
-        # that follows another character, around a line break, and before marks such as a full stop.
-        marks = "".join(c for c in ".,;:!?|" if not any(re.search(rf"[^ .,;:!?|]{re.escape(c)}", p) for p in pieces))
+        # that follows another character, around a line break, and between a letter and a mark.
         if any(re.search(r"[^ ] |\n", p) for p in pieces):
             self.parts = re.compile(r"(?s).+")
         else:
-            inner = rf"[{marks}]+[^ \n{marks}]*|[^ \n{marks}]+" if marks else r"[^ \n]+"
+            marks = "".join(c for c in ".,;:!?|" if not any(re.search(rf"[^\W\d_]{re.escape(c)}", p) for p in pieces))
+            inner = rf"[^ \n]*?[^\W\d_](?=[{marks}])|[^ \n]+" if marks else r"[^ \n]+"
             self.parts = re.compile(rf"\n| *(?:{inner})| +")
         self.recent = RecentResults(200_000)
 
