@@ -90,40 +90,48 @@ def estimate_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100)
     return posterior, (right_1 * prior + right_0 * (1 - prior))
 
 
-def _sums(features: pa.Array, weights: np.ndarray, mean: bool) -> np.ndarray:
-    lengths = np.asarray(features.value_lengths().fill_null(0))
-    flat = weights[features.flatten().to_numpy(zero_copy_only=False)] if lengths.sum() else np.zeros(0)
-    total = np.bincount(np.repeat(np.arange(len(lengths)), lengths), flat, len(lengths))
-    return total / np.maximum(lengths, 1) if mean else total
-
+def train_scorer(features: pa.Array, target: np.ndarray, informed: np.ndarray, steps: int = 150,
+                 rare: int = 5) -> tuple[np.ndarray, np.ndarray, float]:
+    """(value of each feature, its weight, bias) of a logistic scorer for soft labels.
 
-def train_scorer(features: pa.Array, target: np.ndarray, informed: np.ndarray, mean: bool, steps: int = 200,
-                 rare: int = 5) -> tuple[np.ndarray, float]:
-    """Weights and bias of a logistic scorer for soft labels; both classes weigh the same.
-
-    Only ``informed`` rows, on which somebody voted, count. Features of fewer than ``rare`` rows get
-    no weight.
+    A feature's value is the log ratio of its frequency in positive and negative rows, and rows are
+    scaled to length one, so long texts count like short ones. Both classes weigh the same. Only
+    ``informed`` rows, on which somebody voted, count; features of fewer than ``rare`` rows do not.
     """
     lengths = np.asarray(features.value_lengths())
     flat, row = features.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(lengths)), lengths)
     pairs, times = np.unique((row * BUCKETS + flat)[informed[row]], return_counts=True)
     row, flat = pairs // BUCKETS, pairs % BUCKETS
-    common = (np.bincount(flat, minlength=BUCKETS) >= rare)[flat]
-    row, flat, share = row[common], flat[common], (times / np.maximum(lengths, 1)[row] if mean else times.astype(float))[common]
-    balance = informed * (target / max((target * informed).sum(), 1) + (1 - target) / max(((1 - target) * informed).sum(), 1))
-    weights, bias, speed_w, speed_b = np.zeros(BUCKETS), 0.0, np.full(BUCKETS, 1e-8), 1e-8
+    positive, total = np.bincount(flat, target[row], BUCKETS), np.bincount(flat, minlength=BUCKETS)
+    sums = (target * informed).sum(), ((1 - target) * informed).sum()
+    value = np.where(total >= rare, np.log((positive + 1) / (sums[0] + 2)) - np.log((total - positive + 1) / (sums[1] + 2)), 0)
+    used = value[flat] != 0
+    row, flat, times = row[used], flat[used], times[used]
+    length = np.sqrt(np.bincount(row, times * value[flat] ** 2, len(lengths)) + 1e-9)
+    share = times * value[flat] / length[row]
+    balance = informed * (target / max(sums[0], 1) + (1 - target) / max(sums[1], 1)) / 2
+    weight, bias, speed_w, speed_b = np.zeros(BUCKETS), 0.0, np.full(BUCKETS, 1e-8), 1e-8
     for _ in range(steps):  # AdaGrad over the whole sample
-        score = np.bincount(row, weights[flat] * share, len(lengths)) + bias
+        score = np.bincount(row, weight[flat] * share, len(lengths)) + bias
         error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - target) * balance
-        slope = np.bincount(flat, error[row] * share, BUCKETS) + 1e-5 * weights
+        slope = np.bincount(flat, error[row] * share, BUCKETS) + 1e-5 * weight
         speed_w += slope ** 2
         speed_b += error.sum() ** 2
-        weights -= 0.1 * slope / np.sqrt(speed_w)
+        weight -= 0.1 * slope / np.sqrt(speed_w)
         bias -= 0.1 * error.sum() / np.sqrt(speed_b)
-    return weights.astype(np.float32), float(bias)
+    return value, weight, float(bias)
+
+
+def apply_scorer(features: pa.Array, scorer: tuple[np.ndarray, np.ndarray, float]) -> np.ndarray:
+    """Scores from 0 to 1."""
+    value, weight, bias = scorer
+    lengths = np.asarray(features.value_lengths().fill_null(0))
+    flat, row = features.flatten().to_numpy(zero_copy_only=False), np.repeat(np.arange(len(lengths)), lengths)
+    sums = lambda of: np.bincount(row, of[flat], len(lengths)) if len(flat) else np.zeros(len(lengths))
+    return 1 / (1 + np.exp(-np.clip(sums(value * weight) / np.sqrt(sums(value ** 2) + 1e-9) + bias, -30, 30)))
 
 
-TASKS = {"quality": (quality_votes, shape_features, True), "toxic": (toxicity_votes, word_features, False)}
+TASKS = {"quality": (quality_votes, shape_features), "toxic": (toxicity_votes, word_features)}
 
 
 def score_documents(docs: DataFrame, annotations: DataFrame | None = None, doc: str = "doc_id", text: str = "text",
@@ -139,8 +147,8 @@ def score_documents(docs: DataFrame, annotations: DataFrame | None = None, doc:
     text_column, words = F.col("text"), F.col("w")
     worded = (docs.select(F.col(doc).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
               .withColumn("w", split_words(text_column, ASCII_SPACES)))
-    votes = [v(text_column, words).alias(name) for name, (v, _, _) in TASKS.items()]
-    features = [f(text_column, words).alias(f"{name}_features") for name, (_, f, _) in TASKS.items()]
+    votes = [v(text_column, words).alias(name) for name, (v, _) in TASKS.items()]
+    features = [f(text_column, words).alias(f"{name}_features") for name, (_, f) in TASKS.items()]
     voted = worded.select("_id", *votes)
     if annotations is not None:
         known = annotations.groupBy(F.col(doc).alias("_id")).agg(*[F.max(name).alias(f"own_{name}") for name in TASKS])
@@ -154,23 +162,22 @@ def score_documents(docs: DataFrame, annotations: DataFrame | None = None, doc:
     chosen = voted.sample(fraction=min(1.0, training_rows / total), seed=11)
     sample = worded.join(F.broadcast(chosen), "_id").select(*TASKS, *features).toArrow().combine_chunks()
     labels, scorers = {}, {}
-    for name, (_, _, mean) in TASKS.items():
+    for name in TASKS:
         found = voted.groupBy(name).count().orderBy(name).collect()  # at most 3 ** labellers rows
         patterns = np.array([r[0] for r in found])
         posterior, _ = estimate_labels(patterns, np.array([r[1] for r in found], float))
         labels[name] = {tuple(p): float(x) for p, x in zip(patterns.tolist(), posterior)}
         rows = [tuple(v) for v in sample[name].to_pylist()]
         listed = pa.concat_arrays(sample[f"{name}_features"].chunks)
-        scorers[name] = train_scorer(listed, np.array([labels[name][v] for v in rows]), np.array([max(v) >= 0 for v in rows]), mean)
+        scorers[name] = train_scorer(listed, np.array([labels[name][v] for v in rows]), np.array([max(v) >= 0 for v in rows]))
     # what the heuristics alone say, for documents as they are scored
     described = worded.select("_id", *[F.concat(v, F.array(F.lit(-1))).alias(name) for name, v in zip(TASKS, votes)], *features)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = [batch.column(0)]
-            for at, (name, (_, _, mean)) in enumerate(TASKS.items()):
-                weights, bias = scorers[name]
-                score = 1 / (1 + np.exp(-np.clip(_sums(batch.column(3 + at), weights, mean) + bias, -30, 30)))
+            for at, name in enumerate(TASKS):
+                score = apply_scorer(batch.column(3 + at), scorers[name])
                 out += [pa.array([labels[name].get(tuple(v), 0.5) for v in batch.column(1 + at).to_pylist()], pa.float64()), pa.array(score)]
             kept = (np.asarray(out[2]) >= 0.5) & (np.asarray(out[4]) < 0.5)
             yield pa.RecordBatch.from_arrays([*out, pa.array(kept)], names=[doc, "quality_label", "quality_score", "toxic_label", "toxic_score", "kept"])
