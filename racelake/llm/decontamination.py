@@ -58,12 +58,11 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     count = windows.count()
     lengths = [r[0] for r in windows.select("words").distinct().collect()]  # 13 values at most
 
-    hashed = docs.select(F.col(doc).alias("_id"),
-                         F.transform(normalised_words(F.col(text)), lambda w: F.xxhash64(w)).alias("h"))
-    looked_up = F.concat(*[_window_hashes(F.col("h"), n) for n in lengths]) if lengths else F.lit(None).cast(
+    hashes = F.transform(normalised_words(F.col(text)), lambda w: F.xxhash64(w))
+    looked_up = let(hashes, lambda h: F.concat(*[_window_hashes(h, n) for n in lengths])) if lengths else F.lit(None).cast(
         "array<struct<start:int,words:int,hash:bigint>>")
     # explode_outer, since explode would add a filter that computes the whole array a second time
-    spread = hashed.select("_id", F.explode_outer(looked_up).alias("x")).select("_id", "x.start", "x.words", "x.hash")
+    spread = docs.select(F.col(doc).alias("_id"), F.explode_outer(looked_up).alias("x")).select("_id", "x.start", "x.words", "x.hash")
     found = (spread.join(broadcast_if_small(windows, count, MOST_BROADCAST_WINDOWS), ["hash", "words"])
              .groupBy("_id").agg(F.collect_set(F.struct("start", "words", "window", "items")).alias("_found")))
 

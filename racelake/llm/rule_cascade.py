@@ -37,52 +37,69 @@ def duplicate_line_count(text: Column) -> Column:
     return let(lines, lambda kept: F.size(kept) - F.size(F.array_distinct(kept)))
 
 
-def repeated_word_count(words: Column, window: int = 3) -> Column:
+def word_count(text: Column) -> Column:
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++"))
+
+
+def word_length_sum(text: Column) -> Column:
+    return F.length(F.regexp_replace(text, ASCII_SPACES, ""))
+
+
+def repeated_word_count(text: Column, window: int = 3) -> Column:
     """Words inside a window of ``window`` words that the text holds at least twice.
 
     Windows are compared by 64-bit hash. Sorting them brings equal ones together, so the work
-    grows as n log n with the length of the text.
+    grows as n log n with the length of the text. The words never become a column: Spark reads the
+    items of stored arrays much more slowly than those of an array inside one expression.
     """
-    last = F.size(words) - window
-    hashed = F.transform(F.sequence(F.lit(0), last),
-                         lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(window)]).alias("h"),
-                                            i.alias("i")))
+    return let(split_words(text, ASCII_SPACES), lambda words: _repeated(words, window))
 
-    def starts(ordered: Column) -> Column:
-        same = lambda x, k: F.coalesce(F.get(ordered, k)["h"] == x["h"], F.lit(False))
-        return F.array_sort(F.transform(F.filter(ordered, lambda x, k: same(x, k - 1) | same(x, k + 1)),
-                                        lambda x: x["i"]))
+
+def _repeated(words: Column, window: int) -> Column:
+    # A sort key holds the upper bits of a window's hash above the window's place. Plain numbers sort
+    # far faster than structs; the full hashes then decide whether neighbours are equal.
+    last, place = F.size(words) - window, F.lit((1 << 26) - 1).cast("long")
+    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(window)]))
+    keys = lambda h: F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long"))))
+
+    def starts(h: Column, ordered: Column) -> Column:
+        at = lambda key: F.get(h, key.bitwiseAND(place).cast("int"))
+        same = lambda x, other: F.coalesce(
+            (F.shiftright(x.bitwiseXOR(other), 26) == 0) & (at(x) == at(other)), F.lit(False))
+        twin = lambda x, k: same(x, F.get(ordered, k + 1)) | same(x, F.get(ordered, k - 1)) | same(
+            x, F.get(ordered, k + 2)) | same(x, F.get(ordered, k - 2))
+        return F.sort_array(F.transform(F.filter(ordered, twin), lambda x: x.bitwiseAND(place).cast("int")))
 
     covered = F.aggregate(
-        let(F.sort_array(hashed), starts),
+        let(hashes, lambda h: let(keys(h), lambda ordered: starts(h, ordered))),
         F.struct(F.lit(-window).alias("last"), F.lit(0).alias("total")),
         lambda acc, i: F.struct(i.alias("last"), (acc["total"] + F.least(F.lit(window), i - acc["last"])).alias("total")),
         lambda acc: acc["total"])
     return F.when(last >= 0, covered).otherwise(0)
 
 
-def standard_rules(text: Column, words: Column) -> list[Rule]:
+def standard_rules(text: Column) -> list[Rule]:
     """The rules for running prose in any language that puts spaces between words."""
-    n = F.size(words)
+    n = word_count(text)
     letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
     capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
-    mean_length = F.length(F.array_join(words, "")) / n
+    mean_length = word_length_sum(text) / F.nullif(n, F.lit(0))
     return [
         Rule("too_short", n < 50),
-        Rule("repeated_words", 100 * repeated_word_count(words) > 50 * n),
+        Rule("repeated_words", 100 * repeated_word_count(text) > 50 * n),
         Rule("symbols", 10 * symbol_count(text) > n),
         Rule("duplicate_lines", 2 * duplicate_line_count(text) > F.size(F.split(text, "\n"))),
-        Rule("word_length", (n > 0) & ~mean_length.between(2, 16)),
+        Rule("word_length", ~mean_length.between(2, 16)),
         Rule("capitals", 2 * capitals > letters),
-        Rule("few_letters", 2 * letters < F.length(F.array_join(words, ""))),
+        Rule("few_letters", 2 * letters < word_length_sum(text)),
     ]
 
 
-def order_rules(df: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> list[Rule]:
+def order_rules(df: DataFrame, rules: list[Rule], sample_rows: int = 500) -> list[Rule]:
     """``rules`` by rejections per second, measured on about ``sample_rows`` random rows.
 
-    Each rule is timed twice on the stored sample and the shorter time counts. An empty table
-    leaves the order as given.
+    Each rule is timed on the stored sample, after one run of all of them that also counts the
+    rejections. An empty table leaves the order as given.
     """
     total = df.count()
     if not total:
@@ -95,8 +112,7 @@ def order_rules(df: DataFrame, rules: list[Rule], sample_rows: int = 2000) -> li
         return time.perf_counter() - began, list(row)
 
     _, rejected = run(*[r.fails for r in rules])
-    idle = min(run(F.lit(False))[0] for _ in range(2))
-    cost = [max(min(run(r.fails)[0] for _ in range(2)) - idle, 1e-3) for r in rules]
+    cost = [run(r.fails)[0] for r in rules]
     ranked = sorted(range(len(rules)), key=lambda i: (-rejected[i] / cost[i], cost[i]))
     return [rules[i] for i in ranked]
 
@@ -109,19 +125,16 @@ def first_failed(rules: list[Rule]) -> Column:
     return chain
 
 
-def with_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    return docs.withColumn("_words", split_words(F.col(text), ASCII_SPACES))
-
-
-def reject_low_quality(docs: DataFrame, text: str = "text", sample_rows: int = 2000) -> DataFrame:
+def reject_low_quality(docs: DataFrame, text: str = "text", sample_rows: int = 500) -> DataFrame:
     """The rows of ``docs`` that pass every standard rule, with their columns unchanged.
 
     A NULL or empty text has no words and is rejected as too short. Repeated rows are judged
-    alike. Extra columns pass through; a column named ``_words`` is not allowed.
+    alike. Extra columns pass through, whatever their names.
     """
-    worded = with_words(docs, text)
-    rules = order_rules(worded.select(text, "_words"), standard_rules(F.col(text), F.col("_words")), sample_rows)
-    return worded.where(first_failed(rules).isNull()).select(*[worded[c] for c in docs.columns])
+    rules = order_rules(docs.select(text), standard_rules(F.coalesce(F.col(text), F.lit(""))), sample_rows)
+    for rule in rules:  # Spark tests the conditions of a filter in this order and stops at the first that fails
+        docs = docs.where(~F.coalesce(rule.fails, F.lit(False)))
+    return docs
 
 
 def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,19 +143,15 @@ def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
     The counts are wanted for every document, so only the rules beyond the two basic ones
     (length and repeated words) profit from the cascade here.
     """
-    text, words = F.coalesce("text", F.lit("")), F.col("_words")
-    docs = with_words(read_documents(spark, folder).select("doc_id", text.alias("text")))
     text = F.col("text")
-    rules = [r for r in standard_rules(text, words) if r.name not in ("too_short", "repeated_words")]
-    rules = order_rules(docs.select("text", "_words"), rules)
-    long = lambda c: c.cast("long")
-    measured = docs.select(
-        "doc_id", long(F.size(words)).alias("n_words"), long(F.length(F.array_join(words, ""))).alias("word_chars"),
-        long(symbol_count(text)).alias("n_symbols"), long(duplicate_line_count(text)).alias("n_dup_lines"),
-        long(repeated_word_count(words)).alias("n_repeat_words"), "text", "_words")
+    docs = read_documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    rules = [r for r in standard_rules(text) if r.name not in ("too_short", "repeated_words")]
+    rules = order_rules(docs.select("text"), rules)
+    counts = {"n_words": word_count(text), "word_chars": word_length_sum(text), "n_symbols": symbol_count(text),
+              "n_dup_lines": duplicate_line_count(text), "n_repeat_words": repeated_word_count(text)}
+    measured = docs.select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()], "text")
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return (measured.withColumn("base_failed", failed)
             .withColumn("failed_rule", F.when(F.col("base_failed"), "basic").otherwise(first_failed(rules)))
             .withColumn("kept", F.col("failed_rule").isNull())
-            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                    "base_failed", "kept", "failed_rule"))
+            .select("doc_id", *counts, "base_failed", "kept", "failed_rule"))

@@ -38,14 +38,14 @@ def quality_votes(text: Column, words: Column) -> Column:
     letters, capitals = F.regexp_count(text, F.lit(r"\p{L}")), F.regexp_count(text, F.lit(r"\p{Lu}"))
     plain = F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"))
     ends = F.regexp_count(text, F.lit(r"\p{L}[.!?](?![^\x20\x09-\x0D])"))
-    distinct = F.size(F.array_distinct(F.slice(words, 1, 200)))
+    distinct = F.size(F.array_distinct(split_words(F.substring(text, 1, 1200), ASCII_SPACES)))
     return F.array(
         _vote(50 * symbol_count(text) < n, 10 * symbol_count(text) > n),
         _vote(5 * capitals < letters, 2 * capitals > letters),
         _vote(10 * plain > 9 * n, 10 * plain < 7 * n),
         _vote((100 * ends > 3 * n) & (3 * ends < n), (100 * ends < n) | (2 * ends > n)),
         _vote(n >= 80, n < 30),
-        _vote(2 * distinct > F.least(n, F.lit(200)), 3 * distinct < F.least(n, F.lit(200))))
+        _vote(2 * distinct > F.least(n, F.lit(120)), 4 * distinct < F.least(n, F.lit(120))))
 
 
 def toxicity_votes(text: Column, words: Column) -> Column:
