@@ -18,7 +18,8 @@ CSV_OPTIONS = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Quoted fields (a quote opening a field up to its closing quote, or the end of the line when
 # it never closes) are blanked before commas are counted.
-_QUOTED_FIELD = r'(^|,)"([^"]|"")*("|$)'
+# Possessive runs keep the matcher from recursing once per character of a long field.
+_QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
 
 
 def split_fields(line: Column, count: int) -> Column:
@@ -59,7 +60,7 @@ def typed_field(text: Column, data_type: str) -> Column:
 
 
 # A comma that has an even number of quotes after it lies outside any quoted field.
-_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+_OUTSIDE_QUOTES_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+$)'
 
 
 def split_csv_line(line: Column) -> Column:

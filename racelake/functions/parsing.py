@@ -11,95 +11,72 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# One statute mile in kilometres, as the feed's distances are converted.
-MILES_TO_KM = 1.60934
+MAX_PLAUSIBLE_SPEED_KMH = 21.0  # faster results are data-entry errors
 
-# Highest plausible average speed in km/h; faster results are data-entry errors.
-MAX_PLAUSIBLE_SPEED_KMH = 21.0
+# What each unit of the race text says: the kind of race, and kilometres per unit of its value.
+# In a 'distance' race the result is a time; in a 'length' race it is the kilometres covered.
+RACE_UNITS = {"km": ("distance", 1.0), "mi": ("distance", 1.60934), "h": ("length", None)}
+# The word that the result of each kind of race must hold.
+RESULT_WORDS = {"distance": "h", "length": "km"}
 
-# Units of set-distance races (result is a time) and of set-time races (result is kilometres).
-DISTANCE_UNITS = ("km", "mi")
-LENGTH_UNITS = ("h",)
-
-# Integer text as a cast reads it: optional sign and digits, with surrounding blanks.
-_INT_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 # Plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Day and month of one or two digits and a four-digit year, nothing around them.
 _DMY_TEXT = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
 
 
-def _text_to_int(text: Column) -> Column:
-    return F.when(text.rlike(_INT_TEXT), text.try_cast("int"))
-
-
-def parse_event_distance_value(distance: Column) -> Column:
-    """Leading run of digits and dots as a double; NULL when absent or malformed ('1.2.3')."""
-    return F.regexp_extract(distance, r"^([0-9.]+)", 1).try_cast("double")
-
-
-def parse_event_distance_unit(distance: Column) -> Column:
-    """Trailing run of ASCII letters, lower-cased; '' when the text does not end in a letter."""
-    return F.lower(F.regexp_extract(distance, r"([a-zA-Z]+)\z", 1))
-
-
-def classify_event_type(unit: Column) -> Column:
-    """'distance' for km and mi, 'length' for h, otherwise (NULL included) 'invalid'."""
-    return (F.when(unit.isin(*DISTANCE_UNITS), F.lit("distance"))
-            .when(unit.isin(*LENGTH_UNITS), F.lit("length"))
-            .otherwise(F.lit("invalid")))
+def _by_unit(unit: Column, choose, otherwise: Column) -> Column:
+    """``choose(kind, factor)`` of the unit's entry in RACE_UNITS."""
+    chain = F
+    for name, entry in RACE_UNITS.items():
+        chain = chain.when(unit == name, choose(*entry))
+    return chain.otherwise(otherwise)
 
 
-def parse_performance_to_seconds(performance: Column) -> Column:
-    """'h:mm:ss h' to seconds: hours, minutes and the third part up to its first space.
+def race_distance(text: Column) -> Column:
+    """Struct (value, unit, kind) read from a race's distance text, such as ``50km`` or ``24h``.
 
-    No range checks ('1:75:00 h' is 8100); later parts are ignored. A missing or non-integer
-    part, or a total beyond 32 bits, gives NULL.
+    The value is the number at the start, the unit the letters at the end ('' without any). The kind
+    is 'invalid' for unknown units and NULL texts; malformed numbers ('1.2.3') give a NULL value.
     """
-    parts = F.split(performance, ":")
-    hours = _text_to_int(F.get(parts, 0))
-    minutes = _text_to_int(F.get(parts, 1))
-    seconds = _text_to_int(F.get(F.split(F.get(parts, 2), " "), 0))
-    return F.try_add(F.try_add(F.try_multiply(hours, F.lit(3600)),
-                               F.try_multiply(minutes, F.lit(60))), seconds)
+    letters = F.regexp_extract(text, r"[A-Za-z]*\z", 0)
+    unit = F.translate(letters, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.struct(F.regexp_extract(text, r"\A[.0-9]*", 0).try_cast("double").alias("value"), unit.alias("unit"),
+                    _by_unit(unit, lambda kind, _: F.lit(kind), F.lit("invalid")).alias("kind"))
 
 
-def parse_performance_to_km(performance: Column) -> Column:
-    """First run of digits and dots anywhere in the text, as a double ('240,60 km' is 240.0)."""
-    return F.regexp_extract(performance, r"([0-9.]+)", 1).try_cast("double")
+def race_result(text: Column, kind: Column) -> Column:
+    """Struct (seconds, km, fits) read from a result such as ``8:30:49 h`` or ``240.6 km``.
 
-
-def is_valid_row(event_type: Column, performance: Column) -> Column:
-    """The performance's unit fits the race: a time ('h') for set-distance races, kilometres
-    ('km') for set-time races, each as a whole, case-sensitive word.
-
-    NULL when the text is NULL and the type is not 'invalid'; false for 'invalid' races.
+    Only the measure that the kind of race calls for is set. Clock parts are whole numbers without
+    range checks; what follows the seconds must be set off by a space. Kilometres are the first number
+    in the text. ``fits`` tells whether the expected unit stands in the text as a word of its own: NULL
+    for a NULL text, false for races of invalid kind.
     """
-    return (((event_type == "distance") & performance.rlike(r"\bh\b"))
-            | ((event_type == "length") & performance.rlike(r"\bkm\b")))
-
+    clock = r"\A(\s*[+-]?\d+\s*):(\s*[+-]?\d+\s*):([^\S ]*[+-]?\d+[^\S ]*)(?:[ :]|\z)"
+    hours, minutes, seconds = (F.regexp_extract(text, clock, group).try_cast("int").cast("bigint") for group in (1, 2, 3))
+    fits = F
+    for name, word in RESULT_WORDS.items():
+        fits = fits.when(kind == name, text.rlike(rf"\b{word}\b"))
+    return F.struct(F.when(kind == "distance", (hours * 3600 + minutes * 60 + seconds).try_cast("int")).alias("seconds"),
+                    F.when(kind == "length", F.regexp_substr(text, F.lit("[.0-9]+")).try_cast("double")).alias("km"),
+                    fits.otherwise(False).alias("fits"))
 
-def event_distance_in_km(unit: Column, value: Column, performance_km: Column) -> Column:
-    """Kilometres covered: the set distance (miles converted) or the distance run in a set time."""
-    return (F.when(unit == "km", value)
-            .when(unit == "mi", value * F.lit(MILES_TO_KM))
-            .when(unit == "h", performance_km))
 
+def race_speed(unit: Column, value: Column, seconds: Column, km: Column) -> Column:
+    """Struct (km, hours, kmh): what was covered in which time, from the race and its result.
 
-def event_time_in_hours(event_type: Column, seconds: Column, value: Column) -> Column:
-    """Hours taken: the finishing time, or the set duration of a set-time race."""
-    return (F.when(event_type == "distance", seconds / F.lit(3600.0))
-            .when(event_type == "length", value))
-
-
-def recompute_average_speed(distance_km: Column, time_h: Column) -> Column:
-    """km / h when the time is positive, else NULL."""
-    return F.when(time_h > 0, distance_km / time_h)
+    The race gives one of the two, the result the other. No speed without a positive time.
+    """
+    known = F.lit(None).cast("double")
+    covered = _by_unit(unit, lambda kind, factor: value * factor if factor else km, known)
+    hours = _by_unit(unit, lambda kind, _: seconds / 3600.0 if kind == "distance" else value, known)
+    return F.struct(covered.alias("km"), hours.alias("hours"), F.when(hours > 0, covered / hours).alias("kmh"))
 
 
-def is_plausible_speed(speed: Column, cap: float = MAX_PLAUSIBLE_SPEED_KMH) -> Column:
-    """0 < speed <= cap, judged before rounding; NULL speed gives NULL."""
-    return (speed > 0) & (speed <= F.lit(cap))
+def is_plausible_speed(kmh: Column, cap: float = MAX_PLAUSIBLE_SPEED_KMH) -> Column:
+    """Above zero and no more than ``cap``, before rounding; NULL for no speed."""
+    return kmh.between(0, cap) & (kmh != 0)
 
 
 def parse_event_start_date(event_dates: Column) -> Column:

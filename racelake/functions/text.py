@@ -3,31 +3,32 @@ headers held in data."""
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def to_snake_case(name: str) -> str:
-    """'Event distance/length' -> 'event_distance_length'.
-
-    Slashes and backslashes become spaces, the ends are stripped, the text is case-folded and
-    each run of white space becomes one '_'. Other punctuation stays; camelCase is not split.
-    """
-    name = re.sub(r"[/\\]", " ", name)
-    return re.sub(r"\s+", "_", name.strip().casefold())
+# The steps of the header rule: separators first, then the ends, then what is left inside. The white
+# space is Unicode's, no-break spaces included.
+_SPACE = r"[\s\x1c-\x1f\x85\p{Z}]"
+_STEPS = ((rf"(?:{_SPACE}|[/\\])+", " "), ("^ | $", ""), (" ", "_"))
 
 
 def snake_case_column(header: Column) -> Column:
-    """The same rule as :func:`to_snake_case`, evaluated by Spark on a column of header text.
+    """Header text in snake case: 'Event distance/length' gives 'event_distance_length'.
 
-    ``lower`` stands in for case-folding; the two differ only for a few letters such as the
-    German sharp s, which headers do not use.
+    White space and slashes separate words. Letters are case-folded, so a sharp s becomes 'ss'.
+    Other punctuation stays, and camelCase is not split.
     """
-    spaced = F.regexp_replace(header, r"[/\\]", " ")
-    stripped = F.regexp_replace(spaced, r"^\s+|\s+$", "")
-    return F.regexp_replace(F.lower(stripped), r"\s+", "_")
+    folded = F.when(header.rlike(r"[^\x00-\x7F]"), F.replace(F.lower(header), F.lit("ß"), F.lit("ss"))).otherwise(
+        F.translate(header, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"))
+    for pattern, by in _STEPS:
+        folded = F.regexp_replace(folded, pattern, by)
+    return folded
+
+
+def to_snake_case(name: str) -> str:
+    """The rule of :func:`snake_case_column` for one name."""
+    return "_".join(name.casefold().replace("/", " ").replace("\\", " ").split())
 
 
 def snake_case_names(names: list[str]) -> list[str]:

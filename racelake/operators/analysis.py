@@ -110,7 +110,7 @@ def edition_summary(clean: DataFrame) -> DataFrame:
     return clean.groupBy("event_name", "event_start_date", "event_type").agg(
         F.count(F.lit(1)).alias("finishers"),
         F.count_distinct("athlete_id").alias("athletes"),
-        F.count_distinct("athlete_country").alias("countries"),
+        F.count_distinct(F.nullif("athlete_country", F.lit("unknown"))).alias("countries"),
         F.min("performance_seconds").alias("winning_seconds"),
         F.max("performance_km").alias("winning_km"),
         F.avg("recomputed_speed_kmh").alias("mean_speed_kmh"),

@@ -30,38 +30,25 @@ def rename_columns_to_snake_case(df: DataFrame) -> DataFrame:
 
 def parse_event_columns(df: DataFrame, source: str = "event_distance_length") -> DataFrame:
     """Add the race's distance value, unit and type parsed from the distance text."""
-    df = df.withColumns({
-        "event_distance_value": p.parse_event_distance_value(F.col(source)),
-        "event_distance_unit": p.parse_event_distance_unit(F.col(source)),
-    })
-    return df.withColumn("event_type", p.classify_event_type(F.col("event_distance_unit")))
+    race = p.race_distance(F.col(source))
+    return df.withColumns({"event_distance_value": race["value"], "event_distance_unit": race["unit"], "event_type": race["kind"]})
 
 
 def parse_performance_columns(df: DataFrame, source: str = "athlete_performance") -> DataFrame:
     """Add seconds for set-distance races and kilometres for set-time races (else NULL)."""
-    event_type = F.col("event_type")
-    return df.withColumns({
-        "performance_seconds": F.when(event_type == "distance",
-                                      p.parse_performance_to_seconds(F.col(source))),
-        "performance_km": F.when(event_type == "length", p.parse_performance_to_km(F.col(source))),
-    })
+    result = p.race_result(F.col(source), F.col("event_type"))
+    return df.withColumns({"performance_seconds": result["seconds"], "performance_km": result["km"]})
 
 
 def validity_flag(df: DataFrame, source: str = "athlete_performance") -> DataFrame:
     """Add ``is_valid``: the performance's unit fits the race type (three-valued)."""
-    return df.withColumn("is_valid", p.is_valid_row(F.col("event_type"), F.col(source)))
+    return df.withColumn("is_valid", p.race_result(F.col(source), F.col("event_type"))["fits"])
 
 
 def derive_speed_columns(df: DataFrame) -> DataFrame:
     """Add kilometres covered, hours taken and the recomputed average speed (unrounded)."""
-    df = df.withColumns({
-        "distance_km": p.event_distance_in_km(F.col("event_distance_unit"),
-                                              F.col("event_distance_value"), F.col("performance_km")),
-        "time_h": p.event_time_in_hours(F.col("event_type"), F.col("performance_seconds"),
-                                        F.col("event_distance_value")),
-    })
-    return df.withColumn("recomputed_speed_kmh",
-                         p.recompute_average_speed(F.col("distance_km"), F.col("time_h")))
+    speed = p.race_speed(*map(F.col, ("event_distance_unit", "event_distance_value", "performance_seconds", "performance_km")))
+    return df.withColumns({"distance_km": speed["km"], "time_h": speed["hours"], "recomputed_speed_kmh": speed["kmh"]})
 
 
 def plausibility_flag(df: DataFrame, cap: float = p.MAX_PLAUSIBLE_SPEED_KMH) -> DataFrame:

@@ -58,7 +58,7 @@ FROM ranked WHERE rn = 1
 
 EVENT_EDITION_SUMMARY_SQL = f"""
 SELECT event_name, event_start_date, event_type, count(*)::BIGINT AS finishers,
-  count(DISTINCT athlete_id)::BIGINT AS athletes, count(DISTINCT athlete_country)::BIGINT AS countries,
+  count(DISTINCT athlete_id)::BIGINT AS athletes, count(DISTINCT nullif(athlete_country, 'unknown'))::BIGINT AS countries,
   min(performance_seconds) AS winning_seconds, max(performance_km) AS winning_km,
   avg(recomputed_speed_kmh) AS mean_speed_kmh
 FROM ({CLEAN_RESULTS_SQL}) GROUP BY ALL

@@ -24,7 +24,7 @@ from racelake.session import fresh_folder
 from racelake.sources import landing as ld
 from racelake.sources.schemas import raw_results_schema
 from racelake.sources.tables import COUNTRY_CODES, RACE_RESULTS, RESULTS_LANDING, read_country_codes, \
-    read_raw_results, read_stored, table_path
+    is_folder, read_raw_results, read_stored, table_path
 from racelake.streaming import flows, stateful
 
 LOG = logging.getLogger(__name__)
@@ -39,7 +39,11 @@ COUNTRIES_FEED_STREAM_SQL = "SELECT country_code, country_name, continent FROM c
 
 
 def _input_stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    schema = spark.read.parquet(table_path(folder, name)).schema
+    """The files of an input table as a stream, whether it is one file or a folder of part files."""
+    path = table_path(folder, name)
+    schema = spark.read.parquet(path).schema
+    if is_folder(spark, path):
+        return flows.read_stream(spark, path, schema)
     return flows.read_stream(spark, folder, schema, file_glob=f"{name}.parquet")
 
 

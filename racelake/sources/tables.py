@@ -20,6 +20,13 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a table is stored as a folder of part files, in any store that Spark reads."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(hadoop_path).isDirectory()
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Batch snapshot of an input table."""
     return spark.read.parquet(table_path(folder, name))

@@ -20,10 +20,15 @@ from racelake.sources.landing import parse_records
 from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS, RESULT_HEADERS, RESULT_TYPES, spark_type
 
 
+# A file source skips files that are older than its newest one by more than this. Copies and backfills
+# keep their old dates, so by default no age is too great.
+ANY_AGE = "36500d"
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_file_age: str = ANY_AGE) -> DataFrame:
     """New Parquet files of a table folder as a stream, optionally only files matching a glob."""
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
@@ -32,7 +37,8 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
 
 
 def read_csv_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                    max_files_per_trigger: int | None = None, check_headers: bool = False) -> DataFrame:
+                    max_files_per_trigger: int | None = None, check_headers: bool = False,
+                    max_file_age: str = ANY_AGE) -> DataFrame:
     """New headered CSV files of a landing folder as a stream of records under a fixed schema.
 
     The header line of each file is skipped and fields are assigned by position; the schema is
@@ -41,7 +47,7 @@ def read_csv_stream(spark: SparkSession, folder: str, schema: T.StructType,
     name and modification time as lineage.
     """
     reader = (spark.readStream.schema(schema).options(**CSV_OPTIONS)
-              .option("header", "true").option("enforceSchema", str(not check_headers).lower()))
+              .option("maxFileAge", max_file_age).option("header", "true").option("enforceSchema", str(not check_headers).lower()))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.csv(folder)
