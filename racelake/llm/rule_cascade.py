@@ -71,7 +71,8 @@ def _repeated(words: Column, window: int) -> Column:
         return F.sort_array(F.transform(F.filter(ordered, twin), lambda x: x.bitwiseAND(place).cast("int")))
 
     covered = F.aggregate(
-        let(hashes, lambda h: let(keys(h), lambda ordered: starts(h, ordered))),
+        let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), let(keys(h), lambda ordered: starts(h, ordered)))
+            .otherwise(F.array().cast("array<int>"))),
         F.struct(F.lit(-window).alias("last"), F.lit(0).alias("total")),
         lambda acc, i: F.struct(i.alias("last"), (acc["total"] + F.least(F.lit(window), i - acc["last"])).alias("total")),
         lambda acc: acc["total"])

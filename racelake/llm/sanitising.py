@@ -134,11 +134,12 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with personal data replaced in ``text`` and ``n_chars`` brought up to date. All
-    rows stay; a NULL text becomes empty."""
-    found = find_personal_data(docs)
-    changed = found.withColumn("text", redact(F.col("text"), F.col("_spans")))
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """``docs`` with personal data replaced in ``text``, and ``n_chars``, if there is one, brought up
+    to date. All rows and other columns stay; a NULL text becomes empty."""
+    found = find_personal_data(docs.select("text", F.struct("*").alias("_row")))
+    clean = found.select("_row", redact(F.col("text"), F.col("_spans")).alias("_clean"))
+    new = {"text": F.col("_clean"), "n_chars": F.length("_clean").cast("long")}
+    return clean.select(*[new.get(c, F.col("_row").getField(c)).alias(c) for c in docs.columns])
 
 
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -189,8 +189,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radi
     stay, since no group can name them. Columns are unchanged.
     """
     groups = near_duplicate_groups(docs, "doc_id", "text", shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    once = docs.where("doc_id IS NOT NULL").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi").dropDuplicates(["doc_id"])
+    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
+    once = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(docs.where("doc_id IS NULL"))
 
 
