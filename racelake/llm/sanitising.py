@@ -122,7 +122,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with each span replaced by its kind in brackets; overlapping spans become one."""
-    label = lambda x: F.concat(F.lit("["), F.upper(F.get(F.array(*map(F.lit, KINDS)), x["kind"])), F.lit("]"))
+    label = lambda x: F.concat(F.lit("["), F.get(F.array(*[F.lit(k.upper()) for k in KINDS]), x["kind"]), F.lit("]"))
     cut = F.aggregate(
         spans, F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out")),
         lambda acc, x: F.struct(

@@ -197,4 +197,4 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radi
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its fingerprint in hexadecimal and the group of its near duplicates."""
     groups = near_duplicate_groups(read_documents(spark, folder).select("doc_id", "text"))
-    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+    return groups.withColumn("fingerprint", F.translate(F.lpad(F.hex("fingerprint"), 16, "0"), "ABCDEF", "abcdef"))
