@@ -43,6 +43,17 @@ def split_words(text: Column, separators: str) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), separators), "")
 
 
+def space_words(text: Column) -> Column:
+    """Words between ASCII white space; none for NULL.
+
+    A split at one plain character needs no regular expression, which makes it far faster.
+    """
+    text = F.coalesce(text, F.lit(""))
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
+
+
 def broadcast_if_small(df: DataFrame, rows: int, most: int) -> DataFrame:
     """Hint a broadcast only while the counted ``rows`` stay within ``most``; beyond it Spark
     shuffles both sides."""

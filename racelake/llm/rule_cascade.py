@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm.frames import ASCII_SPACES, let, read_documents, split_words, stored
+from racelake.llm.frames import let, read_documents, space_words, stored
 
 SYMBOLS = "#*$%&|<>"
 
@@ -38,61 +38,71 @@ def duplicate_line_count(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]++"))
+    return F.size(space_words(text))
 
 
 def word_length_sum(text: Column) -> Column:
-    return F.length(F.regexp_replace(text, ASCII_SPACES, ""))
+    return F.length(F.array_join(space_words(text), ""))
 
 
 def repeated_word_count(text: Column, window: int = 3) -> Column:
-    """Words inside a window of ``window`` words that the text holds at least twice.
+    """Words inside a window of ``window`` words that the text holds at least twice."""
+    return let(space_words(text), lambda words: _repeated(words, window))
 
-    Windows are compared by 64-bit hash. Sorting them brings equal ones together, so the work
-    grows as n log n with the length of the text. The words never become a column: Spark reads the
-    items of stored arrays much more slowly than those of an array inside one expression.
-    """
-    return let(split_words(text, ASCII_SPACES), lambda words: _repeated(words, window))
+
+def word_measures(text: Column, window: int = 3) -> Column:
+    """(n_words, word_chars, n_repeat_words) from one split of the text."""
+    return let(space_words(text), lambda words: F.struct(
+        F.size(words).alias("n_words"), F.length(F.array_join(words, "")).alias("word_chars"),
+        _repeated(words, window).alias("n_repeat_words")))
 
 
 def _repeated(words: Column, window: int) -> Column:
-    # A sort key holds the upper bits of a window's hash above the window's place. Plain numbers sort
-    # far faster than structs; the full hashes then decide whether neighbours are equal.
-    last, place = F.size(words) - window, F.lit((1 << 26) - 1).cast("long")
-    hashes = F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(window)]))
-    keys = lambda h: F.sort_array(F.transform(h, lambda x, i: x.bitwiseAND(F.bitwise_not(place)).bitwiseOR(i.cast("long"))))
-
-    def starts(h: Column, ordered: Column) -> Column:
-        at = lambda key: F.get(h, key.bitwiseAND(place).cast("int"))
-        same = lambda x, other: F.coalesce(
-            (F.shiftright(x.bitwiseXOR(other), 26) == 0) & (at(x) == at(other)), F.lit(False))
-        twin = lambda x, k: same(x, F.get(ordered, k + 1)) | same(x, F.get(ordered, k - 1)) | same(
-            x, F.get(ordered, k + 2)) | same(x, F.get(ordered, k - 2))
-        return F.sort_array(F.transform(F.filter(ordered, twin), lambda x: x.bitwiseAND(place).cast("int")))
+    # A sort key holds upper bits of a window's hash above the window's place. Sorting plain numbers
+    # brings equal windows together in n log n; comparing the words themselves then decides.
+    most = (1 << 26) - 1
+    place, high = F.lit(most).cast("long"), F.lit((1 << 63) - 1 - most)
+    keys = F.transform(words, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, window)])
+                       .bitwiseAND(high).bitwiseOR(i))
+
+    def twins(near: Column) -> Column:
+        cut = lambda key: F.slice(words, key.bitwiseAND(place).cast("int") + 1, window)
+        same = lambda x, k: F.coalesce(cut(x) == cut(F.get(near, k)), F.lit(False))
+        return F.sort_array(F.transform(
+            F.filter(near, lambda x, k: same(x, k + 1) | same(x, k - 1) | same(x, k + 2) | same(x, k - 2)),
+            lambda x: x.bitwiseAND(place).cast("int")))
+
+    def starts(ordered: Column) -> Column:
+        near = F.filter(ordered, lambda x, k: (F.get(ordered, k + 1) <= x.bitwiseOR(place))
+                        | (F.get(ordered, k - 1) >= x.bitwiseAND(high)))
+        return let(near, twins)
 
     covered = F.aggregate(
-        let(hashes, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), let(keys(h), lambda ordered: starts(h, ordered)))
-            .otherwise(F.array().cast("array<int>"))),
+        let(F.sort_array(F.slice(keys, 1, F.size(words) - window + 1)), starts),
         F.struct(F.lit(-window).alias("last"), F.lit(0).alias("total")),
         lambda acc, i: F.struct(i.alias("last"), (acc["total"] + F.least(F.lit(window), i - acc["last"])).alias("total")),
         lambda acc: acc["total"])
-    return F.when(last >= 0, covered).otherwise(0)
+    return F.when(F.size(words) >= window, covered).otherwise(0)
 
 
-def standard_rules(text: Column) -> list[Rule]:
-    """The rules for running prose in any language that puts spaces between words."""
-    n = word_count(text)
-    letters = F.length(F.regexp_replace(text, r"[^\p{L}]+", ""))
-    capitals = F.length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
-    mean_length = word_length_sum(text) / F.nullif(n, F.lit(0))
+def standard_rules(text: Column, n_words: Column | None = None, word_chars: Column | None = None) -> list[Rule]:
+    """The rules for running prose in any language that puts spaces between words.
+
+    The number of words and of their characters can be given where they are known already.
+    """
+    n = word_count(text) if n_words is None else n_words
+    chars = word_length_sum(text) if word_chars is None else word_chars
+    letters = F.length(text) - F.regexp_count(text, F.lit(r"\P{L}"))
+    capitals = F.length(F.regexp_replace(text, r"\P{Lu}++", ""))
+    mean_length = chars / F.nullif(n, F.lit(0))
     return [
         Rule("too_short", n < 50),
-        Rule("repeated_words", 100 * repeated_word_count(text) > 50 * n),
+        Rule("repeated_words", let(word_measures(text), lambda c: 100 * c["n_repeat_words"] > 50 * c["n_words"])),
         Rule("symbols", 10 * symbol_count(text) > n),
         Rule("duplicate_lines", 2 * duplicate_line_count(text) > F.size(F.split(text, "\n"))),
         Rule("word_length", ~mean_length.between(2, 16)),
         Rule("capitals", 2 * capitals > letters),
-        Rule("few_letters", 2 * letters < word_length_sum(text)),
+        Rule("few_letters", 2 * letters < chars),
     ]
 
 
@@ -146,11 +156,13 @@ def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
     """
     text = F.col("text")
     docs = read_documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rules = [r for r in standard_rules(text) if r.name not in ("too_short", "repeated_words")]
-    rules = order_rules(docs.select("text"), rules)
-    counts = {"n_words": word_count(text), "word_chars": word_length_sum(text), "n_symbols": symbol_count(text),
-              "n_dup_lines": duplicate_line_count(text), "n_repeat_words": repeated_word_count(text)}
-    measured = docs.select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()], "text")
+    counts = {"n_words": F.col("words.n_words"), "word_chars": F.col("words.word_chars"), "n_symbols": symbol_count(text),
+              "n_dup_lines": duplicate_line_count(text), "n_repeat_words": F.col("words.n_repeat_words")}
+    further = lambda *known: [r for r in standard_rules(text, *known) if r.name not in ("too_short", "repeated_words")]
+    order = [r.name for r in order_rules(docs.select("text"), further())]
+    rules = sorted(further(F.col("n_words"), F.col("word_chars")), key=lambda r: order.index(r.name))
+    measured = (docs.withColumn("words", word_measures(text))
+                .select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()], "text"))
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return (measured.withColumn("base_failed", failed)
             .withColumn("failed_rule", F.when(F.col("base_failed"), "basic").otherwise(first_failed(rules)))
