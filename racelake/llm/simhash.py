@@ -174,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "tex
     """
     marked = stored(fingerprints(docs, doc, text, shingle_words))
     first = stored(marked.groupBy("fingerprint").agg(F.min(doc).alias("first")))
-    links = stored(fingerprint_links(first.select("fingerprint")))
+    links = stored(fingerprint_links(first.select("fingerprint"), radius))
     labels = connected_components(links, "a", "b").toDF("fingerprint", "component")
     labelled = stored(first.join(labels, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint")))
     names = labelled.groupBy("component").agg(F.min("first").alias("component_id"))
