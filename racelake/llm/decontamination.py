@@ -15,7 +15,6 @@ from racelake.llm.frames import ascii_lower, broadcast_if_small, let, read_docum
 WINDOW_WORDS = 13
 # Everything in ASCII but digits and letters separates words; all other characters belong to words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 MOST_BROADCAST_WINDOWS = 2_000_000
 
 
@@ -24,11 +23,8 @@ def normalised_words(text: Column) -> Column:
 
 
 def _window_hashes(hashes: Column, length: int) -> Column:
-    """(start, length, hash) of every run of ``length`` words, from the words' hashes."""
-    last = F.size(hashes) - length
-    windows = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
-        i.alias("start"), F.lit(length).alias("words"), F.xxhash64(F.slice(hashes, i + 1, length)).alias("hash")))
-    return F.when(last >= 0, windows).otherwise(F.array().cast("array<struct<start:int,words:int,hash:bigint>>"))
+    """For each word the hash of the ``length`` words from there on, or of those that are left."""
+    return F.transform(hashes, lambda _, i: F.xxhash64(F.slice(hashes, i + 1, length)))
 
 
 def benchmark_windows(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
@@ -59,11 +55,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     lengths = [r[0] for r in windows.select("words").distinct().collect()]  # 13 values at most
 
     hashes = F.transform(normalised_words(F.col(text)), lambda w: F.xxhash64(w))
-    looked_up = let(hashes, lambda h: F.concat(*[_window_hashes(h, n) for n in lengths])) if lengths else F.lit(None).cast(
-        "array<struct<start:int,words:int,hash:bigint>>")
-    # explode_outer, since explode would add a filter that computes the whole array a second time
-    spread = docs.select(F.col(doc).alias("_id"), F.explode_outer(looked_up).alias("x")).select("_id", "x.start", "x.words", "x.hash")
-    found = (spread.join(broadcast_if_small(windows, count, MOST_BROADCAST_WINDOWS), ["hash", "words"])
+    # One array of plain numbers: the windows of the first length, then as many of the next. A lookup by
+    # one number is the fastest join there is.
+    looked_up = let(hashes, lambda h: F.struct(F.size(h).alias("n"), F.concat(*[_window_hashes(h, n) for n in lengths or [1]]).alias("hashes")))
+    # the outer form, since the other would add a filter that computes the whole array a second time
+    spread = docs.select(F.col(doc).alias("_id"), looked_up.alias("x")).select("_id", "x.n", F.posexplode_outer("x.hashes").alias("at", "hash"))
+    found = (spread.join(broadcast_if_small(windows, count, MOST_BROADCAST_WINDOWS), "hash")
+             .select("_id", F.expr("at % n").alias("start"), "words", "window", "items")
              .groupBy("_id").agg(F.collect_set(F.struct("start", "words", "window", "items")).alias("_found")))
 
     def verified(words: Column) -> Column:
@@ -81,7 +79,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, doc: str = "doc_id", te
     items = F.coalesce(F.array_sort(F.array_distinct(F.flatten(F.transform("_hits", lambda x: x["items"])))),
                        F.array().cast("array<string>"))
     return (joined
-            .withColumn("n_words", F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long"))
+            .withColumn("n_words", F.size(normalised_words(F.col(text))).cast("long"))
             .withColumn("n_hit", F.coalesce(covered, F.lit(0)).cast("long"))
             .withColumn("_items", items)
             .withColumn("n_items", F.size("_items").cast("long"))
