@@ -153,9 +153,11 @@ def test_threads_from_quotes(spark):
 
 def test_shared_passages(spark):
     shared = " ".join(PROSE[0].split()[:55])
-    rows = [(1, f"{PROSE[1]} {shared} {PROSE[2]}"), (2, f"{PROSE[3]} {shared}"), (3, PROSE[4]), (4, None), (None, shared)]
+    rows = [(1, f"{PROSE[1]} {shared} {PROSE[2]}"), (2, f"{PROSE[3]} {shared}"), (3, PROSE[4]), (4, None), (None, shared), (5, "Short but equal."), (6, "short but  equal.")]
     got = {r.doc_id: r for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert set(got) == {1, 2} and got[1].n_removed == 0 and 25 <= got[2].n_removed <= 55
+    assert set(got) == {1, 2, 5, 6} and got[1].n_removed == got[5].n_removed == 0
+    assert [tuple(p) for p in got[1].passages] == [(90, 145, 1, False)] and [tuple(p) for p in got[2].passages] == [(90, 145, 1, True)]
+    assert [tuple(p) for p in got[6].passages] == [(0, 3, 5, True)]
 
 
 def test_weak_labels_on_held_out_annotations(spark):
