@@ -160,6 +160,27 @@ def test_shared_passages(spark):
     assert [tuple(p) for p in got[6].passages] == [(0, 3, 5, True)]
 
 
+def test_near_copies_of_paragraphs_match_brute_force(spark):
+    rng = np.random.default_rng(8)
+    texts = []
+    for _ in range(12):  # paragraphs of 60 words, and copies with up to three changed words
+        words = rng.choice([f"v{i}" for i in range(3000)], 60)
+        for changes in ([], [30], [20, 40], [10, 30, 50]):
+            copy = words.copy()
+            copy[changes] = [f"n{rng.integers(1 << 40)}" for _ in changes]
+            texts.append(" ".join(copy))
+    grams = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    first = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(grams[a] & grams[b]) >= 0.8 * len(grams[a] | grams[b]):
+            first[b] = min(first[b], first[a])
+    rows = [(i, f"{' '.join(rng.choice(PROSE[0].split(), 9))} {i}\n{t}") for i, t in enumerate(texts)]
+    got = {r.doc_id: r.n_removed for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert sum(f != i for i, f in enumerate(first)) == 12
+    assert {i: got.get(i) for i, f in enumerate(first) if f != i} == {i: 60 for i, f in enumerate(first) if f != i}
+    assert all(got.get(i, 0) < 60 for i, f in enumerate(first) if f == i)
+
+
 def test_weak_labels_on_held_out_annotations(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
