@@ -1,9 +1,10 @@
 """Finds and removes personal data: identifiers by pattern, and terms that give them away.
 
 E-mail addresses, network addresses, card numbers and phone numbers are the protected entities. A term
-that stands beside an entity again and again, and hardly anywhere else, reveals it even after the entity
-is gone. For entity c and term t, the disclosure is PMI(c, t) / IC(c): the share of the information in c
-that t gives away, 1 if t never occurs without c. Counts come from the whole corpus.
+that shares its documents with an entity again and again, and is hardly in any other, reveals it even
+after the entity is gone. For entity c and term t, the disclosure is PMI(c, t) / IC(c): the share of the information in c
+that t gives away, 1 if t is in no document without c. Counts are of documents, over whole texts
+and the whole corpus.
 """
 
 from __future__ import annotations
@@ -64,32 +65,45 @@ def _entity(span: Column) -> Column:
                     F.when(span["kind"] == 0, ascii_lower(span["value"])).otherwise(_digits(span["value"])))
 
 
+def _terms(text: Column) -> Column:
+    return F.regexp_extract_all(ascii_lower(text), F.lit(_TERM), F.lit(0))
+
+
 def disclosing_terms(found: DataFrame, corpus: DataFrame, threshold: float = 0.9, contexts: int = 3,
                      reach: int = 5) -> DataFrame:
     """(entity, terms): the terms that give away at least ``threshold`` of an entity's information.
 
-    ``found`` has text and _spans. A term counts for an entity if it stands within ``reach`` words
-    of it in at least ``contexts`` different surroundings, so copies of one text prove nothing.
+    ``found`` has text and _spans. A term may stand anywhere in a text. It counts for an entity if both
+    are in at least ``contexts`` documents where the ``reach`` words around the entity differ, so copies
+    of one text prove nothing, or if it is itself among these words in as many different surroundings.
+    In fewer documents, any rare word would look like a name.
     """
     total = max(corpus.count(), 2)
-    text, x = F.col("text"), F.col("x")
-    before = F.regexp_extract_all(ascii_lower(F.substring(text, F.greatest(F.lit(1), x["start"] - 79), F.least(F.lit(80), x["start"]))), F.lit(_TERM), F.lit(0))
-    after = F.regexp_extract_all(ascii_lower(F.substring(text, x["end"] + 1, F.lit(80))), F.lit(_TERM), F.lit(0))
-    near = F.concat(F.slice(F.reverse(before), 1, reach), F.slice(after, 1, reach))
-    seen = stored(found.where(F.size("_spans") > 0).select("text", F.explode_outer("_spans").alias("x"))
-                  .select(_entity(x).alias("entity"), F.array_distinct(near).alias("near"))
-                  .groupBy("entity", "near").agg(F.count(F.lit(1)).alias("times")))
-    together = (seen.select("entity", "times", F.explode_outer("near").alias("term"))
-                .groupBy("entity", "term").agg(F.sum("times").alias("both"), F.count(F.lit(1)).alias("contexts"))
-                .where(f"term IS NOT NULL AND contexts >= {contexts}"))
-    together = stored(together)
+    text, x, key = F.col("text"), F.col("x"), F.xxhash64("text").alias("key")
+    before = _terms(F.substring(text, F.greatest(F.lit(1), x["start"] - 79), F.least(F.lit(80), x["start"])))
+    after = _terms(F.substring(text, x["end"] + 1, F.lit(80)))
+    near = F.array_distinct(F.concat(F.slice(F.reverse(before), 1, reach), F.slice(after, 1, reach)))
+    seen = stored(found.where(F.size("_spans") > 0).select(key, "text", F.explode_outer("_spans").alias("x"))
+                  .select("key", _entity(x).alias("entity"), near.alias("near")).distinct())
+    around = F.xxhash64("near").alias("around")
+    often = seen.select("entity", around).distinct().groupBy("entity").count().where(f"count >= {contexts}").select("entity")
+    seen = stored(seen.join(often, "entity").select("key", "entity", "near", around))
+    if seen.isEmpty():
+        return seen.select("entity", F.array("entity").alias("terms"))
+    held = seen.groupBy("key", "entity").agg(F.min("around").alias("around")).join(
+        corpus.select(key, F.array_distinct(_terms(text)).alias("terms")), "key")
+    beside = (seen.select("entity", "around", F.explode("near").alias("term")).distinct()
+              .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("beside")))
+    together = stored(held.select("entity", "around", F.explode_outer("terms").alias("term"))
+                      .groupBy("entity", "term", "around").agg(F.count(F.lit(1)).alias("times"))
+                      .groupBy("entity", "term").agg(F.sum("times").alias("both"), F.count(F.lit(1)).alias("apart"))
+                      .join(beside, ["entity", "term"], "left")
+                      .where(f"term IS NOT NULL AND (apart >= {contexts} OR beside >= {contexts})"))
     terms = stored(together.select("term").distinct())
-    if terms.isEmpty():
-        return together.select("entity", F.array("term").alias("terms"))
-    words = corpus.select(F.explode_outer(F.regexp_extract_all(ascii_lower(text), F.lit(_TERM), F.lit(0))).alias("term"))
+    words = corpus.select(F.explode_outer(F.array_distinct(_terms(text))).alias("term"))
     alone = words.join(broadcast_if_small(terms, terms.count(), MOST_BROADCAST_TERMS), "term").groupBy("term").agg(
         F.count(F.lit(1)).alias("all"))
-    entities = seen.groupBy("entity").agg(F.sum("times").alias("times"))
+    entities = held.groupBy("entity").agg(F.count(F.lit(1)).alias("times"))
     information = F.log(F.lit(float(total)) / F.least("times", F.lit(total - 1)))
     disclosure = 1 + F.log(F.least(F.lit(1.0), F.col("both") / F.col("all"))) / information
     return stored(together.join(alone, "term").join(entities, "entity").where(disclosure >= threshold)
@@ -116,7 +130,8 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
                     .select("_key", _entity(F.col("x")).alias("entity")).distinct().join(revealing, "entity")
                     .groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("_terms")))
     joined = found.withColumn("_key", key).join(marked, "_key", "left")
-    spans = F.when(F.col("_terms").isNotNull(), F.sort_array(F.concat("_spans", _term_spans(F.col("text"), F.col("_terms")))))
+    apart = lambda x: ~F.exists("_spans", lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]))  # not a part of an identifier
+    spans = F.when(F.col("_terms").isNotNull(), F.sort_array(F.concat("_spans", F.filter(_term_spans(F.col("text"), F.col("_terms")), apart))))
     return joined.withColumn("_spans", F.coalesce(spans, "_spans")).select(*docs.columns, "_spans")
 
 

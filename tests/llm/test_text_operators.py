@@ -99,6 +99,14 @@ def test_terms_that_reveal_an_address_are_removed(spark):
     assert all("zorblatt" not in r.text and "[TERM]" in r.text for r in out)
 
 
+def test_repeated_names_far_from_their_address_are_removed(spark):
+    # Made-up names: "quimby" is used four times in each letter, never near the address.
+    rows = [(i, f"Quimby and quimby {PROSE[i]} quimby, quimby {PROSE[5 - i]} to z@corp.example {PROSE[i]}") for i in range(5)]
+    rows += [(i, PROSE[i % 6]) for i in range(5, 400)]
+    out = sanitising.remove_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).where("doc_id < 5").collect()
+    assert all("quimby" not in r.text.lower() and r.text.count("[TERM]") >= 4 and "[EMAIL]" in r.text for r in out)
+
+
 def test_token_blocks_and_files_round_trip(spark, docs, tmp_path):
     from tokenizers import Tokenizer
 
