@@ -1,7 +1,8 @@
 """Threads from messages that quote one another, as in mail archives.
 
-Quote marks at line starts give each line a level. What a message quotes is hashed in normal form and
-looked up among the messages that said it first. The links form conversations in reply order, and the
+Quote marks at line starts give each line a level. What a message quotes is hashed in normal form,
+together with the quotes below it, and looked up among the messages that said it, cut equally deep.
+Common messages such as "Yes." are told apart by what they answer. The links form conversations in reply order, and the
 quotes themselves, now redundant, are dropped.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -34,42 +36,76 @@ def parse_quotes(text: str) -> list[tuple[int, str]]:
 
 def _hash(passages: list[tuple[int, str]], outer: int) -> int:
     """Signed hash of passages in lower case with single spaces, levels counted from ``outer``."""
-    normal = "\n".join(f"{level - outer}\t{' '.join(body.lower().split())}" for level, body in passages)
+    normal = "\n".join(f"{level - outer}\t{' '.join(' '.join(body for _, body in run).lower().split())}"
+                       for level, run in groupby(passages, lambda p: p[0]))
     return xxhash.xxh64_intdigest(normal.encode(), 0) - (1 << 63)
 
 
+def _with_quotes(passages: list[tuple[int, str]], at: int) -> list[tuple[int, str]]:
+    """The passage at ``at`` after the deeper ones right before it, which it answers."""
+    first = at
+    while first and passages[first - 1][0] > passages[at][0]:
+        first -= 1
+    return passages[first:at + 1]
+
+
+def _said(passages: list[tuple[int, str]]) -> dict[int, int]:
+    """What others may quote of a message: hashes of the whole and of each own passage, cut at each
+    depth, with the hash of the same uncut."""
+    said: dict[int, int] = {}
+    for part in [passages, *(_with_quotes(passages, i) for i, (level, _) in enumerate(passages) if not level)]:
+        whole = _hash(part, 0)
+        for depth in sorted({level for level, _ in part}, reverse=True):
+            said.setdefault(_hash([p for p in part if p[0] <= depth], 0), whole)
+    return said
+
+
+def _quoted(passages: list[tuple[int, str]]) -> list[int]:
+    """Hashes of what a message quotes: all of it, then each passage with the quotes below it."""
+    inner = [p for p in passages if p[0]]
+    places = sorted(range(len(inner)), key=lambda i: inner[i][0])
+    return list(dict.fromkeys([_hash(inner, 1), *(_hash(_with_quotes(inner, i), inner[i][0]) for i in places)])) if inner else []
+
+
 def link_quotations(messages: DataFrame) -> DataFrame:
     """(message_id, conversation_id, parent_id, depth, sent, text) for each row of ``messages``.
 
     ``messages`` has message_id, sent (any order of time) and text. A message replies to the first
-    message whose whole content it quotes, or else to the first one that wrote a quoted passage;
-    only earlier messages count. ``conversation_id`` is the first message of the thread, ``depth``
+    message whose whole content it quotes, as deep as it quotes it, or else to the first one that wrote
+    a quoted passage. Only earlier messages count, and where these wrote the same in answer to different
+    messages, and the quote does not show which, there is no link. Messages without a time have no known
+    order and start threads. ``conversation_id`` is the first message of the thread, ``depth``
     the number of replies down from it, and (conversation_id, depth, sent) is reply order. ``text``
     is what the message adds itself. Messages without quotes, or with unknown ones, start threads.
     NULL texts are empty; rows without an id are left out, and repeated ids count once.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own, said, quoted = [], [], []
+            own, said, whole, quoted = [], [], [], []
             for text in batch.column(2).to_pylist():
                 passages = parse_quotes(text or "")
-                inner = [p for p in passages if p[0]]
                 own.append("\n".join(body for level, body in passages if not level))
-                said.append(list(dict.fromkeys([_hash(passages, 0), *(_hash([p], 0) for p in passages if not p[0])])) if passages else [])
-                quoted.append(list(dict.fromkeys([_hash(inner, 1), *(_hash([p], p[0]) for p in sorted(inner, key=lambda p: p[0]))])) if inner else [])
+                parts = _said(passages) if passages else {}
+                said.append(list(parts))
+                whole.append(list(parts.values()))
+                quoted.append(_quoted(passages))
             kind = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own, pa.string()), pa.array(said, kind), pa.array(quoted, kind)],
-                                             names=["message_id", "sent", "text", "said", "quoted"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own, pa.string()), pa.array(said, kind), pa.array(whole, kind), pa.array(quoted, kind)],
+                                             names=["message_id", "sent", "text", "said", "whole", "quoted"])
 
     source = (messages.where("message_id IS NOT NULL").groupBy("message_id")
               .agg(F.min(F.struct("sent", "text")).alias("m")).select("message_id", "m.sent", "m.text"))
     types = {f.name: f.dataType.simpleString() for f in source.schema}
-    parsed = stored(source.mapInArrow(run, f"message_id {types['message_id']}, sent {types['sent']}, text string, said array<bigint>, quoted array<bigint>"))
+    parsed = stored(source.mapInArrow(run, f"message_id {types['message_id']}, sent {types['sent']}, text string, said array<bigint>, whole array<bigint>, quoted array<bigint>"))
     # A passage that thousands of messages wrote has one first writer, so the join never multiplies rows.
-    first = (parsed.select(F.explode_outer("said").alias("hash"), F.struct("sent", "message_id").alias("by"))
-             .where("hash IS NOT NULL").groupBy("hash").agg(F.min("by").alias("by")))
+    written = stored(parsed.where("sent IS NOT NULL").select(F.struct("sent", "message_id").alias("by"), F.explode(F.arrays_zip("said", "whole")).alias("x"))
+                     .groupBy(F.col("x.said").alias("hash"), F.col("x.whole").alias("whole")).agg(F.min("by").alias("by")))
+    first = stored(written.groupBy("hash").agg(F.min("by").alias("by")))
+    # From the second context on, the passage alone does not tell who is quoted.
+    second = written.select("hash", F.col("by").alias("other")).join(first, "hash").where("other > by").groupBy("hash").agg(F.min("other").alias("unclear"))
+    first = first.join(second, "hash", "left")
     asked = parsed.select("message_id", F.struct("sent", "message_id").alias("me"), F.posexplode_outer("quoted").alias("rank", "hash"))
-    parents = (asked.join(first, "hash").where("by < me").groupBy("message_id")
+    parents = (asked.join(first, "hash").where("by < me AND (unclear IS NULL OR unclear >= me)").groupBy("message_id")
                .agg(F.min(F.struct("rank", F.col("by.message_id").alias("parent_id"))).alias("p")).select("message_id", "p.parent_id"))
     linked = stored(parsed.select("message_id").join(parents, "message_id", "left"))
     up = linked.select("message_id", F.coalesce("parent_id", "message_id").alias("top"),

@@ -159,6 +159,19 @@ def test_threads_from_quotes(spark):
     assert got == {1: (1, None, 0, 0, "Lunch at noon?"), 2: (1, 1, 1, 1, "Yes."), 3: (1, 2, 2, 2, "Good."), 4: (4, None, 0, 0, ""), 5: (5, None, 0, 3, "Hm.")}
 
 
+def test_common_replies_stay_in_their_threads(spark):
+    # Made-up messages: both threads hold the same "Yes.", and replies quote two levels.
+    rows = []
+    for thread, topic in enumerate(["Lunch?", "Tennis?"]):
+        turns = [topic, "Yes.", f"When, {topic}", "Noon.", f"Fine, {topic}"]
+        for i, turn in enumerate(turns):
+            quotes = [f"> > {turns[i - 2]}"] * (i > 1) + [f"> {turns[i - 1]}"] * (i > 0)
+            rows.append((10 * thread + i, i, "\n".join([*quotes, turn])))
+    rows += [(30, 9, "> Yes.\nWhich one?"), (31, None, "Noon.")]
+    got = {r.message_id: r.parent_id for r in quotations.link_quotations(spark.createDataFrame(rows, "message_id long, sent long, text string")).collect()}
+    assert got == {i + t: i + t - 1 if i else None for t in (0, 10) for i in range(5)} | {30: None, 31: None}
+
+
 def test_shared_passages(spark):
     shared = " ".join(PROSE[0].split()[:55])
     rows = [(1, f"{PROSE[1]} {shared} {PROSE[2]}"), (2, f"{PROSE[3]} {shared}"), (3, PROSE[4]), (4, None), (None, shared), (5, "Short but equal."), (6, "short but  equal.")]
