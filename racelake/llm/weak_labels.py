@@ -33,19 +33,25 @@ def _vote(yes: Column, no: Column) -> Column:
     return F.when(yes, 1).when(no, 0).otherwise(-1)
 
 
+def distinct_by_block(words: Column, block: int = 120) -> Column:
+    """Distinct words of each block of ``block`` words, summed over the whole text."""
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(1), F.size(words), F.lit(block))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(starts, F.lit(0), lambda acc, at: acc + F.size(F.array_distinct(F.slice(words, at, block))))
+
+
 def quality_votes(text: Column, words: Column) -> Column:
     n = F.size(words)
     letters, capitals = F.regexp_count(text, F.lit(r"\p{L}")), F.regexp_count(text, F.lit(r"\p{Lu}"))
     plain = F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"))
     ends = F.regexp_count(text, F.lit(r"\p{L}[.!?](?![^\x20\x09-\x0D])"))
-    distinct = F.size(F.array_distinct(split_words(F.substring(text, 1, 1200), ASCII_SPACES)))
+    distinct = distinct_by_block(words)
     return F.array(
         _vote(50 * symbol_count(text) < n, 10 * symbol_count(text) > n),
         _vote(5 * capitals < letters, 2 * capitals > letters),
         _vote(10 * plain > 9 * n, 10 * plain < 7 * n),
         _vote((100 * ends > 3 * n) & (3 * ends < n), (100 * ends < n) | (2 * ends > n)),
         _vote(n >= 80, n < 30),
-        _vote(2 * distinct > F.least(n, F.lit(120)), 4 * distinct < F.least(n, F.lit(120))))
+        _vote(2 * distinct > n, 4 * distinct < n))
 
 
 def toxicity_votes(text: Column, words: Column) -> Column:

@@ -202,6 +202,14 @@ def test_near_copies_of_paragraphs_match_brute_force(spark):
     assert all(got.get(i, 0) < 60 for i, f in enumerate(first) if f == i)
 
 
+def test_repetition_counts_over_the_whole_text(spark):
+    texts = [PROSE[0] + " " + PROSE[1], PROSE[0] + " " + PROSE[1] + " again and again" * 2000, "", "one two"]
+    words = weak_labels.split_words(weak_labels.F.col("text"), weak_labels.ASCII_SPACES)
+    frame = spark.createDataFrame([(t,) for t in texts], "text string").withColumn("w", words)
+    votes = [r[0] for r in frame.select(weak_labels.quality_votes(weak_labels.F.col("text"), weak_labels.F.col("w"))).collect()]
+    assert [v[-1] for v in votes] == [1, 0, -1, 1]
+
+
 def test_weak_labels_on_held_out_annotations(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
