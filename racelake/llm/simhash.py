@@ -185,13 +185,16 @@ def near_duplicate_groups(docs: DataFrame, doc: str = "doc_id", text: str = "tex
 def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = MOST_BITS) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest id.
 
-    Rows that repeat a kept id are repeats of a record and come down to one. Rows without an id
-    stay, since no group can name them. Columns are unchanged.
+    Different texts may share an id or have none, so rows are told apart by id, text and the other
+    columns, in this order; rows without an id come last. Columns are unchanged.
     """
-    groups = near_duplicate_groups(docs, "doc_id", "text", shingle_words, radius)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    once = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(docs.where("doc_id IS NULL"))
+    others = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")]
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("text"),
+                   F.xxhash64(F.to_json(F.struct(*others)) if others else F.lit(0)).alias("others"))
+    keyed = docs.select(key.alias("key"), "text", F.struct("*").alias("row"))
+    groups = near_duplicate_groups(keyed.select("key", "text"), "key", "text", shingle_words, radius)
+    kept = groups.where("key = component_id").select("key").distinct()
+    return keyed.select("key", "row").join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -87,6 +87,13 @@ def test_near_duplicates_and_components(spark, docs):
     assert {tuple(r) for r in components.connected_components(links, "a", "b").collect()} == {(i, 1) for i in range(1, 41)} | {(50, 50), (51, 50)}
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(1, PROSE[0], "b"), (1, PROSE[0], "a"), (1, PROSE[1], "a"), (2, PROSE[1], "a"), (None, PROSE[1], "a"), (3, PROSE[2], "a"), (None, PROSE[2], "a")]
+    rows += [(None, PROSE[3], "a")] * 5
+    got = simhash.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, PROSE.index(r.text)) for r in got) == [(0, 3), (1, 0), (1, 1), (3, 2)]
+
+
 def test_personal_data_is_found_and_replaced(docs):
     text = next(r.text for r in sanitising.remove_personal_data(docs).collect() if r.doc_id == 8)
     assert text.startswith("Mail [EMAIL], [PHONE] or [CARD] from [IP] w")
