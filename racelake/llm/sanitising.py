@@ -90,8 +90,8 @@ def disclosing_terms(found: DataFrame, corpus: DataFrame, threshold: float = 0.9
     seen = stored(seen.join(often, "entity").select("key", "entity", "near", around))
     if seen.isEmpty():
         return seen.select("entity", F.array("entity").alias("terms"))
-    held = seen.groupBy("key", "entity").agg(F.min("around").alias("around")).join(
-        corpus.select(key, F.array_distinct(_terms(text)).alias("terms")), "key")
+    held = (seen.groupBy("key", "entity").agg(F.min("around").alias("around")).join(corpus.select(key, "text"), "key")
+            .select("entity", "around", F.array_distinct(_terms(text)).alias("terms")))
     beside = (seen.select("entity", "around", F.explode("near").alias("term")).distinct()
               .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("beside")))
     together = stored(held.select("entity", "around", F.explode_outer("terms").alias("term"))
