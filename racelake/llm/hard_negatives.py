@@ -25,7 +25,7 @@ from racelake.operators.keys import ordered_ids
 CELL_ROWS = (1024, 32_768)  # fewest and most rows in a cell, and most anchors in a section
 BUCKET = 1024
 FOCUS = 3
-WORTHWHILE = 0.25  # multiply out a whole bucket if a focus coordinate leaves more of it than this
+WORTHWHILE = 0.25  # multiply out a whole bucket if the focus coordinates are likely to leave more of it than this
 POSITIVES, NEGATIVES = 5, 10
 LOWEST, HIGHEST = 30, 90  # scores of negatives, in hundredths of the positive's
 
@@ -78,7 +78,7 @@ class LengthBucket:
             low, high = np.cos(np.minimum(own + angle[at], np.pi)) - 1e-9, np.cos(np.maximum(own - angle[at], 0)) + 1e-9
             ranges = [(np.searchsorted(self.lists[:, f], a), np.searchsorted(self.lists[:, f], b, "right"), f) for f, a, b in zip(focus[at], low, high)]
             ranges.sort(key=lambda r: r[1] - r[0])
-            if ranges[0][1] - ranges[0][0] > WORTHWHILE * len(self.rows):
+            if np.prod([(last - first) / len(self.rows) for first, last, _ in ranges]) > WORTHWHILE:
                 whole.append(at)
                 continue
             inside = None
