@@ -33,16 +33,25 @@ def _by_unit(unit: Column, choose, otherwise: Column) -> Column:
     return chain.otherwise(otherwise)
 
 
-def race_distance(text: Column) -> Column:
-    """Struct (value, unit, kind) read from a race's distance text, such as ``50km`` or ``24h``.
-
-    The value is the number at the start, the unit the letters at the end ('' without any). The kind
-    is 'invalid' for unknown units and NULL texts; malformed numbers ('1.2.3') give a NULL value.
-    """
+def race_unit(text: Column) -> Column:
+    """The letters at the end of a race's distance text in lower case, '' without any."""
     letters = F.regexp_extract(text, r"[A-Za-z]*\z", 0)
-    unit = F.translate(letters, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    return F.struct(F.regexp_extract(text, r"\A[.0-9]*", 0).try_cast("double").alias("value"), unit.alias("unit"),
-                    _by_unit(unit, lambda kind, _: F.lit(kind), F.lit("invalid")).alias("kind"))
+    return F.translate(letters, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def race_kind(unit: Column) -> Column:
+    """'distance' or 'length' by a race's unit; 'invalid' for unknown units and NULL."""
+    return _by_unit(unit, lambda kind, _: F.lit(kind), F.lit("invalid"))
+
+
+def race_value(text: Column) -> Column:
+    """The number at the start of a race's distance text; NULL for malformed ones ('1.2.3')."""
+    return F.regexp_extract(text, r"\A[.0-9]*", 0).try_cast("double")
+
+
+def race_distance(text: Column) -> Column:
+    """Struct (value, unit, kind) read from a race's distance text, such as ``50km`` or ``24h``."""
+    return F.struct(race_value(text).alias("value"), race_unit(text).alias("unit"), race_kind(race_unit(text)).alias("kind"))
 
 
 def race_result(text: Column, kind: Column) -> Column:
@@ -53,12 +62,14 @@ def race_result(text: Column, kind: Column) -> Column:
     in the text. ``fits`` tells whether the expected unit stands in the text as a word of its own: NULL
     for a NULL text, false for races of invalid kind.
     """
-    clock = r"\A(\s*[+-]?\d+\s*):(\s*[+-]?\d+\s*):([^\S ]*[+-]?\d+[^\S ]*)(?:[ :]|\z)"
-    hours, minutes, seconds = (F.regexp_extract(text, clock, group).try_cast("int").cast("bigint") for group in (1, 2, 3))
+    # One pattern checks the clock, since casts that fail are slow; then its parts are cut out without patterns.
+    is_clock = text.rlike(r"\A\s*[+-]?\d+\s*:\s*[+-]?\d+\s*:[^\S ]*[+-]?\d+[^\S ]*(?:[ :]|\z)")
+    parts = [F.substring_index(F.substring_index(text, ":", part), ":", -1) for part in (1, 2, 3)]
+    hours, minutes, seconds = (part.try_cast("int").cast("bigint") for part in (*parts[:2], F.substring_index(parts[2], " ", 1)))
     fits = F
     for name, word in RESULT_WORDS.items():
         fits = fits.when(kind == name, text.rlike(rf"\b{word}\b"))
-    return F.struct(F.when(kind == "distance", (hours * 3600 + minutes * 60 + seconds).try_cast("int")).alias("seconds"),
+    return F.struct(F.when((kind == "distance") & is_clock, (hours * 3600 + minutes * 60 + seconds).try_cast("int")).alias("seconds"),
                     F.when(kind == "length", F.regexp_substr(text, F.lit("[.0-9]+")).try_cast("double")).alias("km"),
                     fits.otherwise(False).alias("fits"))
 
@@ -76,7 +87,7 @@ def race_speed(unit: Column, value: Column, seconds: Column, km: Column) -> Colu
 
 def is_plausible_speed(kmh: Column, cap: float = MAX_PLAUSIBLE_SPEED_KMH) -> Column:
     """Above zero and no more than ``cap``, before rounding; NULL for no speed."""
-    return kmh.between(0, cap) & (kmh != 0)
+    return (kmh > 0) & (kmh <= cap)
 
 
 def parse_event_start_date(event_dates: Column) -> Column:

@@ -30,8 +30,8 @@ def rename_columns_to_snake_case(df: DataFrame) -> DataFrame:
 
 def parse_event_columns(df: DataFrame, source: str = "event_distance_length") -> DataFrame:
     """Add the race's distance value, unit and type parsed from the distance text."""
-    race = p.race_distance(F.col(source))
-    return df.withColumns({"event_distance_value": race["value"], "event_distance_unit": race["unit"], "event_type": race["kind"]})
+    df = evaluate_once(df.withColumn("event_distance_unit", p.race_unit(F.col(source))), ["event_distance_unit"])
+    return df.withColumns({"event_distance_value": p.race_value(F.col(source)), "event_type": p.race_kind(F.col("event_distance_unit"))})
 
 
 def parse_performance_columns(df: DataFrame, source: str = "athlete_performance") -> DataFrame:

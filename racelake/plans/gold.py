@@ -1,8 +1,8 @@
 """Jobs that build and store the star schema: four dimensions and the results fact.
 
-``refresh_star_schema`` replaces the tables in a target folder. The jobs below give each run
-its own folder below the session's shared checkpoint folder, so a DataFrame returned by one
-run is never overwritten by another. Every dimension and the fact of one refresh come from one
+``refresh_star_schema`` replaces the tables in a target folder, and so do the jobs below when they are
+given one. Otherwise each run has its own folder below the session's shared checkpoint folder, so a
+DataFrame returned by one run is never overwritten by another. Every dimension and the fact of one refresh come from one
 stored snapshot of the cleaned results.
 """
 
@@ -108,10 +108,10 @@ def refresh_star_schema(spark: SparkSession, clean: DataFrame, countries: DataFr
     """
     paths = {name: os.path.join(target, name) for name in GOLD_TABLES}
     staging = fresh_folder(spark, "gold-staging")
-    refresh_table(m.dim_athlete(clean), paths["dim_athlete"])
-    refresh_table(m.dim_event(clean, staging), paths["dim_event"])
-    refresh_table(m.dim_date(clean, staging), paths["dim_date"])
-    refresh_table(m.dim_country(clean, countries), paths["dim_country"])
+    dimensions = {"dim_athlete": m.dim_athlete(clean), "dim_event": m.dim_event(clean, staging),
+                  "dim_date": m.dim_date(clean, staging), "dim_country": m.dim_country(clean, countries)}
+    for name, dimension in dimensions.items():
+        _store_dimension(dimension, paths[name])
     events = read_stored(spark, paths["dim_event"])
     dates = read_stored(spark, paths["dim_date"])
     refresh_table(m.fct_results(clean, events, dates, staging), paths["fct_results"])
@@ -119,62 +119,63 @@ def refresh_star_schema(spark: SparkSession, clean: DataFrame, countries: DataFr
     return paths
 
 
+def _store_dimension(dimension: DataFrame, path: str) -> None:
+    """Replaces a stored dimension, in the order of its key, which is its first column."""
+    refresh_table(m.order_by_key(dimension, dimension.columns[:1]), path)
+
+
 def _stored_clean(spark: SparkSession, folder: str, run: str) -> DataFrame:
     return snapshot_clean_results(spark, read_raw_results(spark, folder), os.path.join(run, "silver", "results"))
 
 
-def _write_one(spark: SparkSession, name: str, df: DataFrame, run: str | None = None) -> DataFrame:
-    path = os.path.join(run or fresh_folder(spark, name), "gold", name)
-    refresh_table(df, path)
+def _dimension_job(spark: SparkSession, name: str, target: str | None, build) -> DataFrame:
+    """``build(staging)`` stored as the dimension ``name`` below ``target``."""
+    staging = fresh_folder(spark, f"{name}-staging")
+    path = os.path.join(target or fresh_folder(spark, name), "gold", name)
+    _store_dimension(build(staging), path)
+    remove_own_folder(spark, staging)
     return read_stored(spark, path)
 
 
 # --- jobs ------------------------------------------------------------------------------
+# Each job replaces its tables below ``target``. Without a target it writes to a new folder.
 
-def dim_athlete(spark: SparkSession, folder: str) -> DataFrame:
+def dim_athlete(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Athlete dimension: attributes of each athlete's latest dated cleaned result."""
-    return _write_one(spark, "dim_athlete", m.dim_athlete(c.clean_results(read_raw_results(spark, folder))))
+    return _dimension_job(spark, "dim_athlete", target, lambda _: m.dim_athlete(c.clean_results(read_raw_results(spark, folder))))
 
 
-def dim_event(spark: SparkSession, folder: str) -> DataFrame:
+def dim_event(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Event dimension: rank-based ids and each name's latest distance attributes."""
-    run = fresh_folder(spark, "dim-event")
-    staging = os.path.join(run, "staging")
-    out = _write_one(spark, "dim_event", m.dim_event(c.clean_results(read_raw_results(spark, folder)), staging), run)
-    remove_own_folder(spark, staging)
-    return out
+    return _dimension_job(spark, "dim_event", target, lambda staging: m.dim_event(c.clean_results(read_raw_results(spark, folder)), staging))
 
 
-def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+def dim_date(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Date dimension over observed start dates."""
-    run = fresh_folder(spark, "dim-date")
-    staging = os.path.join(run, "staging")
-    out = _write_one(spark, "dim_date", m.dim_date(c.clean_results(read_raw_results(spark, folder)), staging), run)
-    remove_own_folder(spark, staging)
-    return out
+    return _dimension_job(spark, "dim_date", target, lambda staging: m.dim_date(c.clean_results(read_raw_results(spark, folder)), staging))
 
 
-def dim_country(spark: SparkSession, folder: str) -> DataFrame:
+def dim_country(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Country dimension: observed codes enriched from the lookup, with fallbacks."""
-    clean = c.clean_results(read_raw_results(spark, folder))
-    return _write_one(spark, "dim_country", m.dim_country(clean, read_country_codes(spark, folder)))
+    return _dimension_job(spark, "dim_country", target, lambda _: m.dim_country(
+        c.clean_results(read_raw_results(spark, folder)), read_country_codes(spark, folder)))
 
 
-def fct_results(spark: SparkSession, folder: str) -> DataFrame:
+def fct_results(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Results fact: gapless ordered ids, event, athlete and date keys, four measures."""
-    run = fresh_folder(spark, "fct-results")
-    staging = os.path.join(run, "staging")
+    run = target or fresh_folder(spark, "fct-results")
     clean = _stored_clean(spark, folder, run)
-    events = _write_one(spark, "dim_event", m.dim_event(clean, staging), run)
-    dates = _write_one(spark, "dim_date", m.dim_date(clean, staging), run)
-    fact = _write_one(spark, "fct_results", m.fct_results(clean, events, dates, staging), run)
+    events = _dimension_job(spark, "dim_event", run, lambda staging: m.dim_event(clean, staging))
+    dates = _dimension_job(spark, "dim_date", run, lambda staging: m.dim_date(clean, staging))
+    staging, path = fresh_folder(spark, "fct-results-staging"), os.path.join(run, "gold", "fct_results")
+    refresh_table(m.fct_results(clean, events, dates, staging), path)
     remove_own_folder(spark, staging)
-    return fact
+    return read_stored(spark, path)
 
 
-def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def gold_refresh(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Rebuild all four dimensions and the fact from one cleaned snapshot; returns the fact."""
-    run = fresh_folder(spark, "gold-refresh")
+    run = target or fresh_folder(spark, "gold-refresh")
     clean = _stored_clean(spark, folder, run)
     paths = refresh_star_schema(spark, clean, read_country_codes(spark, folder), os.path.join(run, "gold"))
     return read_stored(spark, paths["fct_results"])

@@ -7,10 +7,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from racelake.plans.streams import ingest_landed_files
 from racelake.sources import landing as ld
 from racelake.session import fresh_folder
 from racelake.sources.schemas import RAW_RESULT_COLUMNS
-from racelake.sources.tables import read_landing_lines, read_stored, refresh_table
+from racelake.sources.tables import read_landing_lines, read_stored
 
 # --- expected results as DuckDB SQL; header lines are plain comma-separated text -----------------
 
@@ -83,11 +84,13 @@ def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
         "file_name", "landed_at", "fields", "same_names", "same_order")
 
 
-def landing_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Landed lines that are not complete, well-typed records, written to a quarantine table."""
-    path = os.path.join(fresh_folder(spark, "quarantine"), "quarantine")
-    refresh_table(ld.quarantine(read_landing_lines(spark, folder)), path)
-    return read_stored(spark, path)
+def landing_quarantine(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Landed lines that are not complete, well-typed records, from the quarantine table that the ingest
+    writes. All lines, good and bad, go into the raw results table beside it. With a ``target`` folder
+    both tables stay there, and a later run adds only new files."""
+    run = target or fresh_folder(spark, "quarantine")
+    ingest_landed_files(spark, folder, run)
+    return read_stored(spark, os.path.join(run, "bronze", "quarantine"))
 
 
 def infer_landing_schema(spark: SparkSession, folder: str) -> DataFrame:

@@ -78,19 +78,25 @@ def _record_fields(records: DataFrame, width: int) -> DataFrame:
     return records.withColumn("_fields", csv.split_fields(F.col("line"), width))
 
 
-def parse_records(lines: DataFrame, types: list[str] = RESULT_TYPES,
-                  columns: list[str] = RAW_RESULT_COLUMNS) -> DataFrame:
-    """Every record line as a typed row, fields assigned by position whatever the header says.
+def parse_record_lines(records: DataFrame, types: list[str] = RESULT_TYPES,
+                       columns: list[str] = RAW_RESULT_COLUMNS) -> DataFrame:
+    """Every line of ``records`` as a typed row, fields assigned by position whatever the header says.
 
     Missing trailing fields are NULL, extra ones are dropped, empty fields are NULL and a field
     that is not a valid number of its column's type is NULL; text is kept exactly. Adds
     ``source_file`` and ``landed_at``.
     """
-    parsed = _record_fields(record_lines(lines), len(types))
+    parsed = _record_fields(records, len(types))
     values = [csv.typed_field(F.col("_fields")[i], t).alias(n) for i, (n, t) in enumerate(zip(columns, types))]
     return parsed.select(*values, F.col(FILE).alias("source_file"), "landed_at")
 
 
+def parse_records(lines: DataFrame, types: list[str] = RESULT_TYPES,
+                  columns: list[str] = RAW_RESULT_COLUMNS) -> DataFrame:
+    """The records of whole files, headers and empty lines left out, as typed rows."""
+    return parse_record_lines(record_lines(lines), types, columns)
+
+
 def quarantine(lines: DataFrame, types: list[str] = RESULT_TYPES) -> DataFrame:
     """Record lines that cannot be read as a complete, well-typed record, with the reason:
     'too_few_fields', 'too_many_fields' or 'bad_number'."""

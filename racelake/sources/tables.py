@@ -7,9 +7,14 @@ readers should not run while it is replaced (Parquet overwrites are not atomic).
 
 from __future__ import annotations
 
+import json
 import os
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 RACE_RESULTS = "race_results"
 RESULTS_LANDING = "results_landing"
@@ -52,3 +57,16 @@ def refresh_table(df: DataFrame, path: str) -> str:
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def fixed_schema(spark: SparkSession, path: str, infer: Callable[[], T.StructType]) -> T.StructType:
+    """The schema kept at ``path``; the first call infers it and keeps it there.
+
+    A feed's schema is fixed once this way, however often its table is loaded.
+    """
+    try:
+        return T.StructType.fromJson(json.loads(spark.read.text(path).first()[0]))
+    except AnalysisException:  # nothing is stored there yet
+        schema = infer()
+        spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.text(path)
+        return schema

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from racelake.functions.csv_fields import CSV_OPTIONS
 from racelake.operators.cleaning import clean_countries, clean_results
-from racelake.sources.landing import parse_records
+from racelake.sources.landing import parse_record_lines, parse_records
 from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS, RESULT_HEADERS, RESULT_TYPES, spark_type
 
 
@@ -55,6 +55,32 @@ def read_csv_stream(spark: SparkSession, folder: str, schema: T.StructType,
                          F.col("_metadata.file_modification_time").alias("landed_at"))
 
 
+# A separator that no feed uses keeps each line in one field; a line that holds it anyway is kept whole
+# in the column for records that do not fit.
+_WHOLE_LINES = {"sep": "\x01", "quote": "", "header": "true", "encoding": "UTF-8", "mode": "PERMISSIVE",
+                "columnNameOfCorruptRecord": "whole"}
+
+
+def read_record_lines_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None,
+                             max_file_age: str = ANY_AGE) -> DataFrame:
+    """The record lines of new CSV files in a landing folder, as text, with the file's name and date.
+
+    The first line of each file is skipped whatever it says, and so are blank lines. Large files are
+    read in parts by several tasks.
+    """
+    reader = spark.readStream.schema("line string, whole string").options(**_WHOLE_LINES).option("maxFileAge", max_file_age)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.csv(folder).select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.coalesce("whole", "line").alias("line"))
+
+
+def ingest_csv_lines(lines: DataFrame, types: list[str] = RESULT_TYPES, headers: list[str] = RESULT_HEADERS) -> DataFrame:
+    """Record lines of CSV files as raw records under the feed's headers."""
+    return with_feed_headers(parse_record_lines(lines, types), headers)
+
+
 def append(stream: DataFrame, table: str, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Append a stream to the Parquet table at ``table`` and run until the input present now
     is processed."""

@@ -8,9 +8,10 @@ as absolute values (never increments), which makes a replayed batch harmless.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from racelake.operators.model import ATHLETE_ATTRIBUTES
 from racelake.operators.profiling import funnel_from_counts
@@ -69,32 +70,32 @@ def keep_funnel_current(annotated_stream: DataFrame, table: str, checkpoint: str
 
 # --- athlete dimension merge -------------------------------------------------------------
 
-# Hash buckets of the stored athlete table; a batch rewrites only the buckets it touches.
-ATHLETE_BUCKETS = 64
+def _written_at(spark: SparkSession, path: str) -> int | None:
+    """When the table at ``path`` was completed; None while it is absent or being written."""
+    mark = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    files = mark.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getFileStatus(mark).getModificationTime() if files.exists(mark) else None
 
 
-def _bucket(key: str, buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+def _versions(table: str) -> list[str]:
+    return [os.path.join(table, f"version={i}") for i in range(2)]
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame | None:
-    """The stored merge table, or None before its first batch."""
-    try:
-        return spark.read.parquet(table).drop("bucket")
-    except AnalysisException:
-        return None
+    """The stored merge table as its last completed batch left it, or None before the first."""
+    written = {path: at for path in _versions(table) if (at := _written_at(spark, path)) is not None}
+    return spark.read.parquet(max(written, key=written.get)) if written else None
 
 
-def merge_latest_athletes(clean_stream: DataFrame, table: str, checkpoint: str,
-                          buckets: int = ATHLETE_BUCKETS) -> None:
+def merge_latest_athletes(clean_stream: DataFrame, table: str, checkpoint: str) -> None:
     """Keep one stored row per athlete with the attributes of their latest dated result.
 
     The state store keeps, per athlete, the greatest (date, attributes) struct seen so far, so
     arrival order and batching never change the outcome. Each batch emits only the athletes it
-    touched, with their absolute latest values. The stored table is split into hash buckets of
-    the athlete id; a batch reads the buckets it touches, replaces or inserts its athletes there
-    and overwrites just those buckets (dynamic partition overwrite). Untouched buckets are not
-    rewritten, and replaying a batch writes the same values again.
+    touched, with their absolute latest values, and merges them into the stored table.
+
+    The table has two versions, which batches write in turn from each other. A batch that breaks off leaves
+    the version before it whole, and its replay writes the same rows again.
     """
     spark = clean_stream.sparkSession
     latest = F.max(F.when(F.col("event_start_date").isNotNull(),
@@ -102,22 +103,13 @@ def merge_latest_athletes(clean_stream: DataFrame, table: str, checkpoint: str,
     updates = clean_stream.groupBy("athlete_id").agg(latest)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("athlete_id", "_latest").withColumn("bucket", _bucket("athlete_id", buckets))
-        # At most ``buckets`` small integers reach the driver, to prune the stored table's folders.
-        touched = [r[0] for r in changed.select("bucket").distinct().collect()]
-        try:
-            previous = spark.read.parquet(table).filter(F.col("bucket").isin(touched))
-        except AnalysisException:
-            previous = None
-        if previous is None:
-            merged = changed
-        else:
-            kept = previous.join(changed.select("athlete_id"),
-                                 previous["athlete_id"].eqNullSafe(changed["athlete_id"]), "left_anti")
-            merged = kept.unionByName(changed)
-        # Each touched bucket is written by one task, so a batch adds one file per bucket.
-        (merged.repartition(buckets, "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(table))
+        versions = _versions(table)
+        merged = batch
+        if _written_at(spark, versions[(batch_id + 1) % 2]) is not None:  # by the batch before this one
+            previous = spark.read.parquet(versions[(batch_id + 1) % 2])
+            changed = batch.select(F.col("athlete_id").alias("_changed"))
+            merged = previous.join(changed, previous["athlete_id"].eqNullSafe(changed["_changed"]), "left_anti").unionByName(batch)
+        merged.write.mode("overwrite").parquet(versions[batch_id % 2])
 
     _run(updates, "update", checkpoint, merge)
 
