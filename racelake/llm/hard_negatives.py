@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from racelake.llm.frames import stored
@@ -191,12 +191,12 @@ def hard_negatives(rows: DataFrame, is_anchor: Callable[[Column], Column], posit
         "anchor_id", F.col("target").alias("positive_id"), "rank", F.col("row_id").alias("negative_id"), "positive_score", F.col("score").alias("negative_score"))
 
 
-def embedding_negatives(spark: SparkSession, folder: str) -> DataFrame:
-    """Hard negatives for every hundredth embedding. A seventh of the labels are moved on by one, as noise, and
-    components count in 256ths, rounded down. Rows with a component that is not a number take no part."""
-    rows = spark.read.parquet(f"{folder}/embeddings.parquet")
+def embedding_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives for every hundredth row of ``embeddings`` (vec_id, embedding, label).
+
+    Components count in 256ths, rounded down. Rows with a component that is not a number take no part.
+    """
     finite = ~F.exists("embedding", lambda x: F.isnull(x) | F.isnan(x) | (F.abs(x) == float("inf")))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    return hard_negatives(rows.where(finite).select(F.col("vec_id").alias("id"), label.cast("int").alias("label"), vector.alias("vector")),
-                          lambda id_: id_ % 100 == 0)
+    rows = embeddings.where(finite).select(F.col("vec_id").alias("id"), F.col("label").cast("int").alias("label"), vector.alias("vector"))
+    return hard_negatives(rows, lambda id_: id_ % 100 == 0)

@@ -16,10 +16,10 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from racelake.llm.frames import ascii_lower, broadcast_if_small, read_documents, stored
+from racelake.llm.frames import broadcast_if_small, stored
 from racelake.operators.keys import ordered_ids
 
 RUN = 8
@@ -139,14 +139,14 @@ def prove_rows(rows: DataFrame) -> DataFrame:
                        "places", "beside", F.col("folded").alias("folded_root"), (F.col("folded") == root).alias("verified"))
 
 
-def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents in one tree per language, checked against copies of which a third went to lower case."""
-    docs = read_documents(spark, folder)
+def check_documents(docs: DataFrame, found: str) -> DataFrame:
+    """The manifest of ``docs``, one tree per language, and whether the texts in column ``found`` still agree.
+
+    Gives doc_id, leaf, subroot, root, proof_sha256 (of all hashes beside the way up), folded_root and verified.
+    """
     columns = [F.col(c) for c in FIELDS]
-    altered = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 0
-    leaf = row_digest(columns)
-    presented = F.when(altered, row_digest(columns[:-1] + [ascii_lower(F.col("text"))])).otherwise(F.col("leaf"))
-    rows = docs.select(F.col("doc_id").alias("row"), F.col("lang").alias("group"), leaf.alias("leaf"), *FIELDS)
-    proofs = prove_rows(rows.select("row", "group", "leaf", presented.alias("presented")))
+    leaves = docs.select("*", row_digest(columns).alias("leaf"))
+    presented = F.when(F.col(found).eqNullSafe(F.col("text")), F.col("leaf")).otherwise(row_digest([*columns[:-1], F.col(found)]))
+    proofs = prove_rows(leaves.select(F.col("doc_id").alias("row"), F.col("lang").alias("group"), "leaf", presented.alias("presented")))
     return proofs.select(F.col("row").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.array_join("beside", ""), 256).alias("proof_sha256"),
                          "folded_root", "verified")
