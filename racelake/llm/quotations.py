@@ -67,7 +67,7 @@ def _quoted(passages: list[tuple[int, str]]) -> list[int]:
     return list(dict.fromkeys([_hash(inner, 1), *(_hash(_with_quotes(inner, i), inner[i][0]) for i in places)])) if inner else []
 
 
-def link_quotations(messages: DataFrame) -> DataFrame:
+def link_quotations(messages: DataFrame, thread: str | None = None) -> DataFrame:
     """(message_id, conversation_id, parent_id, depth, sent, text) for each row of ``messages``.
 
     ``messages`` has message_id, sent (any order of time) and text. A message replies to the first
@@ -78,6 +78,9 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     the number of replies down from it, and (conversation_id, depth, sent) is reply order. ``text``
     is what the message adds itself. Messages without quotes, or with unknown ones, start threads.
     NULL texts are empty; rows without an id are left out, and repeated ids count once.
+
+    ``thread`` names a column that tells where a message was sent, such as a mailing list or a subject. What
+    a message quotes is then looked for there first, so that threads with equal openings stay apart.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,13 +93,19 @@ def link_quotations(messages: DataFrame) -> DataFrame:
                 whole.append(list(parts.values()))
                 quoted.append(_quoted(passages))
             kind = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own, pa.string()), pa.array(said, kind), pa.array(whole, kind), pa.array(quoted, kind)],
-                                             names=["message_id", "sent", "text", "said", "whole", "quoted"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(own, pa.string()), pa.array(said, kind), pa.array(whole, kind), pa.array(quoted, kind),
+                                              batch.column(3)], names=["message_id", "sent", "text", "said", "whole", "quoted", "place"])
 
     source = (messages.where("message_id IS NOT NULL").groupBy("message_id")
-              .agg(F.min(F.struct("sent", "text")).alias("m")).select("message_id", "m.sent", "m.text"))
+              .agg(F.min(F.struct("sent", "text", (F.col(thread) if thread else F.lit(None)).cast("string").alias("place"))).alias("m"))
+              .select("message_id", "m.sent", "m.text", "m.place"))
     types = {f.name: f.dataType.simpleString() for f in source.schema}
-    parsed = stored(source.mapInArrow(run, f"message_id {types['message_id']}, sent {types['sent']}, text string, said array<bigint>, whole array<bigint>, quoted array<bigint>"))
+    parsed = stored(source.mapInArrow(run, f"message_id {types['message_id']}, sent {types['sent']}, text string, said array<bigint>, whole array<bigint>, quoted array<bigint>, place string"))
+    if thread:  # the same passages once more, as said and quoted in their thread alone
+        here = lambda hashes: F.when(F.col("place").isNotNull(), F.transform(hashes, lambda x: F.xxhash64("place", x))).otherwise(F.array().cast("array<bigint>"))
+        parsed = parsed.withColumns({
+            "said": F.concat(here("said"), "said"), "quoted": F.concat(here("quoted"), "quoted"),
+            "whole": F.concat(F.when(F.col("place").isNotNull(), F.col("whole")).otherwise(F.array().cast("array<bigint>")), "whole")})
     # A passage that thousands of messages wrote has one first writer, so the join never multiplies rows.
     written = stored(parsed.where("sent IS NOT NULL").select(F.struct("sent", "message_id").alias("by"), F.explode(F.arrays_zip("said", "whole")).alias("x"))
                      .groupBy(F.col("x.said").alias("hash"), F.col("x.whole").alias("whole")).agg(F.min("by").alias("by")))

@@ -24,7 +24,8 @@ _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _TERM = r"\p{L}{3,}+"
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
-MOST_BROADCAST_TERMS = 1_000_000
+_AROUND = 1000
+MOST_BROADCAST_ROWS = 1_000_000
 
 
 def _matches(text: Column, pattern: Column, kind: int) -> Column:
@@ -80,8 +81,9 @@ def disclosing_terms(found: DataFrame, corpus: DataFrame, threshold: float = 0.9
     """
     total = max(corpus.count(), 2)
     text, x, key = F.col("text"), F.col("x"), F.xxhash64("text").alias("key")
-    before = _terms(F.substring(text, F.greatest(F.lit(1), x["start"] - 79), F.least(F.lit(80), x["start"])))
-    after = _terms(F.substring(text, x["end"] + 1, F.lit(80)))
+    # far enough for the nearest words to be whole
+    before = _terms(F.substring(text, F.greatest(F.lit(1), x["start"] - _AROUND + 1), F.least(F.lit(_AROUND), x["start"])))
+    after = _terms(F.substring(text, x["end"] + 1, F.lit(_AROUND)))
     near = F.array_distinct(F.concat(F.slice(F.reverse(before), 1, reach), F.slice(after, 1, reach)))
     seen = stored(found.where(F.size("_spans") > 0).select(key, "text", F.explode_outer("_spans").alias("x"))
                   .select("key", _entity(x).alias("entity"), near.alias("near")).distinct())
@@ -90,7 +92,8 @@ def disclosing_terms(found: DataFrame, corpus: DataFrame, threshold: float = 0.9
     seen = stored(seen.join(often, "entity").select("key", "entity", "near", around))
     if seen.isEmpty():
         return seen.select("entity", F.array("entity").alias("terms"))
-    held = (seen.groupBy("key", "entity").agg(F.min("around").alias("around")).join(corpus.select(key, "text"), "key")
+    holders = seen.groupBy("key", "entity").agg(F.min("around").alias("around"))
+    held = (corpus.select(key, "text").join(broadcast_if_small(holders, seen.count(), MOST_BROADCAST_ROWS), "key")
             .select("entity", "around", F.array_distinct(_terms(text)).alias("terms")))
     beside = (seen.select("entity", "around", F.explode("near").alias("term")).distinct()
               .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("beside")))
@@ -99,10 +102,8 @@ def disclosing_terms(found: DataFrame, corpus: DataFrame, threshold: float = 0.9
                       .groupBy("entity", "term").agg(F.sum("times").alias("both"), F.count(F.lit(1)).alias("apart"))
                       .join(beside, ["entity", "term"], "left")
                       .where(f"term IS NOT NULL AND (apart >= {contexts} OR beside >= {contexts})"))
-    terms = stored(together.select("term").distinct())
-    words = corpus.select(F.explode_outer(F.array_distinct(_terms(text))).alias("term"))
-    alone = words.join(broadcast_if_small(terms, terms.count(), MOST_BROADCAST_TERMS), "term").groupBy("term").agg(
-        F.count(F.lit(1)).alias("all"))
+    # Terms are counted before they are joined, so common ones meet the candidates as one row each.
+    alone = corpus.select(F.explode_outer(F.array_distinct(_terms(text))).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("all"))
     entities = held.groupBy("entity").agg(F.count(F.lit(1)).alias("times"))
     information = F.log(F.lit(float(total)) / F.least("times", F.lit(total - 1)))
     disclosure = 1 + F.log(F.least(F.lit(1.0), F.col("both") / F.col("all"))) / information
@@ -129,7 +130,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     marked = stored(found.where(F.size("_spans") > 0).select(key.alias("_key"), F.explode_outer("_spans").alias("x"))
                     .select("_key", _entity(F.col("x")).alias("entity")).distinct().join(revealing, "entity")
                     .groupBy("_key").agg(F.array_distinct(F.flatten(F.collect_set("terms"))).alias("_terms")))
-    joined = found.withColumn("_key", key).join(marked, "_key", "left")
+    joined = found.withColumn("_key", key).join(broadcast_if_small(marked, marked.count(), MOST_BROADCAST_ROWS), "_key", "left")
     apart = lambda x: ~F.exists("_spans", lambda y: (y["start"] <= x["start"]) & (x["end"] <= y["end"]))  # not a part of an identifier
     spans = F.when(F.col("_terms").isNotNull(), F.sort_array(F.concat("_spans", F.filter(_term_spans(F.col("text"), F.col("_terms")), apart))))
     return joined.withColumn("_spans", F.coalesce(spans, "_spans")).select(*docs.columns, "_spans")

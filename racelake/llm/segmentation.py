@@ -1,9 +1,12 @@
-"""N-best SentencePiece segmentation, and its inverse.
+"""SentencePiece encoding: the model's own pieces, the N best segmentations by probability, and decoding.
 
 A forward Viterbi pass gives the best score from the start of a text to every position. Those scores
 are exact heuristics for a backward A* search over the piece lattice, which therefore yields
-segmentations in order of score and visits hardly more than they need. Pieces and scores come from a
-trained model file; characters that it lacks are written as bytes, so decoding gives back the text.
+segmentations in order of score and visits hardly more than they need. Characters that the model lacks
+are written as bytes, so decoding gives back the text.
+
+A model made by merging pairs keeps the order of its merges in place of probabilities. Earlier merges
+were more frequent, so a piece gets the probability that the Zipf-Mandelbrot law gives to its rank.
 """
 
 from __future__ import annotations
@@ -13,16 +16,18 @@ import re
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
+from math import log
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from racelake.llm.frames import read_documents
-from racelake.llm.recent import RecentResults
 
 MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
+RANK_SHIFT = 30  # of the Zipf-Mandelbrot law; with it the best segmentations are about as long as the model's own
+MOST_KNOWN_PARTS = 400_000
 _OUTPUT = ("ids array<int>, score double, "
            "alternatives array<struct<score:double,changes:array<struct<position:int,removed:int,ids:array<int>>>>>, "
            "round_trip boolean")
@@ -30,6 +35,9 @@ _ARROW = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.st
     [("position", pa.int32()), ("removed", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
 
+_NEVER = -1e8  # the model never merges into pieces below this score
+
+
 class PieceLattice:
     """The pieces of a SentencePiece model, with a space for the model's own space mark."""
 
@@ -50,12 +58,17 @@ class PieceLattice:
                 self.surface.append(b"")
             else:
                 piece = piece.replace("▁", " ")
-                self.arcs[piece] = (i, sp.get_score(i))
+                if sp.get_score(i) > _NEVER or len(piece) == 1:
+                    self.arcs[piece] = (i, sp.get_score(i))
                 self.surface.append(piece.encode())
         if len(self.byte_ids) < 256:
             raise ValueError("the model has no pieces for single bytes, so it cannot encode every text")
         pieces = list(self.arcs)
-        self.byte_score = min(s for _, s in self.arcs.values() if s > -1e8) - 10
+        scores = {i: s for i, s in self.arcs.values()}
+        if all(s <= 0 and s == int(s) for s in scores.values()):  # ranks of merges, not probabilities
+            most = log(log(1 + len(scores) / RANK_SHIFT))
+            self.arcs = {p: (i, -log(RANK_SHIFT + min(-s, len(scores))) - most) for p, (i, s) in self.arcs.items()}
+        self.byte_score = min(s for _, s in self.arcs.values()) - 10
         for piece in pieces:
             for end in range(1, len(piece)):
                 self.arcs.setdefault(piece[:end], None)
@@ -67,7 +80,7 @@ class PieceLattice:
             marks = "".join(c for c in ".,;:!?|" if not any(re.search(rf"[^\W\d_]{re.escape(c)}", p) for p in pieces))
             inner = rf"[^ \n]*?[^\W\d_](?=[{marks}])|[^ \n]+" if marks else r"[^ \n]+"
             self.parts = re.compile(rf"\n| *(?:{inner})| +")
-        self.recent = RecentResults(200_000)
+        self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
 
     def segmentations(self, text: str, best: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``best`` highest-scoring segmentations, in order of score."""
@@ -105,28 +118,59 @@ class PieceLattice:
                 heappush(open_paths, (-(forward[start] + behind + score), tie, start, behind + score, (ids_, path)))
         return found
 
-    def _part(self, part: str) -> tuple:
-        """(ids, score, loss of the second best, [(loss, ids) of the others])."""
-        known = self.recent.get(part)
-        if known is None:
-            found = self.segmentations(part, self.best)
-            others = [(found[0][0] - score, ids) for score, ids in found[1:]]
-            known = (found[0][1], found[0][0], others[0][0] if others else float("inf"), others)
-            self.recent.put(part, known)
+    def _best_two(self, text: str) -> tuple[tuple[int, ...], float, float]:
+        """The best segmentation, its score, and what the second best loses: the forward pass alone."""
+        n, arcs, low = len(text), self.arcs, float("-inf")
+        first, second = [0.0] + [low] * n, [low] * (n + 1)
+        back: list[tuple] = [()] * (n + 1)
+        for start in range(n):
+            one, two, end, single = first[start], second[start], start + 1, False
+            while end <= n and (piece := text[start:end]) in arcs:
+                if arc := arcs[piece]:
+                    single = single or end == start + 1
+                    score = one + arc[1]
+                    if score > first[end]:
+                        second[end] = max(first[end], two + arc[1])
+                        first[end], back[end] = score, (start, (arc[0],))
+                    elif score > second[end]:
+                        second[end] = score
+                end += 1
+            if not single:
+                raw, end = text[start].encode(), start + 1
+                score = one + self.byte_score * len(raw)
+                if score > first[end]:
+                    second[end] = max(first[end], two + self.byte_score * len(raw))
+                    first[end], back[end] = score, (start, tuple(self.byte_ids[b] for b in raw))
+                elif score > second[end]:
+                    second[end] = score
+        path, at = [], n
+        while at:
+            at, ids = back[at]
+            path.append(ids)
+        return tuple(chain.from_iterable(reversed(path))), first[n], first[n] - second[n]
+
+    def _learn(self, part: str) -> tuple[tuple[int, ...], float, float]:
+        if len(self.known) >= MOST_KNOWN_PARTS:
+            self.known.clear()
+        known = self.known[part] = self._best_two(part)
         return known
 
     def encode(self, text: str) -> tuple[list[int], float, list[dict]]:
         """Piece ids and score of the best segmentation, and the next best ones as changes to it.
 
-        The second best to the N-th best change only the N - 1 parts that lose least by a change.
+        The second best to the N-th best change only the N - 1 parts that lose least by a change, so only
+        these are searched for more than their best.
         """
-        parts = [self._part(p) for p in self.parts.findall(" " + text)]
-        ids, total = list(chain.from_iterable(p[0] for p in parts)), sum(p[1] for p in parts)
+        known = self.known.get
+        names = self.parts.findall(" " + text)
+        parts = [known(name) or self._learn(name) for name in names]
+        ids, total = list(chain.from_iterable([p[0] for p in parts])), sum([p[1] for p in parts])
         losses = [p[2] for p in parts]
         combined: list[tuple[float, tuple]] = [(0.0, ())]
         for at in sorted(nsmallest(self.best - 1, range(len(parts)), key=losses.__getitem__)):
+            others = [(parts[at][1] - score, other) for score, other in self.segmentations(names[at], self.best) if other != parts[at][0]]
             combined = nsmallest(self.best, combined + [
-                (loss + extra, (*changed, (at, other))) for loss, changed in combined for extra, other in parts[at][3]])
+                (loss + extra, (*changed, (at, other))) for loss, changed in combined for extra, other in others])
         wanted = {at for _, changed in combined for at, _ in changed}
         place, position = {}, 0
         if wanted:
@@ -180,6 +224,32 @@ def segment(docs: DataFrame, model_path: str, best: int = BEST, doc: str = "doc_
     return source.mapInArrow(run, f"`{doc}` {source.schema[doc].dataType.simpleString()}, {_OUTPUT}")
 
 
+def encode(docs: DataFrame, model_path: str, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc, ids, round_trip) for every row of ``docs``: the pieces that the model itself chooses.
+
+    NULL counts as an empty text, which has no pieces. ``round_trip`` tells whether decoding gives the text
+    again, which a model that changes characters may prevent.
+    """
+    with open(model_path, "rb") as file:
+        model = file.read()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sentencepiece
+
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        for whole in batches:
+            for at in range(0, whole.num_rows, 256):
+                batch = whole.slice(at, 256)
+                texts = [t or "" for t in batch.column(1).to_pylist()]
+                ids = [processor.encode(t) for t in texts]
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([processor.decode(i) == t for i, t in zip(ids, texts)])],
+                    names=[doc, "ids", "round_trip"])
+
+    source = docs.select(doc, text)
+    return source.mapInArrow(run, f"`{doc}` {source.schema[doc].dataType.simpleString()}, ids array<int>, round_trip boolean")
+
+
 def segmented_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Every document in pieces, with the next best segmentations; ``tokenizers`` is the folder of
     the model file, by default the one that TOKENIZER_DIR names."""

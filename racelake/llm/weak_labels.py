@@ -144,51 +144,57 @@ def score_documents(docs: DataFrame, annotations: DataFrame | None = None, doc:
                     training_rows: int = TRAINING_ROWS) -> DataFrame:
     """(doc, quality_label, quality_score, toxic_label, toxic_score, kept) for every row.
 
-    Labels are posteriors of the heuristics' votes, scores those of the trained scorers, all from 0 to 1.
+    Labels are posteriors of all votes on a document, its annotation included; scores are those of the
+    trained scorers. All are from 0 to 1.
     A document is kept if its quality score is at least and its toxicity score below one half.
     ``annotations`` may hold (doc, quality, toxic) with 0 or 1 for some documents. The votes of all
     documents count; only the scorers are fitted on about ``training_rows`` of them. NULL counts as an
     empty text. An empty table gives an empty table.
     """
-    text_column, words = F.col("text"), F.col("w")
-    worded = (docs.select(F.col(doc).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-              .withColumn("w", split_words(text_column, ASCII_SPACES)))
-    votes = [v(text_column, words).alias(name) for name, (v, _) in TASKS.items()]
+    source = docs.select(F.col(doc).alias("_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    text_column, words, key = F.col("text"), F.col("w"), F.xxhash64("_id", "text").alias("_key")
+
+    def with_words(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("w", split_words(text_column, ASCII_SPACES))
+
     features = [f(text_column, words).alias(f"{name}_features") for name, (_, f) in TASKS.items()]
-    voted = worded.select("_id", *votes)
+    voted = with_words(source).select(key, "_id", *[v(text_column, words).alias(name) for name, (v, _) in TASKS.items()])
     if annotations is not None:
         known = annotations.groupBy(F.col(doc).alias("_id")).agg(*[F.max(name).alias(f"own_{name}") for name in TASKS])
         voted = voted.join(known, "_id", "left")
     own = lambda name: F.coalesce(F.col(f"own_{name}").cast("int"), F.lit(-1)) if annotations is not None else F.lit(-1)
-    voted = stored(voted.select("_id", *[F.concat(name, F.array(own(name))).alias(name) for name in TASKS]))
+    voted = stored(voted.select("_key", *[F.concat(name, F.array(own(name))).alias(name) for name in TASKS]))
     total = voted.count()
     schema = f"`{doc}` {docs.schema[doc].dataType.simpleString()}, quality_label double, quality_score double, toxic_label double, toxic_score double, kept boolean"
     if not total:
         return docs.sparkSession.createDataFrame([], schema)
-    chosen = voted.sample(fraction=min(1.0, training_rows / total), seed=11)
-    sample = worded.join(F.broadcast(chosen), "_id").select(*TASKS, *features).toArrow().combine_chunks()
-    labels, scorers = {}, {}
+    single = voted.dropDuplicates(["_key"])  # repeated rows have equal votes
+    chosen = single.sample(fraction=min(1.0, training_rows / total), seed=11)
+    # The few chosen rows are found before anything is computed from their texts.
+    sampled = stored(source.withColumn("_key", key).join(F.broadcast(chosen), "_key").dropDuplicates(["_key"]))
+    sample = with_words(sampled).select(*TASKS, *features).toArrow().combine_chunks()
+    scorers, labels = {}, []
     for name in TASKS:
         found = voted.groupBy(name).count().orderBy(name).collect()  # at most 3 ** labellers rows
         patterns = np.array([r[0] for r in found])
         posterior, _ = estimate_labels(patterns, np.array([r[1] for r in found], float))
-        labels[name] = {tuple(p): float(x) for p, x in zip(patterns.tolist(), posterior)}
+        known_labels = {tuple(p): float(x) for p, x in zip(patterns.tolist(), posterior)}
+        labels.append(docs.sparkSession.createDataFrame([(list(p), x) for p, x in known_labels.items()], f"{name} array<int>, {name}_label double"))
         rows = [tuple(v) for v in sample[name].to_pylist()]
         listed = pa.concat_arrays(sample[f"{name}_features"].chunks)
-        scorers[name] = train_scorer(listed, np.array([labels[name][v] for v in rows]), np.array([max(v) >= 0 for v in rows]))
-    # what the heuristics alone say, for documents as they are scored
-    described = worded.select("_id", *[F.concat(v, F.array(F.lit(-1))).alias(name) for name, v in zip(TASKS, votes)], *features)
+        scorers[name] = train_scorer(listed, np.array([known_labels[v] for v in rows]), np.array([max(v) >= 0 for v in rows]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [batch.column(0)]
-            for at, name in enumerate(TASKS):
-                score = apply_scorer(batch.column(3 + at), scorers[name])
-                out += [pa.array([labels[name].get(tuple(v), 0.5) for v in batch.column(1 + at).to_pylist()], pa.float64()), pa.array(score)]
-            kept = (np.asarray(out[2]) >= 0.5) & (np.asarray(out[4]) < 0.5)
-            yield pa.RecordBatch.from_arrays([*out, pa.array(kept)], names=[doc, "quality_label", "quality_score", "toxic_label", "toxic_score", "kept"])
-
-    return described.mapInArrow(run, schema)
+            scores = [pa.array(apply_scorer(batch.column(2 + at), scorers[name])) for at, name in enumerate(TASKS)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *scores], names=["_key", doc, *(f"{name}_score" for name in TASKS)])
+
+    id_type = docs.schema[doc].dataType.simpleString()
+    scored = with_words(source).select(key, "_id", *features).mapInArrow(run, f"_key bigint, `{doc}` {id_type}, quality_score double, toxic_score double")
+    for table in labels:
+        single = single.join(F.broadcast(table), table.columns[0])
+    kept = (F.col("quality_score") >= 0.5) & (F.col("toxic_score") < 0.5)
+    return scored.join(single, "_key").select(doc, "quality_label", "quality_score", "toxic_label", "toxic_score", kept.alias("kept"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

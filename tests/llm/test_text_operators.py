@@ -147,6 +147,22 @@ def test_best_segmentations_match_all_segmentations():
         assert lattice.decode(lattice.encode(text)[0]) == text
 
 
+def test_model_pieces_are_its_own_and_the_ranking_comes_close(spark, docs):
+    import sentencepiece
+
+    path = f"{TOKENIZERS}/{segmentation.MODEL_FILE}"
+    model = sentencepiece.SentencePieceProcessor(model_file=path)
+    table = spark.read.parquet(f"{os.environ['TEST_DATA_DIR']}/sf0.001/documents.parquet").select("doc_id", "text")
+    own = {r.doc_id: r for r in segmentation.encode(table, path).collect()}
+    texts = {r.doc_id: r.text or "" for r in table.collect()}
+    assert all(own[i].ids == model.encode(t) and own[i].round_trip for i, t in texts.items())
+    ranked = segmentation.segment(table, path).collect()
+    assert len(ranked) == len(texts) and all(r.round_trip for r in ranked)
+    assert abs(sum(len(r.ids) for r in ranked) / sum(len(r.ids) for r in own.values()) - 1) < 0.02
+    for call in (segmentation.encode, segmentation.segment):  # NULL, empty and very long texts, repeated rows, no rows
+        assert call(docs, path).count() == len(ODD) and call(docs.limit(0), path).count() == 0
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs):
     rows = sharding.deal_into_shards(docs, shards=3).collect()
     assert len(rows) == len(ODD) and len({r.shard for r in rows if r.doc_id in (1, 2)}) == 1
@@ -179,6 +195,14 @@ def test_common_replies_stay_in_their_threads(spark):
     assert got == {i + t: i + t - 1 if i else None for t in (0, 10) for i in range(5)} | {30: None, 31: None}
 
 
+def test_threads_with_equal_openings_stay_apart(spark):
+    # Made-up messages of two lists that both open with "Hi".
+    rows = [(1, 1, "Hi", "a"), (2, 2, "Hi", "b"), (3, 3, "> Hi\nHello from b", "b"), (4, 4, "> Hi\nHello from a", "a"), (5, 5, "> Hello from a\nNo list", None)]
+    table = spark.createDataFrame(rows, "message_id long, sent long, text string, list string")
+    got = {r.message_id: (r.conversation_id, r.parent_id) for r in quotations.link_quotations(table, thread="list").collect()}
+    assert got == {1: (1, None), 2: (2, None), 3: (2, 2), 4: (1, 1), 5: (1, 4)}
+
+
 def test_shared_passages(spark):
     shared = " ".join(PROSE[0].split()[:55])
     rows = [(1, f"{PROSE[1]} {shared} {PROSE[2]}"), (2, f"{PROSE[3]} {shared}"), (3, PROSE[4]), (4, None), (None, shared), (5, "Short but equal."), (6, "short but  equal.")]
@@ -217,6 +241,16 @@ def test_repetition_counts_over_the_whole_text(spark):
     assert [v[-1] for v in votes] == [1, 0, -1, 1]
 
 
+def test_labels_hold_when_every_document_is_annotated(spark):
+    rows = [(i, PROSE[i % 6], int(i % 6 < 4), int(i % 6 == 5)) for i in range(120)]
+    table = spark.createDataFrame(rows + [(None, None, 0, 0), (0, PROSE[0], 1, 0)], "doc_id long, text string, quality int, toxic int")
+    got = weak_labels.score_documents(table.select("doc_id", "text"), table.select("doc_id", "quality", "toxic")).collect()
+    assert len(got) == 122
+    labels = {r.doc_id: r.quality_label for r in got}
+    assert len({round(x, 6) for x in labels.values()}) > 1 and max(labels.values()) > 0.5
+    assert weak_labels.score_documents(table.limit(0).select("doc_id", "text")).count() == 0
+
+
 def test_weak_labels_on_held_out_annotations(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
