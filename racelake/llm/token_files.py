@@ -8,12 +8,12 @@ column of Parquet files, so they can be written to any store that Spark writes t
 
 from __future__ import annotations
 
+import json
 import os
-import re
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from racelake.llm.frames import read_documents
-from racelake.llm.recent import RecentResults
 from racelake.session import fresh_folder
 
 BLOCK = 128
@@ -81,65 +80,69 @@ def unpack(payload: bytes, first_block: int = 0, last_block: int | None = None)
     return (table + least[:, None]).ravel()[:n - first_block * BLOCK]
 
 
+def _byte_alphabet() -> dict[str, int]:
+    """The characters that stand for bytes in byte-level vocabularies: printable Latin-1 characters for
+    themselves, the other bytes in order from U+0100 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [byte for byte in range(256) if byte not in plain]
+    return {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
+
+
 class TextEncoder:
-    """Encodes texts with a tokenizer file; each word once, if the tokenizer treats words alone."""
+    """Encodes texts with a tokenizer file, several times as fast as the tokenizer does by itself.
 
-    _PROBES = ("a b", "the end. Of", "x\ny  z", "don't stop", "1 2", "é è")
+    The file describes merges of bytes within words, whose last byte carries an end mark. With the mark as a
+    byte of its own, which joins the last byte first, that is plain merging of bytes by rank, for which there
+    is a faster encoder. Texts that it may read differently go to the tokenizer: those with special
+    tokens, with the byte used as the mark, or with characters that are newer than Python's tables. So do
+    all texts if the file describes anything else.
+    """
+
+    _MARK = "\x01"
+    _PROBES = ("a b", "The end. Of", "x\ny  z", "don't STOP", "1 23", "é Ée ß", "中文, ok", "")
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.recent = RecentResults(400_000)
-        self.by_word = all(self._ids(p) == [i for w in re.split("[ \n]+", p) for i in self._ids(w)] for p in self._PROBES)
+        try:
+            self._read(json.loads(tokenizer))
+            self.fast = all(self._by_rank(p).tolist() == self._ids(p) for p in self._PROBES)
+        except (KeyError, IndexError, TypeError, ValueError):  # another kind of tokenizer
+            self.fast = False
+
+    def _read(self, described: dict) -> None:
+        import regex
+        import tiktoken
+
+        model, alphabet = described["model"], _byte_alphabet()
+        special = {token["content"] for token in described["added_tokens"]}
+        suffix, mark = model["end_of_word_suffix"], self._MARK.encode()
+        merges = {}
+        for token, number in model["vocab"].items():
+            if token not in special:
+                body = token.removesuffix(suffix)
+                merges[bytes(map(alphabet.__getitem__, body)) + (mark if body != token else b"")] = number
+        # bytes first, then pairs of a byte and the mark, then the merges in their own order
+        order = sorted(merges, key=lambda t: (len(t) > 1, len(t) != 2 or not t.endswith(mark), merges[t]))
+        self.ids = np.array([merges[t] for t in order], "<u4")
+        self.words = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.encoding = tiktoken.Encoding("words", pat_str=f"[^{self._MARK}]+{self._MARK}", special_tokens={},
+                                          mergeable_ranks={token: rank for rank, token in enumerate(order)})
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _learn(self, words: list[str]) -> dict[str, tuple[int, ...]]:
-        """Ids of new words. Plain words are encoded together and told apart by their places."""
-        learned = {}
-        plain = [w for w in words if w.isprintable() and max(w) < "\u0100" and "<" not in w]
-        for at in range(0, len(plain), 500):
-            part = plain[at:at + 500]
-            coded = self.tokenizer.encode(" ".join(part), add_special_tokens=False)
-            ends = np.cumsum([len(w) + 1 for w in part])
-            owner = np.searchsorted(ends, [start for start, _ in coded.offsets], side="right")
-            cuts = np.searchsorted(owner, np.arange(len(part) + 1)).tolist()
-            ids = coded.ids
-            learned.update((w, tuple(ids[a:b])) for w, a, b in zip(part, cuts, cuts[1:]))
-        for word in words:
-            if word not in learned:
-                learned[word] = tuple(self._ids(word))
-        for word, ids in learned.items():
-            self.recent.put(word, ids)
-        return learned
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        if not self.by_word:
-            return [self._ids(t) for t in texts]
-        split = [[w for w in t.replace("\n", " ").split(" ") if w] for t in texts]
-        known, new = {}, []
-        for word in set(chain.from_iterable(split)):
-            ids = self.recent.get(word)
-            if ids is None:
-                new.append(word)
-            else:
-                known[word] = ids
-        known |= self._learn(new)
-        return [list(chain.from_iterable(map(known.__getitem__, words))) for words in split]
-
-
-_loaded: dict[int, TextEncoder] = {}
-
-
-def _encoder(tokenizer: str) -> TextEncoder:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-    key = hash(tokenizer)
-    if key not in _loaded:
-        _loaded.clear()
-        _loaded[key] = TextEncoder(tokenizer)
-    return _loaded[key]
+    def _by_rank(self, text: str) -> np.ndarray:
+        # The tokenizer lowers character by character, so a sigma at a word's end is like any other.
+        words = self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        return self.ids[self.encoding.encode_to_numpy(self._MARK.join(words) + self._MARK)] if words else np.zeros(0, "<u4")
+
+    def encode(self, text: str) -> np.ndarray:
+        known = text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text))
+        if self.fast and known and self._MARK not in text and "<|" not in text:
+            return self._by_rank(text)
+        return np.array(self._ids(text), "<u4")
 
 
 def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,15 +186,16 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, target: str, doc: st
     bounds = np.array(sorted(set(source.approxQuantile("doc", [i / count for i in range(1, count)], 0.1 / count))) if count > 1 else [])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer)
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
+        encoder = TextEncoder(tokenizer)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
-                coded = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
+                coded = [encoder.encode(t or "") for t in batch.column(1).to_pylist()]
                 buckets = [0 if d is None else 1 + int(np.searchsorted(bounds, d)) for d in batch.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(buckets, pa.int32()), batch.column(0),
-                    pa.array([np.array([*ids, end_id], "<u4").tobytes() for ids in coded], pa.binary())], names=["bucket", "doc", "ids"])
+                    pa.array([np.append(ids, end_id).astype("<u4").tobytes() for ids in coded], pa.binary())], names=["bucket", "doc", "ids"])
 
     coded = source.mapInArrow(encode, "bucket int, doc bigint, ids binary")
     dealt = coded.repartition(count, "bucket").sortWithinPartitions("bucket", "doc", "ids")
