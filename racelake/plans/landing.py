@@ -5,13 +5,15 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from racelake.plans.streams import ingest_landed_files
 from racelake.sources import landing as ld
 from racelake.session import fresh_folder
-from racelake.sources.schemas import RAW_RESULT_COLUMNS
-from racelake.sources.tables import read_landing_lines, read_stored
+from racelake.sources.schemas import RAW_RESULT_COLUMNS, raw_results_schema
+from racelake.sources.tables import read_landing_lines, read_stored, refresh_table
 
 # --- expected results as DuckDB SQL; header lines are plain comma-separated text -----------------
 
@@ -101,3 +103,46 @@ def infer_landing_schema(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files whose content repeats another file's."""
     return ld.duplicate_files(read_landing_lines(spark, folder))
+
+
+# Each run writes its rows as one part of every table, numbered by ``load``.
+LANDED_FILES = "file_name string, landed_at timestamp, status string, reason string, _lines bigint, _h1 decimal(38,0), _h2 decimal(38,0), load int"
+SET_ASIDE = "file_name string, line_no bigint, line string, reason string, load int"
+CORRECTED = [*RAW_RESULT_COLUMNS, "source_file", "line_no", "landed_at"]
+
+
+def _loads(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one before the first load."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def _write_load(df: DataFrame, path: str, load: int) -> None:
+    """Write one load, replacing what a broken run may have left of it."""
+    (df.withColumn("load", F.lit(load)).write.partitionBy("load").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+
+
+def corrected_ingest(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Landed records in the columns that their files' headers name; returns the whole table.
+
+    Files that repeat another one are skipped, and files without the expected columns rejected; the table
+    ``landed_files`` lists all files with the reason. Lines that are no complete record go to the table
+    ``set_aside``. With a ``target`` folder the tables stay there, and a later run adds only new files. The file list is
+    written last: a run that breaks before leaves its load open, and the next run replaces it.
+    """
+    bronze = os.path.join(target or fresh_folder(spark, "corrected-ingest"), "bronze")
+    files, records, aside = (os.path.join(bronze, name) for name in ("landed_files", "corrected_results", "set_aside"))
+    known = _loads(spark, files, LANDED_FILES)
+    new = read_landing_lines(spark, folder).join(known.select("file_name"), "file_name", "left_anti")
+    if not new.isEmpty():
+        load = (known.agg(F.max("load")).first()[0] or 0) + 1
+        # Stored outside the tables first, since the list of files is read while it is written.
+        judged = read_stored(spark, refresh_table(ld.judge_files(new, known), fresh_folder(spark, "judged-files")))
+        parsed = ld.parse_by_header(new.join(judged.where("status = 'loaded'").select("file_name"), "file_name", "left_semi"))
+        _write_load(parsed.where("reason IS NULL").select(CORRECTED), records, load)
+        _write_load(parsed.where("reason IS NOT NULL").select(F.col("source_file").alias("file_name"), "line_no", "line", "reason"), aside, load)
+        _write_load(judged, files, load)
+    return _loads(spark, records, raw_results_schema().add("line_no", "long").add("load", "integer")).select(CORRECTED)

@@ -17,6 +17,8 @@ from racelake.operators.columns import evaluate_once
 from racelake.sources.schemas import RAW_RESULT_COLUMNS, RESULT_HEADERS, RESULT_TYPES, spark_type
 
 FILE = "file_name"
+# A file's fingerprint, see ``file_prints``.
+PRINT = ["_lines", "_h1", "_h2"]
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
@@ -97,12 +99,10 @@ def parse_records(lines: DataFrame, types: list[str] = RESULT_TYPES,
     return parse_record_lines(record_lines(lines), types, columns)
 
 
-def quarantine(lines: DataFrame, types: list[str] = RESULT_TYPES) -> DataFrame:
-    """Record lines that cannot be read as a complete, well-typed record, with the reason:
-    'too_few_fields', 'too_many_fields' or 'bad_number'."""
+def _with_reason(parsed: DataFrame, types: list[str]) -> DataFrame:
+    """Adds the ``reason`` why a line split into ``_fields`` is no complete, well-typed record, or NULL."""
     width = len(types)
-    parsed = _record_fields(record_lines(lines), width).withColumn("_count", csv.field_count(F.col("line")))
-    parsed = evaluate_once(parsed, ["_fields", "_count"])
+    parsed = evaluate_once(parsed.withColumn("_count", csv.field_count(F.col("line"))), ["_fields", "_count"])
     bad_number = F.lit(False)
     for i, t in enumerate(types):
         if t == "string":
@@ -113,7 +113,13 @@ def quarantine(lines: DataFrame, types: list[str] = RESULT_TYPES) -> DataFrame:
     reason = (F.when(F.col("_count") < width, F.lit("too_few_fields"))
               .when(F.col("_count") > width, F.lit("too_many_fields"))
               .when(bad_number, F.lit("bad_number")))
-    flagged = evaluate_once(parsed.withColumn("reason", reason), ["reason"])
+    return evaluate_once(parsed.withColumn("reason", reason), ["reason"])
+
+
+def quarantine(lines: DataFrame, types: list[str] = RESULT_TYPES) -> DataFrame:
+    """Record lines that cannot be read as a complete, well-typed record, with the reason:
+    'too_few_fields', 'too_many_fields' or 'bad_number'."""
+    flagged = _with_reason(_record_fields(record_lines(lines), len(types)), types)
     return flagged.filter(F.col("reason").isNotNull()).select(FILE, "line_no", "line", "reason")
 
 
@@ -162,24 +168,57 @@ def fix_feed_schema(inferred: list[tuple[int, str, str]], declared_types: list[s
     return T.StructType([T.StructField(n, spark_type(t), True) for n, t in zip(names, types)])
 
 
-def duplicate_files(lines: DataFrame) -> DataFrame:
-    """Files whose content (lines in line-number order) equals that of another file.
+def file_prints(lines: DataFrame) -> DataFrame:
+    """Each file's landing time and a fingerprint of its content.
 
-    Each file is reduced to a fingerprint (line count and two independent 64-bit sums of
-    per-line hashes of line number and text, so order matters); files are grouped by it, one
-    row per file, and the original is the earliest landed, ties to the smallest name.
+    The fingerprint is the line count and two independent 64-bit sums of per-line hashes of line number
+    and text, so order matters.
     """
     h1 = F.xxhash64(F.col("line_no"), F.col("line")).cast("decimal(38,0)")
     h2 = F.xxhash64(F.col("line"), F.col("line_no"), F.lit("second")).cast("decimal(38,0)")
-    prints = lines.groupBy(FILE).agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("_lines"),
-        F.sum(h1).alias("_h1"),
-        F.sum(h2).alias("_h2"),
-    )
-    group = Window.partitionBy("_lines", "_h1", "_h2")
-    first = group.orderBy(F.asc("landed_at"), F.asc(FILE)).rowsBetween(Window.unboundedPreceding,
-                                                                         Window.unboundedFollowing)
-    out = prints.select(FILE, "landed_at", F.first(FILE).over(first).alias("original"),
-                        F.count(F.lit(1)).over(group).alias("copies"))
-    return out.filter(F.col("copies") >= 2)
+    return lines.groupBy(FILE).agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("_lines"),
+                                   F.sum(h1).alias("_h1"), F.sum(h2).alias("_h2"))
+
+
+def repeated_files(prints: DataFrame, *preferred: str) -> DataFrame:
+    """``prints`` with the original of each file's content and its number of copies.
+
+    The original is the first by the columns ``preferred``, then the earliest landed, then the smallest name.
+    """
+    group = Window.partitionBy(*PRINT)
+    first = group.orderBy(*preferred, "landed_at", FILE).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return prints.withColumns({"original": F.first(FILE).over(first), "copies": F.count(F.lit(1)).over(group)})
+
+
+def duplicate_files(lines: DataFrame) -> DataFrame:
+    """Files whose content (lines in line-number order) equals that of another file."""
+    return repeated_files(file_prints(lines)).where(F.col("copies") >= 2).select(FILE, "landed_at", "original", "copies")
+
+
+def judge_files(lines: DataFrame, known: DataFrame) -> DataFrame:
+    """What to do with each file of ``lines``, as ``status`` and ``reason``, with its fingerprint.
+
+    A file is 'skipped' if its content repeats another file's, those of the table ``known`` included; known
+    files count as the originals. It is 'rejected' if its header does not name each expected column once,
+    and otherwise 'loaded'.
+    """
+    prints = file_prints(lines).withColumn("_new", F.lit(True)).unionByName(known.select(FILE, "landed_at", *PRINT).withColumn("_new", F.lit(False)))
+    new = repeated_files(prints, "_new").where("_new").join(schema_drift(lines).select(FILE, "same_names"), FILE)
+    repeats, named = F.col("original") != F.col(FILE), F.coalesce("same_names", F.lit(False))
+    return new.select(FILE, "landed_at", F.when(repeats, "skipped").when(~named, "rejected").otherwise("loaded").alias("status"),
+                      F.when(repeats, F.concat(F.lit("repeats "), "original")).when(~named, "header lacks the expected columns").alias("reason"), *PRINT)
+
+
+def parse_by_header(lines: DataFrame, types: list[str] = RESULT_TYPES, columns: list[str] = RAW_RESULT_COLUMNS) -> DataFrame:
+    """Record lines as typed rows, each field in the column that its file's header names at its position.
+
+    The headers must name each of ``columns`` once, in any order. Adds ``source_file``, ``line_no``, ``landed_at``,
+    the ``line`` itself and a ``reason`` if it is no complete, well-typed record.
+    """
+    heads = lines.groupBy(FILE).agg(F.max(F.when(F.col("line_no") == 1, F.col("line"))).alias("header_line"))
+    heads = heads.withColumn("_names", F.transform(csv.split_csv_line(F.col("header_line")), snake_case_column))
+    places = heads.select(FILE, F.array(*[F.array_position("_names", c).cast("int") for c in columns]).alias("_places"))
+    parsed = _record_fields(record_lines(lines), len(types)).join(places, FILE)
+    ordered = parsed.withColumn("_fields", F.transform("_places", lambda place: F.get("_fields", place - 1)))
+    values = [csv.typed_field(F.col("_fields")[i], t).alias(n) for i, (n, t) in enumerate(zip(columns, types))]
+    return _with_reason(ordered, types).select(*values, F.col(FILE).alias("source_file"), "line_no", "landed_at", "line", "reason")
