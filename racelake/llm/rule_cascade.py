@@ -160,11 +160,14 @@ def quality_measures(spark: SparkSession, folder: str) -> DataFrame:
               "n_dup_lines": duplicate_line_count(text), "n_repeat_words": F.col("words.n_repeat_words")}
     further = lambda *known: [r for r in standard_rules(text, *known) if r.name not in ("too_short", "repeated_words")]
     order = [r.name for r in order_rules(docs.select("text"), further())]
-    rules = sorted(further(F.col("n_words"), F.col("word_chars")), key=lambda r: order.index(r.name))
+    rules = further(F.col("n_words"), F.col("word_chars"))
+    # The cascade runs in the measured order. Rejected documents are then asked again in the fixed order of the rules,
+    # so that the reported rule does not depend on how long the rules took.
+    rejected = first_failed(sorted(rules, key=lambda r: order.index(r.name))).isNotNull()
     measured = (docs.withColumn("words", word_measures(text))
                 .select("doc_id", *[c.cast("long").alias(name) for name, c in counts.items()], "text"))
     failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return (measured.withColumn("base_failed", failed)
-            .withColumn("failed_rule", F.when(F.col("base_failed"), "basic").otherwise(first_failed(rules)))
+            .withColumn("failed_rule", F.when(F.col("base_failed"), "basic").when(rejected, first_failed(rules)))
             .withColumn("kept", F.col("failed_rule").isNull())
             .select("doc_id", *counts, "base_failed", "kept", "failed_rule"))
