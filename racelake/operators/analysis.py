@@ -53,18 +53,15 @@ def athlete_career_summary(clean: DataFrame) -> DataFrame:
     )
 
 
-def results_by_continent_year(fact: DataFrame, dates: DataFrame, athletes: DataFrame,
-                              countries: DataFrame) -> DataFrame:
-    """Fact rows and distinct athletes per continent and year, joined through the star schema:
-    year from the date dimension, continent from the athlete's latest country in the country
-    dimension (a code on several rows counts once per row).
-
-    The fact is first reduced to one row per (athlete, date) with its row count, so the joins
-    see far fewer rows than the fact holds.
+def results_by_continent_year(clean: DataFrame, athletes: DataFrame, countries: DataFrame) -> DataFrame:
+    """Results and distinct athletes per continent and year of the start date.
+
+    The continent is that of the athlete's latest country in the country dimension (a code on several
+    rows counts once per row). Results are first reduced to one row per athlete and year, so the joins see
+    far fewer rows, and no surrogate keys are needed.
     """
-    per_key = fact.groupBy("athlete_id", "date_id").agg(F.count(F.lit(1)).alias("_n"))
-    with_year = per_key.join(dates.select("date_id", "year"), "date_id", "left")
-    with_country = with_year.join(athletes.select("athlete_id", "athlete_country"), "athlete_id", "left")
+    per_year = clean.groupBy("athlete_id", F.year("event_start_date").alias("year")).agg(F.count(F.lit(1)).alias("_n"))
+    with_country = per_year.join(athletes.select("athlete_id", "athlete_country"), "athlete_id", "left")
     dims = countries.select(F.col("country_code").alias("athlete_country"), "continent")
     with_continent = with_country.join(dims, "athlete_country", "left")
     return with_continent.groupBy("continent", "year").agg(

@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.operators import analysis as a
 from racelake.operators import cleaning as c
+from racelake.operators import model as m
 from racelake.plans.cleaning import CLEAN_RESULTS_SQL
-from racelake.plans.gold import DIM_ATHLETE_SQL, DIM_COUNTRY_SQL, DIM_DATE_SQL, FCT_RESULTS_SQL, \
-    _stored_clean, refresh_star_schema
+from racelake.plans.gold import DIM_ATHLETE_SQL, DIM_COUNTRY_SQL, DIM_DATE_SQL, FCT_RESULTS_SQL, _stored_clean
 from racelake.session import fresh_folder
-from racelake.sources.tables import read_country_codes, read_raw_results, read_stored
+from racelake.sources.tables import read_country_codes, read_raw_results
 
 # --- expected results as DuckDB SQL ------------------------------------------------------------
 
@@ -117,12 +115,9 @@ def athlete_career_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def results_by_continent_year(spark: SparkSession, folder: str) -> DataFrame:
-    """Results and distinct athletes per continent and year through the refreshed star schema."""
-    run = fresh_folder(spark, "continent-year")
-    clean = _stored_clean(spark, folder, run)
-    paths = refresh_star_schema(spark, clean, read_country_codes(spark, folder), os.path.join(run, "gold"))
-    return a.results_by_continent_year(read_stored(spark, paths["fct_results"]), read_stored(spark, paths["dim_date"]),
-                                       read_stored(spark, paths["dim_athlete"]), read_stored(spark, paths["dim_country"]))
+    """Results and distinct athletes per continent and year, by each athlete's latest country."""
+    clean = _stored_clean(spark, folder, fresh_folder(spark, "continent-year"))
+    return a.results_by_continent_year(clean, m.dim_athlete(clean), m.dim_country(clean, read_country_codes(spark, folder)))
 
 
 def approx_speed_percentiles(spark: SparkSession, folder: str) -> DataFrame:
