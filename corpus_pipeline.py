@@ -36,7 +36,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def piece_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Encodes the texts as the model's own piece ids."""
+    """Encodes the texts as the model's own piece ids and ranks their most probable segmentations."""
     return segmentation.encode(docs, os.path.join(os.environ["TOKENIZER_DIR"], segmentation.MODEL_FILE))
 
 

@@ -28,9 +28,7 @@ MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
 RANK_SHIFT = 30  # of the Zipf-Mandelbrot law; with it the best segmentations are about as long as the model's own
 MOST_KNOWN_PARTS = 400_000
-_OUTPUT = ("ids array<int>, score double, "
-           "alternatives array<struct<score:double,changes:array<struct<position:int,removed:int,ids:array<int>>>>>, "
-           "round_trip boolean")
+_RANKING = "score double, alternatives array<struct<score:double,changes:array<struct<position:int,removed:int,ids:array<int>>>>>"
 _ARROW = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
     [("position", pa.int32()), ("removed", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
@@ -198,6 +196,11 @@ def _lattice(model: bytes, best: int) -> PieceLattice:
     return _loaded[key]
 
 
+def _ranking(rows: list[tuple[list[int], float, list[dict]]]) -> list[pa.Array]:
+    """Ids and score of the best segmentations, and the alternatives, as columns."""
+    return [pa.array([r[i] for r in rows], kind) for i, kind in enumerate((pa.list_(pa.int32()), pa.float64(), _ARROW))]
+
+
 def segment(docs: DataFrame, model_path: str, best: int = BEST, doc: str = "doc_id", text: str = "text") -> DataFrame:
     """(doc, ids, score, alternatives, round_trip) for every row of ``docs``.
 
@@ -216,19 +219,21 @@ def segment(docs: DataFrame, model_path: str, best: int = BEST, doc: str = "doc_
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 rows = [lattice.encode(t) for t in texts]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array([r[0] for r in rows], pa.list_(pa.int32())), pa.array([r[1] for r in rows], pa.float64()),
-                    pa.array([r[2] for r in rows], _ARROW), pa.array([lattice.decode(r[0]) == t for r, t in zip(rows, texts)])],
+                    batch.column(0), *_ranking(rows), pa.array([lattice.decode(r[0]) == t for r, t in zip(rows, texts)])],
                     names=[doc, "ids", "score", "alternatives", "round_trip"])
 
     source = docs.select(doc, text)
-    return source.mapInArrow(run, f"`{doc}` {source.schema[doc].dataType.simpleString()}, {_OUTPUT}")
+    return source.mapInArrow(run, f"`{doc}` {source.schema[doc].dataType.simpleString()}, ids array<int>, {_RANKING}, round_trip boolean")
 
 
-def encode(docs: DataFrame, model_path: str, doc: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc, ids, round_trip) for every row of ``docs``: the pieces that the model itself chooses.
+def encode(docs: DataFrame, model_path: str, best: int = BEST, doc: str = "doc_id", text: str = "text") -> DataFrame:
+    """(doc, ids, round_trip, ranked_ids, score, alternatives) for every row of ``docs``.
 
-    NULL counts as an empty text, which has no pieces. ``round_trip`` tells whether decoding gives the text
-    again, which a model that changes characters may prevent.
+    ``ids`` are the pieces that the model itself chooses. The other columns rank the ``best`` segmentations, as
+    ``segment`` does, so that training can draw other ways to cut a text: ``ranked_ids`` is the most probable
+    one and ``alternatives`` holds the next ones as changes to it. NULL counts as an empty text, for which the
+    model has no pieces. ``round_trip`` tells whether decoding ``ids`` gives the text again, which a model
+    that changes characters may prevent.
     """
     with open(model_path, "rb") as file:
         model = file.read()
@@ -236,18 +241,18 @@ def encode(docs: DataFrame, model_path: str, doc: str = "doc_id", text: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import sentencepiece
 
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        processor, lattice = sentencepiece.SentencePieceProcessor(model_proto=model), _lattice(model, best)
         for whole in batches:
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
                 ids = [processor.encode(t) for t in texts]
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([processor.decode(i) == t for i, t in zip(ids, texts)])],
-                    names=[doc, "ids", "round_trip"])
+                    batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([processor.decode(i) == t for i, t in zip(ids, texts)]),
+                    *_ranking([lattice.encode(t) for t in texts])], names=[doc, "ids", "round_trip", "ranked_ids", "score", "alternatives"])
 
     source = docs.select(doc, text)
-    return source.mapInArrow(run, f"`{doc}` {source.schema[doc].dataType.simpleString()}, ids array<int>, round_trip boolean")
+    return source.mapInArrow(run, f"`{doc}` {source.schema[doc].dataType.simpleString()}, ids array<int>, round_trip boolean, ranked_ids array<int>, {_RANKING}")
 
 
 def segmented_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -158,6 +158,7 @@ def test_model_pieces_are_its_own_and_the_ranking_comes_close(spark, docs):
     assert all(own[i].ids == model.encode(t) and own[i].round_trip for i, t in texts.items())
     ranked = segmentation.segment(table, path).collect()
     assert len(ranked) == len(texts) and all(r.round_trip for r in ranked)
+    assert all((own[r.doc_id].ranked_ids, own[r.doc_id].score, own[r.doc_id].alternatives) == (r.ids, r.score, r.alternatives) for r in ranked)
     assert abs(sum(len(r.ids) for r in ranked) / sum(len(r.ids) for r in own.values()) - 1) < 0.02
     for call in (segmentation.encode, segmentation.segment):  # NULL, empty and very long texts, repeated rows, no rows
         assert call(docs, path).count() == len(ODD) and call(docs.limit(0), path).count() == 0
