@@ -234,6 +234,34 @@ def test_near_copies_of_paragraphs_match_brute_force(spark):
     assert all(got.get(i, 0) < 60 for i, f in enumerate(first) if f == i)
 
 
+def test_no_similar_pair_of_lines_is_left_out(spark):
+    # Made-up lines of 44 words in pairs that differ in the fourth or fifth one, so their similarity is 36/44 or 35/45.
+    rng = np.random.default_rng(11)
+    rows, similar = [], set()
+    for pair in range(1500):
+        one = [f"a{pair}x{i}" for i in range(44)]
+        two = one.copy()
+        two[rng.integers(3, 5)] = f"b{pair}"
+        grams = [{tuple(w[i:i + 5]) for i in range(40)} for w in (one, two)]
+        if len(grams[0] & grams[1]) >= 0.8 * len(grams[0] | grams[1]):
+            similar.add(2 * pair + 1)
+        rows += [(2 * pair, " ".join(one)), (2 * pair + 1, " ".join(two))]
+    got = passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).where("n_removed = 44").collect()
+    assert len(similar) > 500 and {r.doc_id for r in got} == similar
+
+
+def test_every_run_of_25_words_inside_lines_is_found(spark):
+    rng = np.random.default_rng(12)
+    rows = []
+    for pair in range(300):  # two made-up lines that share 24 or 25 words and nothing else
+        shared = [f"s{pair}x{i}" for i in range(24 + pair % 2)]
+        for side in (0, 1):
+            before, after = ([f"{side}{end}{pair}x{i}" for i in range(rng.integers(20, 60))] for end in "ba")
+            rows.append((2 * pair + side, " ".join([*before, *shared, *after])))
+    got = {r.doc_id: r.n_removed for r in passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {2 * pair + side: 25 * side for pair in range(1, 300, 2) for side in (0, 1)}
+
+
 def test_repetition_counts_over_the_whole_text(spark):
     texts = [PROSE[0] + " " + PROSE[1], PROSE[0] + " " + PROSE[1] + " again and again" * 2000, "", "one two"]
     words = weak_labels.split_words(weak_labels.F.col("text"), weak_labels.ASCII_SPACES)
