@@ -7,6 +7,8 @@ never has to sit whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,10 +21,19 @@ def _n() -> F.Column:
     return F.count(F.lit(1))
 
 
-def exact_duplicate_records(df: DataFrame) -> DataFrame:
+def exact_duplicate_records(df: DataFrame, keep: Callable[[DataFrame], DataFrame], most_broadcast: int = 4_000_000) -> DataFrame:
     """Records that occur more than once (all columns equal, NULL equal to NULL), with their
-    number of copies."""
-    return df.groupBy(*df.columns).agg(_n().alias("copies")).filter(F.col("copies") >= 2)
+    number of copies.
+
+    Rows are first counted by a hash of the record. Only those whose hash occurs again are grouped
+    as whole records, so the many that occur once are never held or shuffled in full. ``keep``
+    stores the repeated hashes; up to ``most_broadcast`` of them are sent to every task.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = keep(hashed.groupBy("_hash").agg(_n().alias("n")).filter(F.col("n") >= 2).select("_hash"))
+    few = repeated.count() <= most_broadcast
+    again = hashed.join(F.broadcast(repeated) if few else repeated, "_hash", "left_semi")
+    return again.groupBy(*df.columns).agg(_n().alias("copies")).filter(F.col("copies") >= 2)
 
 
 def event_finisher_check(raw: DataFrame) -> DataFrame:

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from racelake.operators import cleaning as c
 from racelake.operators import quality as q
 from racelake.plans.cleaning import CLEAN_RESULTS_SQL, _START_DATE_SQL
+from racelake.session import fresh_folder
 from racelake.sources.schemas import LINEAGE_COLUMNS, RAW_RESULT_COLUMNS
-from racelake.sources.tables import read_country_codes, read_raw_results
+from racelake.sources.tables import read_country_codes, read_raw_results, read_stored, refresh_table
 
 # --- expected results as DuckDB SQL ------------------------------------------------------------
 
@@ -84,7 +87,8 @@ GROUP BY athlete_country
 
 def exact_duplicate_results(spark: SparkSession, folder: str) -> DataFrame:
     """Raw records that occur more than once, with their number of copies."""
-    return q.exact_duplicate_records(read_raw_results(spark, folder))
+    path = os.path.join(fresh_folder(spark, "duplicates"), "repeated")
+    return q.exact_duplicate_records(read_raw_results(spark, folder), lambda df: read_stored(spark, refresh_table(df, path)))
 
 
 def event_finisher_check(spark: SparkSession, folder: str) -> DataFrame:

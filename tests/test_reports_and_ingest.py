@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import normalised_rows, scale_folder
+from racelake.operators import quality
 from racelake.plans import cleaning, raw_profile, streams
 from racelake.session import fresh_folder
 from racelake.sources import landing
+from racelake.sources.tables import read_stored, refresh_table
 from racelake.streaming import flows
 
 
@@ -104,3 +106,16 @@ def test_landed_files_ingest_once_each(spark):
     assert normalised_rows(everything.collect()) == normalised_rows(
         flows.ingest_landing_lines(lines, types).collect())
     assert ingest().count() == everything.count()
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_only_repeated_records_are_compared_as_a_whole(spark, tmp_path, most_broadcast):
+    table = spark.createDataFrame([(1, "a"), (1, "a"), (1, "A"), (None, "a"), (None, "a"), (None, "a"), (2, None), (None, None)], "n int, t string")
+    kept = []
+
+    def keep(df):
+        kept.append(read_stored(spark, refresh_table(df, os.path.join(tmp_path, "repeated"))))
+        return kept[0]
+
+    got = quality.exact_duplicate_records(table, keep, most_broadcast)
+    assert {tuple(r) for r in got.collect()} == {(1, "a", 2), (None, "a", 3)} and kept[0].count() == 2
