@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,6 +88,12 @@ def _store(spark: SparkSession, df: DataFrame, target: str | None, layer: str, n
     return read_stored(spark, refresh_table(df, os.path.join(target or fresh_folder(spark, name), layer, name)))
 
 
+def _keep(spark: SparkSession, purpose: str) -> Callable[[DataFrame], DataFrame]:
+    """A function that stores each table it is given in the job's own folder and reads it again."""
+    run, step = fresh_folder(spark, purpose), count()
+    return lambda df: read_stored(spark, refresh_table(df, os.path.join(run, str(next(step)))))
+
+
 def dim_athlete_history(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Every version of the athletes' attributes with its period, stored as a dimension."""
     return _store(spark, h.athlete_history(_clean(spark, folder)), target, "gold", "dim_athlete_history")
@@ -97,13 +104,12 @@ def deduplicated_results(spark: SparkSession, folder: str, target: str | None =
     columns = [*RAW_RESULT_COLUMNS, "source_file", "landed_at"]
     landed = parse_records(read_landing_lines(spark, folder))
     records = read_raw_results(spark, folder).select(columns).unionByName(landed.select(columns))
-    return _store(spark, h.deduplicated(records), target, "bronze", "distinct_results")
+    return _store(spark, h.deduplicated(records, _keep(spark, "repeated-records")), target, "bronze", "distinct_results")
 
 
 def course_speed_rating(spark: SparkSession, folder: str) -> DataFrame:
     """How fast each course runs once the strength of its field is taken out."""
-    run, step = fresh_folder(spark, "course-speeds"), count()
-    return h.course_speeds(_clean(spark, folder), lambda df: read_stored(spark, refresh_table(df, os.path.join(run, str(next(step))))))
+    return h.course_speeds(_clean(spark, folder), _keep(spark, "course-speeds"))
 
 
 def record_progression(spark: SparkSession, folder: str) -> DataFrame:
