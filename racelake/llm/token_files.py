@@ -10,10 +10,13 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
+import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,8 @@ FITTING = 0.9
 END_ID = 1
 PAYLOAD_IDS = 1 << 18
 TOKENIZER_FILE = "word_bpe_49k.json"
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_ENDINGS = re.compile("'(?:s|t|re|ve|m|ll|d)")
 _HEAD = struct.Struct("<II")
 _FILE_SCHEMA = "bucket int, first bigint, n_ids bigint, docs array<bigint>, lengths array<bigint>, payload binary"
 
@@ -88,6 +93,37 @@ def _byte_alphabet() -> dict[str, int]:
     return {chr(byte): byte for byte in plain} | {chr(0x100 + i): byte for i, byte in enumerate(others)}
 
 
+@cache
+def _kinds() -> np.ndarray:
+    """Of every code point: 1 for white space, 2 for letters, 3 for digits and other numbers, 0 for the rest."""
+    import regex
+
+    every, kinds = "".join(map(chr, range(sys.maxunicode + 1))), np.zeros(sys.maxunicode + 1, np.uint8)
+    for kind, pattern in enumerate((r"\s+", r"\p{L}+", r"\p{N}+"), 1):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    return kinds
+
+
+def mark_words(text: str, mark: str) -> str:
+    """All matches of ``WORDS`` in ``text``, each followed by ``mark``; far faster than matching one by one."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    kinds = _kinds()[codes]
+    starts = np.ones(len(codes) + 1, bool)
+    starts[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == 3)
+    if "'" in text:
+        for ending in _ENDINGS.finditer(text):
+            at = ending.start()
+            if not at or kinds[at - 1]:  # among other marks an apostrophe is one of them
+                starts[at + 1:ending.end()] = False
+                starts[ending.end()] = True
+    kept = np.flatnonzero(kinds != 1)
+    word = np.cumsum(starts[kept])
+    out = np.full(len(kept) + (word[-1] if len(kept) else 0), ord(mark), "<u4")
+    out[np.arange(len(kept)) + word - 1] = codes[kept]
+    return out.tobytes().decode("utf-32-le")
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file, several times as fast as the tokenizer does by itself.
 
@@ -112,7 +148,6 @@ class TextEncoder:
             self.fast = False
 
     def _read(self, described: dict) -> None:
-        import regex
         import tiktoken
 
         model, alphabet = described["model"], _byte_alphabet()
@@ -126,7 +161,8 @@ class TextEncoder:
         # bytes first, then pairs of a byte and the mark, then the merges in their own order
         order = sorted(merges, key=lambda t: (len(t) > 1, len(t) != 2 or not t.endswith(mark), merges[t]))
         self.ids = np.array([merges[t] for t in order], "<u4")
-        self.words = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        if described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"] != WORDS:
+            raise ValueError("words are cut in another way")
         self.encoding = tiktoken.Encoding("words", pat_str=f"[^{self._MARK}]+{self._MARK}", special_tokens={},
                                           mergeable_ranks={token: rank for rank, token in enumerate(order)})
 
@@ -135,8 +171,8 @@ class TextEncoder:
 
     def _by_rank(self, text: str) -> np.ndarray:
         # The tokenizer lowers character by character, so a sigma at a word's end is like any other.
-        words = self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
-        return self.ids[self.encoding.encode_to_numpy(self._MARK.join(words) + self._MARK)] if words else np.zeros(0, "<u4")
+        marked = mark_words(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower(), self._MARK)
+        return self.ids[self.encoding.encode_to_numpy(marked)] if marked else np.zeros(0, "<u4")
 
     def encode(self, text: str) -> np.ndarray:
         known = text.isascii() or all(unicodedata.category(c) != "Cn" for c in set(text))
@@ -145,14 +181,14 @@ class TextEncoder:
         return np.array(self._ids(text), "<u4")
 
 
-def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Packs documents that come sorted by bucket and id; a payload ends with a document."""
+def _payloads(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
+    """Packs documents, whose ids are of that kind, sorted by bucket and id; a payload ends with a document."""
     bucket, first, docs, parts, held = None, 0, [], [], 0
 
     def flush() -> Iterator[pa.RecordBatch]:
         nonlocal first, docs, parts, held
         if docs:
-            ids = np.concatenate(parts)
+            ids = np.concatenate(parts, dtype=np.uint32)
             row = {"bucket": bucket, "first": first, "n_ids": len(ids), "docs": docs, "lengths": list(map(len, parts)), "payload": pack(ids)}
             yield pa.RecordBatch.from_pylist([row], pa.schema([
                 ("bucket", pa.int32()), ("first", pa.int64()), ("n_ids", pa.int64()), ("docs", pa.list_(pa.int64())),
@@ -161,13 +197,14 @@ def _payloads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             docs, parts, held = [], [], 0
 
     for batch in batches:
-        for own, doc, ids in zip(*(batch.column(i).to_pylist() for i in range(3))):
-            if own != bucket or held >= PAYLOAD_IDS:
+        own, named = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+        for row, ids in enumerate(batch.column(2)):  # one by one, so that a batch is not held twice
+            if own[row] != bucket or held >= PAYLOAD_IDS:
                 yield from flush()
-                if own != bucket:
-                    bucket, first = own, 0
-            docs.append(doc)
-            parts.append(np.frombuffer(ids, "<u4"))
+                if own[row] != bucket:
+                    bucket, first = own[row], 0
+            docs.append(named[row])
+            parts.append(np.frombuffer(ids.as_py(), kind))
             held += len(parts[-1])
     yield from flush()
 
@@ -179,8 +216,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, target: str, doc: st
     Ids are integers; rows without one come first, and rows with equal ids follow one another. NULL
     counts as an empty text, which leaves the end id alone.
     """
+    from tokenizers import Tokenizer
+
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
+    # Two bytes hold the ids of most vocabularies, which halves what is shuffled and held at once.
+    kind = "<u2" if max(end_id, *Tokenizer.from_str(tokenizer).get_vocab().values()) < 1 << 16 else "<u4"
     source = docs.select(F.col(doc).cast("long").alias("doc"), F.col(text).alias("text"))
     count = max(1, source.rdd.getNumPartitions())  # grows with the data, as do the bounds
     bounds = np.array(sorted(set(source.approxQuantile("doc", [i / count for i in range(1, count)], 0.1 / count))) if count > 1 else [])
@@ -195,11 +236,11 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, target: str, doc: st
                 buckets = [0 if d is None else 1 + int(np.searchsorted(bounds, d)) for d in batch.column(0).to_pylist()]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(buckets, pa.int32()), batch.column(0),
-                    pa.array([np.append(ids, end_id).astype("<u4").tobytes() for ids in coded], pa.binary())], names=["bucket", "doc", "ids"])
+                    pa.array([np.append(ids, end_id).astype(kind).tobytes() for ids in coded], pa.binary())], names=["bucket", "doc", "ids"])
 
     coded = source.mapInArrow(encode, "bucket int, doc bigint, ids binary")
     dealt = coded.repartition(count, "bucket").sortWithinPartitions("bucket", "doc", "ids")
-    dealt.mapInArrow(_payloads, _FILE_SCHEMA).write.parquet(target)
+    dealt.mapInArrow(lambda batches: _payloads(batches, kind), _FILE_SCHEMA).write.parquet(target)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
+import regex
 
-from racelake.llm.token_files import TOKENIZER_FILE, TextEncoder
+from racelake.llm.token_files import TOKENIZER_FILE, WORDS, TextEncoder, mark_words, read_token_files, write_token_files
 
 PARTS = ["Σ", "ς", "İ", "ß", "é", "é", "中", "ａ", "ﬁ", "'S", "'ll", "1", "½", " ", "\n", " ", "‍", "🎈", ".", "<|endoftext|>", "<|", "don't",
          "THE", "\x00", "\x01", "\x02", "ǅ", "ͅ", "Ⅷ", "՘", "Ᲊ", "running", "ofthe"]
@@ -28,3 +30,17 @@ def test_ids_are_those_of_the_tokenizer():
     other = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
     plain = TextEncoder(other)
     assert not plain.fast and plain.encode("Hello there").tolist() == Tokenizer.from_str(other).encode("Hello there").ids
+
+
+def test_marked_words_are_those_of_the_pattern():
+    rng = np.random.default_rng(5)
+    parts = ["'s", "'", "t", "'re", "'l", "ll", " ", ".", "1", "²", "é", "\n", "中", "\x1c", "\xa0"]
+    for text in ["", " ", *("".join(rng.choice(parts, rng.integers(1, 15))) for _ in range(5000))]:
+        assert mark_words(text, "\x01") == "".join(word + "\x01" for word in regex.findall(WORDS, text)), ascii(text)
+
+
+def test_end_ids_beyond_two_bytes_are_kept(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    write_token_files(spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string"), path, f"{tmp_path}/ids", end_id=1 << 16)
+    want = zlib.crc32(np.array([1 << 16], "<u4").tobytes())
+    assert {(r.n_tokens, r.ids_crc32) for r in read_token_files(spark, f"{tmp_path}/ids").collect()} == {(1, want)}
