@@ -13,11 +13,13 @@ from __future__ import annotations
 
 import os
 import re
+from bisect import bisect
 from collections.abc import Iterator
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
 from math import log
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,11 +30,13 @@ MODEL_FILE = "piece_bpe_32k.model"
 BEST = 3
 RANK_SHIFT = 30  # of the Zipf-Mandelbrot law; with it the best segmentations are about as long as the model's own
 MOST_KNOWN_PARTS = 400_000
+LONGEST_TOGETHER = 40  # characters; the few longer parts are searched one by one
 _RANKING = "score double, alternatives array<struct<score:double,changes:array<struct<position:int,removed:int,ids:array<int>>>>>"
 _ARROW = pa.list_(pa.struct([("score", pa.float64()), ("changes", pa.list_(pa.struct(
     [("position", pa.int32()), ("removed", pa.int32()), ("ids", pa.list_(pa.int32()))])))]))
 
 
+_NO_CHARACTER = (1 << 21) - 1
 _NEVER = -1e8  # the model never merges into pieces below this score
 
 
@@ -70,6 +74,7 @@ class PieceLattice:
         for piece in pieces:
             for end in range(1, len(piece)):
                 self.arcs.setdefault(piece[:end], None)
+        self._number_starts()
         # Where no piece crosses a border, both sides can be segmented on their own: before a space
         # that follows another character, around a line break, and between a letter and a mark.
         if any(re.search(r"[^ ] |\n", p) for p in pieces):
@@ -80,6 +85,27 @@ class PieceLattice:
             self.parts = re.compile(rf"\n| *(?:{inner})| +")
         self.known: dict[str, tuple[tuple[int, ...], float, float]] = {}
 
+    def _number_starts(self) -> None:
+        """Numbers every start of a piece, for walks along many texts at once.
+
+        ``steps`` holds, in order, the number of a start and the character that follows it. The place of such a
+        step plus one is the number of the longer start; zero is the empty one.
+        """
+        layers: dict[int, list[str]] = {}
+        for start in self.arcs:
+            layers.setdefault(len(start), []).append(start)
+        number, steps, names = {"": 0}, [], []
+        for size in sorted(layers):  # steps from lower numbers come first, so the numbers follow the order of the steps
+            for start in sorted(layers[size], key=lambda s: (number[s[:-1]], s[-1])):
+                steps.append((number[start[:-1]] << 21) | ord(start[-1]))
+                names.append(start)
+                number[start] = len(names)
+        self.steps = np.array(steps, np.int64)
+        self.piece_of = np.array([-1, *(arc[0] if (arc := self.arcs[name]) else -1 for name in names)], np.int32)
+        self.scores = np.zeros(len(self.surface))
+        for arc in filter(None, self.arcs.values()):
+            self.scores[arc[0]] = arc[1]
+
     def segmentations(self, text: str, best: int) -> list[tuple[float, tuple[int, ...]]]:
         """The ``best`` highest-scoring segmentations, in order of score."""
         n, arcs = len(text), self.arcs
@@ -147,37 +173,108 @@ class PieceLattice:
             path.append(ids)
         return tuple(chain.from_iterable(reversed(path))), first[n], first[n] - second[n]
 
-    def _learn(self, part: str) -> tuple[tuple[int, ...], float, float]:
+    def _learn(self, parts: set[str]) -> None:
+        """Remembers, for each part, the best segmentation, its score, and what the second best loses."""
+        fresh = sorted(parts, key=len)
+        short = bisect(fresh, LONGEST_TOGETHER, key=len)
+        for at in range(0, short, 20_000):
+            self._best_two_of_each(fresh[at:min(at + 20_000, short)])
+        for part in fresh[short:]:
+            self.known[part] = self._best_two(part)
+
+    def _pieces_at(self, codes: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each length from 1 on, the places in ``codes`` where a piece of that length starts, and its id."""
+        places, node, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), []
+        while len(places):
+            keys = (node << 21) | codes[places + len(found)]
+            at = np.minimum(np.searchsorted(self.steps, keys), len(self.steps) - 1)
+            on = self.steps[at] == keys
+            places, node = places[on], at[on] + 1
+            whole = self.piece_of[node] >= 0
+            found.append((places[whole], self.piece_of[node[whole]]))
+            inside = places + len(found) < len(codes)
+            places, node = places[inside], node[inside]
+        return found
+
+    def _best_two_of_each(self, parts: list[str]) -> None:
+        """Learns many parts, given in order of length, as ``_best_two`` does one: all go on to their next character at once."""
+        sizes = np.array(list(map(len, parts)))
+        starts = np.cumsum(sizes + 1) - sizes - 1  # a character that no piece holds ends each part
+        codes = np.frombuffer(("\0".join(parts) + "\0").encode("utf-32-le"), "<u4").astype(np.int64)
+        codes[starts + sizes] = _NO_CHARACTER
+        arcs = self._pieces_at(codes)
+        piece = np.full((len(arcs), len(codes)), -1, np.int32)  # by length and start
+        for row, (places, ids) in zip(piece, arcs):
+            row[places] = ids
+        bytes_of = np.select([codes < 0x80, codes < 0x800, codes < 0x10000], [1, 2, 3], 4)
+        first, second = np.full(len(codes), -np.inf), np.full(len(codes), -np.inf)
+        first[starts] = 0.0
+        length = np.zeros(len(codes), np.int32)  # of the last piece on the best way to a place
+        for end in range(1, sizes[-1] + 1):
+            here = starts[np.searchsorted(sizes, end):] + end
+            best, next_best, last = np.full(len(here), -np.inf), np.full(len(here), -np.inf), np.ones(len(here), np.int32)
+            for size in range(min(end, len(arcs)), 0, -1):  # among equal scores the longest last piece wins
+                own = piece[size - 1, here - size]
+                usable = np.flatnonzero((own >= 0) | (size == 1))
+                if not len(usable):
+                    continue
+                start, own = here[usable] - size, own[usable]
+                gain = np.where(own >= 0, self.scores[own], self.byte_score * bytes_of[start])
+                score, old = first[start] + gain, best[usable]
+                better = score > old
+                next_best[usable] = np.where(better, np.maximum(old, second[start] + gain), np.maximum(next_best[usable], score))
+                best[usable] = np.where(better, score, old)
+                last[usable[better]] = size
+            first[here], second[here], length[here] = best, next_best, last
+        ends = starts + sizes
+        total, loss = first[ends].tolist(), (first[ends] - second[ends]).tolist()
+        # Back from the ends: mark where the pieces of the best ways start.
+        chosen, at, begin = np.zeros(len(codes), bool), ends, starts
+        picked = np.full(len(codes), -1, np.int32)
+        while len(at):
+            size = length[at]
+            at = at - size
+            chosen[at], picked[at] = True, piece[size - 1, at]
+            on = at > begin
+            at, begin = at[on], begin[on]
+        where = np.flatnonzero(chosen)
+        ids, borders = picked[where].tolist(), np.searchsorted(where, np.append(starts, len(codes))).tolist()
+        for part, low, high, score, lost in zip(parts, borders, borders[1:], total, loss):
+            own = tuple(ids[low:high])
+            if -1 in own:  # characters that the model lacks
+                own = tuple(chain.from_iterable([
+                    (i,) if i >= 0 else [self.byte_ids[b] for b in chr(codes[w]).encode()] for i, w in zip(own, where[low:high].tolist())]))
+            self.known[part] = own, score, lost
+
+    def encode(self, text: str) -> tuple[list[int], float, list[dict]]:
+        """Piece ids and score of the best segmentation, and the next best ones as changes to it."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str]) -> list[tuple[list[int], float, list[dict]]]:
+        """``encode`` for each text; many together take less time."""
         if len(self.known) >= MOST_KNOWN_PARTS:
             self.known.clear()
-        known = self.known[part] = self._best_two(part)
-        return known
+        named = [self.parts.findall(" " + text) for text in texts]
+        self._learn({name for names in named for name in names if name not in self.known})
+        return [self._rank(names) for names in named]
 
-    def encode(self, text: str) -> tuple[list[int], float, list[dict]]:
-        """Piece ids and score of the best segmentation, and the next best ones as changes to it.
+    def _rank(self, names: list[str]) -> tuple[list[int], float, list[dict]]:
+        """The best segmentations of a text from those of its parts.
 
         The second best to the N-th best change only the N - 1 parts that lose least by a change, so only
         these are searched for more than their best.
         """
-        known = self.known.get
-        names = self.parts.findall(" " + text)
-        parts = [known(name) or self._learn(name) for name in names]
-        ids, total = list(chain.from_iterable([p[0] for p in parts])), sum([p[1] for p in parts])
-        losses = [p[2] for p in parts]
+        parts = list(map(self.known.__getitem__, names))
+        pieces, scores, losses = zip(*parts)
+        ids, total = list(chain.from_iterable(pieces)), sum(scores)
         combined: list[tuple[float, tuple]] = [(0.0, ())]
-        for at in sorted(nsmallest(self.best - 1, range(len(parts)), key=losses.__getitem__)):
+        for at in sorted(sorted(range(len(parts)), key=losses.__getitem__)[:self.best - 1]):
             others = [(parts[at][1] - score, other) for score, other in self.segmentations(names[at], self.best) if other != parts[at][0]]
             combined = nsmallest(self.best, combined + [
                 (loss + extra, (*changed, (at, other))) for loss, changed in combined for extra, other in others])
-        wanted = {at for _, changed in combined for at, _ in changed}
-        place, position = {}, 0
-        if wanted:
-            for at, part in enumerate(parts[:max(wanted) + 1]):
-                if at in wanted:
-                    place[at] = position
-                position += len(part[0])
+        place = {at: sum(map(len, pieces[:at])) for at in {at for _, changed in combined for at, _ in changed}}
         return ids, total, [{"score": total - loss, "changes": [
-            {"position": place[at], "removed": len(parts[at][0]), "ids": other} for at, other in changed]}
+            {"position": place[at], "removed": len(pieces[at]), "ids": other} for at, other in changed]}
             for loss, changed in combined[1:]]
 
     def decode(self, ids: list[int]) -> str:
@@ -217,7 +314,7 @@ def segment(docs: DataFrame, model_path: str, best: int = BEST, doc: str = "doc_
             for at in range(0, whole.num_rows, 256):
                 batch = whole.slice(at, 256)
                 texts = [t or "" for t in batch.column(1).to_pylist()]
-                rows = [lattice.encode(t) for t in texts]
+                rows = lattice.encode_all(texts)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), *_ranking(rows), pa.array([lattice.decode(r[0]) == t for r, t in zip(rows, texts)])],
                     names=[doc, "ids", "score", "alternatives", "round_trip"])
@@ -249,7 +346,7 @@ def encode(docs: DataFrame, model_path: str, best: int = BEST, doc: str = "doc_i
                 ids = [processor.encode(t) for t in texts]
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0), pa.array(ids, pa.list_(pa.int32())), pa.array([processor.decode(i) == t for i, t in zip(ids, texts)]),
-                    *_ranking([lattice.encode(t) for t in texts])], names=[doc, "ids", "round_trip", "ranked_ids", "score", "alternatives"])
+                    *_ranking(lattice.encode_all(texts))], names=[doc, "ids", "round_trip", "ranked_ids", "score", "alternatives"])
 
     source = docs.select(doc, text)
     return source.mapInArrow(run, f"`{doc}` {source.schema[doc].dataType.simpleString()}, ids array<int>, round_trip boolean, ranked_ids array<int>, {_RANKING}")

@@ -147,6 +147,15 @@ def test_best_segmentations_match_all_segmentations():
         assert lattice.decode(lattice.encode(text)[0]) == text
 
 
+def test_parts_searched_together_are_segmented_like_single_ones():
+    with open(f"{TOKENIZERS}/{segmentation.MODEL_FILE}", "rb") as file:
+        lattice = segmentation.PieceLattice(file.read())
+    rng = np.random.default_rng(6)
+    texts = ["".join(rng.choice(list("aenrst. ,\n\0é☃😀中"), rng.integers(0, 50))) for _ in range(500)] + ["", "a" * 300]
+    assert lattice.encode_all(texts[:0]) == [] and len(lattice.encode_all(texts)) == len(texts)
+    assert len(lattice.known) > 500 and all(lattice._best_two(part) == found for part, found in lattice.known.items())
+
+
 def test_model_pieces_are_its_own_and_the_ranking_comes_close(spark, docs):
     import sentencepiece
 
