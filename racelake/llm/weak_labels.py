@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from racelake.llm.frames import ASCII_SPACES, ascii_lower, read_documents, split_words, stored
+from racelake.llm.frames import ASCII_SPACES, ascii_lower, let, read_documents, split_words, stored
 from racelake.llm.rule_cascade import symbol_count
 
 BUCKETS = 1 << 17
@@ -41,7 +41,8 @@ def distinct_by_block(words: Column, block: int = 120) -> Column:
 
 def quality_votes(text: Column, words: Column) -> Column:
     n = F.size(words)
-    letters, capitals = F.regexp_count(text, F.lit(r"\p{L}")), F.regexp_count(text, F.lit(r"\p{Lu}"))
+    # Counting matches keeps a string for each, so letters are counted as what is left of the text.
+    letters, capitals = F.length(F.regexp_replace(text, r"\P{L}++", "")), F.regexp_count(text, F.lit(r"\p{Lu}"))
     plain = F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])\p{L}++[.,;:!?]?(?![^\x20\x09-\x0D])"))
     ends = F.regexp_count(text, F.lit(r"\p{L}[.!?](?![^\x20\x09-\x0D])"))
     distinct = distinct_by_block(words)
@@ -56,7 +57,8 @@ def quality_votes(text: Column, words: Column) -> Column:
 
 def toxicity_votes(text: Column, words: Column) -> Column:
     lower = ascii_lower(text)
-    count = lambda terms: F.regexp_count(lower, F.lit(rf"\b(?:{'|'.join(terms)})s?\b"))
+    # The first letter is looked at before anything else, which rules out most places at once.
+    count = lambda terms: F.regexp_count(lower, F.lit(rf"(?=[{''.join(sorted({t[0] for t in terms}))}])\b(?:{'|'.join(terms)})s?\b"))
     people, things = count(INSULTS), count(CONTEMPT)
     english = F.size(F.array_intersect(words, F.array(*map(F.lit, ENGLISH)))) >= 4  # the word lists know no other language
     return F.array(
@@ -73,8 +75,9 @@ def shape_features(text: Column, words: Column) -> Column:
 def word_features(text: Column, words: Column) -> Column:
     """Hashed distinct words in lower case without the marks around them, and their first letters."""
     bare = F.array_distinct(split_words(ascii_lower(text), r"[^\p{L}]+"))
-    starts = lambda n: F.array_distinct(F.transform(F.filter(bare, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("-"))))
-    return F.transform(F.concat(bare, starts(4), starts(6)), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int"))
+    starts = lambda of, n: F.array_distinct(F.transform(F.filter(of, lambda w: F.length(w) > n), lambda w: F.concat(F.substring(w, 1, n), F.lit("-"))))
+    return let(bare, lambda own: F.transform(
+        F.concat(own, starts(own, 4), starts(own, 6)), lambda w: F.pmod(F.xxhash64(w), F.lit(BUCKETS)).cast("int")))
 
 
 def estimate_labels(patterns: np.ndarray, counts: np.ndarray, rounds: int = 100) -> tuple[np.ndarray, np.ndarray]:

@@ -289,6 +289,11 @@ def test_labels_hold_when_every_document_is_annotated(spark):
     assert weak_labels.score_documents(table.limit(0).select("doc_id", "text")).count() == 0
 
 
+def test_word_features_split_a_text_once(spark):
+    frame = spark.range(1).selectExpr("cast(id as string) as text").select(weak_labels.word_features(weak_labels.F.col("text"), None).alias("hashed"))
+    assert frame._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1
+
+
 def test_weak_labels_on_held_out_annotations(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
