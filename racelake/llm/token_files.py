@@ -16,7 +16,7 @@ import sys
 import unicodedata
 import zlib
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -181,6 +181,12 @@ class TextEncoder:
         return np.array(self._ids(text), "<u4")
 
 
+@lru_cache(1)
+def _encoder(tokenizer: str) -> TextEncoder:
+    """One encoder in a Python worker, so that it serves many tasks and is not built beside an older one."""
+    return TextEncoder(tokenizer)
+
+
 def _payloads(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """Packs documents, whose ids are of that kind, sorted by bucket and id; a payload ends with a document."""
     bucket, first, docs, parts, held = None, 0, [], [], 0
@@ -228,7 +234,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, target: str, doc: st
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use every core
-        encoder = TextEncoder(tokenizer)
+        encoder = _encoder(tokenizer)
         for whole in batches:
             for at in range(0, whole.num_rows, 500):
                 batch = whole.slice(at, 500)
