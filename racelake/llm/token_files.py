@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from racelake.llm.frames import read_documents
+from racelake.llm.frames import read_documents, small_batches
 from racelake.session import fresh_folder
 
 BLOCK = 128
@@ -245,8 +245,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, target: str, doc: st
                     pa.array([np.append(ids, end_id).astype(kind).tobytes() for ids in coded], pa.binary())], names=["bucket", "doc", "ids"])
 
     coded = source.mapInArrow(encode, "bucket int, doc bigint, ids binary")
-    dealt = coded.repartition(count, "bucket").sortWithinPartitions("bucket", "doc", "ids")
-    dealt.mapInArrow(lambda batches: _payloads(batches, kind), _FILE_SCHEMA).write.parquet(target)
+    # Each range of ids has a partition of its own; dealt by hash, several of them would meet in one task.
+    dealt = coded.repartitionById(count, "bucket").sortWithinPartitions("bucket", "doc", "ids")
+    with small_batches(docs.sparkSession):
+        dealt.mapInArrow(lambda batches: _payloads(batches, kind), _FILE_SCHEMA).write.parquet(target)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

@@ -6,8 +6,10 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import regex
 
+from racelake.llm.frames import small_batches
 from racelake.llm.token_files import TOKENIZER_FILE, WORDS, TextEncoder, mark_words, read_token_files, write_token_files
 
 PARTS = ["Σ", "ς", "İ", "ß", "é", "é", "中", "ａ", "ﬁ", "'S", "'ll", "1", "½", " ", "\n", " ", "‍", "🎈", ".", "<|endoftext|>", "<|", "don't",
@@ -44,3 +46,19 @@ def test_end_ids_beyond_two_bytes_are_kept(spark, tmp_path):
     write_token_files(spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string"), path, f"{tmp_path}/ids", end_id=1 << 16)
     want = zlib.crc32(np.array([1 << 16], "<u4").tobytes())
     assert {(r.n_tokens, r.ids_crc32) for r in read_token_files(spark, f"{tmp_path}/ids").collect()} == {(1, want)}
+
+
+def test_token_files_are_written_range_by_range_in_small_batches(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    docs = spark.range(3200).selectExpr("id AS doc_id", "repeat('word ', 20) AS text").repartition(16)
+    write_token_files(docs, path, f"{tmp_path}/ids")
+    files = spark.read.parquet(f"{tmp_path}/ids").selectExpr("input_file_name() AS file", "bucket", "n_ids")
+    held = files.groupBy("file").agg({"bucket": "count", "n_ids": "sum"}).collect()
+    assert len(held) == 16 and max(r["count(bucket)"] for r in held) == 1 and sum(r["sum(n_ids)"] for r in held) == 3200 * 21
+
+    long = spark.range(400).selectExpr("id", "repeat('x', 50000) AS text").coalesce(1)
+    count_rows = lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches)
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch")
+    with small_batches(spark):
+        sizes = [r.n for r in long.mapInArrow(count_rows, "n long").collect()]
+    assert sum(sizes) == 400 and max(sizes) < 60 and spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == before
