@@ -259,6 +259,31 @@ def test_no_similar_pair_of_lines_is_left_out(spark):
     assert len(similar) > 500 and {r.doc_id for r in got} == similar
 
 
+def test_lines_that_meet_by_chance_are_dropped_before_they_are_compared():
+    # Made-up lines: each band holds a line, a copy with few or many changed words, and two strangers.
+    rng, rows, similar, strangers = np.random.default_rng(13), [], set(), set()
+    for band in range(300):
+        one = rng.integers(0, 2 ** 62, rng.integers(30, 120), dtype=np.uint64)
+        two = one.copy()
+        two[:rng.integers(1, len(one) // 4)] = rng.integers(0, 2 ** 62)
+        lines = [one, two, *(rng.integers(0, 2 ** 62, n, dtype=np.uint64) for n in (40, 400))]
+        sizes = np.cumsum([0, *map(len, lines)])
+        # five words make a shingle, so a line of n shingles has n + 4 words
+        *_, held, parities = passages._rare(np.concatenate([np.append(x, [x[0]] * 4) for x in lines]), sizes[:-1] + 4 * np.arange(4),
+                                            sizes[1:] + 4 * np.arange(1, 5), np.zeros(0, np.uint64), 0.8)
+        assert held.tolist() == [len(set((x >> np.uint64(1)).tolist())) for x in lines]
+        names = [4 * band + i for i in range(4)]
+        rows += zip([band] * 4, names, names, held.tolist(), parities.view(np.int64).tolist())
+        sets = [set(x.tolist()) for x in lines[:2]]
+        if len(sets[0] & sets[1]) >= 0.8 * len(sets[0] | sets[1]):
+            similar |= set(names[:2])
+        strangers |= set(names[2:])
+    schema = passages.pa.schema([(c, passages.pa.int64()) for c in ("band", "digest", "component", "size", "parities")])
+    table = passages.pa.Table.from_arrays([passages.pa.array(c, passages.pa.int64()) for c in zip(*rows)], schema=schema)
+    kept = {d for batch in passages._possible(table.to_batches(max_chunksize=70), 0.8) for d in batch.column(1).to_pylist()}
+    assert len(similar) > 200 and similar <= kept and len(kept & strangers) < 10
+
+
 def test_every_run_of_25_words_inside_lines_is_found(spark):
     rng = np.random.default_rng(12)
     rows = []
