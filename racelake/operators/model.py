@@ -34,6 +34,17 @@ def latest_by_key(df: DataFrame, keys: list[str], date: str, attributes: list[st
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_latest.{a}").alias(a) for a in attributes])
 
 
+def races_and_countries(results: DataFrame) -> DataFrame:
+    """The distinct races of ``results`` and their distinct athlete countries, told apart by ``is_race``.
+
+    Both come from one pass. Repeats do not change the event, date and country dimensions, so these
+    can be built from the few rows returned here as well as from all results.
+    """
+    race, country = ["event_name", "event_start_date", *EVENT_ATTRIBUTES], ["athlete_country"]
+    return results.groupingSets([race, country], *race, *country).agg(
+        (F.grouping("athlete_country") == 1).alias("is_race"))
+
+
 def dim_athlete(results: DataFrame) -> DataFrame:
     """One row per athlete id (NULL is a group) with the attributes of the latest dated result."""
     return latest_by_key(results, ["athlete_id"], "event_start_date", ATHLETE_ATTRIBUTES)

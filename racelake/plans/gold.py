@@ -102,14 +102,17 @@ def snapshot_clean_results(spark: SparkSession, raw: DataFrame, target: str) ->
 def refresh_star_schema(spark: SparkSession, clean: DataFrame, countries: DataFrame, target: str) -> dict[str, str]:
     """Write the four dimensions, then the fact from the stored event and date dimensions.
 
-    ``clean`` should be a stored snapshot. Each table replaces its previous version; ids are
-    ranks and may change between refreshes. The sorted rows staged for the ids go to a new
-    scratch folder that is removed once the tables are written. Returns the path of every table.
+    ``clean`` should be a stored snapshot. The event, date and country dimensions are built from its
+    distinct races and countries, which are found in one pass. Each table replaces its previous version;
+    ids are ranks and may change between refreshes. What is staged goes to a new scratch folder that is
+    removed once the tables are written. Returns the path of every table.
     """
     paths = {name: os.path.join(target, name) for name in GOLD_TABLES}
     staging = fresh_folder(spark, "gold-staging")
-    dimensions = {"dim_athlete": m.dim_athlete(clean), "dim_event": m.dim_event(clean, staging),
-                  "dim_date": m.dim_date(clean, staging), "dim_country": m.dim_country(clean, countries)}
+    observed = read_stored(spark, refresh_table(m.races_and_countries(clean), os.path.join(staging, "races-and-countries")))
+    races, codes = observed.filter("is_race"), observed.filter("NOT is_race")
+    dimensions = {"dim_athlete": m.dim_athlete(clean), "dim_event": m.dim_event(races, staging),
+                  "dim_date": m.dim_date(races, staging), "dim_country": m.dim_country(codes, countries)}
     for name, dimension in dimensions.items():
         _store_dimension(dimension, paths[name])
     events = read_stored(spark, paths["dim_event"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from conftest import normalised_rows, scale_folder
 from racelake.operators import cleaning, model
 from racelake.plans import analysis, cleaning as cleaning_jobs, raw_profile
+from racelake.session import fresh_folder
 from racelake.sources.tables import read_raw_results
 
 
@@ -50,6 +52,27 @@ def test_ordered_ids_do_not_gather_rows_in_one_task(spark):
     assert ids[0] == ids[1] == ids[2] == clean.count()
 
 
+def test_small_dimensions_come_from_one_pass_over_results(spark):
+    # Made-up results: NULL names, dates and countries, a race whose attributes changed, and repeats.
+    rows = [("Dam Run", dt.date(2020, 5, 1), 50.0, "km", "distance", 9, "SWE"), ("Dam Run", dt.date(2021, 5, 1), 55.0, "km", "distance", None, None),
+            ("Dam Run", None, 60.0, "km", "distance", 7, "FIN"), ("Hill Day", None, 24.0, "h", "length", 3, "unknown"),
+            (None, dt.date(2022, 1, 2), 6.0, "h", "length", 2, "SWE"), (None, None, 6.0, "h", "length", 2, None)]
+    names = ["event_name", "event_start_date", *model.EVENT_ATTRIBUTES, "athlete_country"]
+    schema = "event_name string, event_start_date date, event_distance_value double, event_distance_unit string, event_type string, event_number_of_finishers int, athlete_country string"
+    folder = fresh_folder(spark, "test-results")
+    spark.createDataFrame(rows * 3, schema).select(*names).write.parquet(folder)
+    results = spark.read.parquet(folder)
+    lookup = spark.createDataFrame([("SWE", "Sweden", "Europe"), ("SWE", "Sverige", "Europe"), (None, "none", None)], "country_code string, country_name string, continent string")
+
+    observed = model.races_and_countries(results)
+    assert _plan(observed).count("FileScan") == 1
+    races, codes = observed.filter("is_race"), observed.filter("NOT is_race")
+    assert (races.count(), codes.count()) == (6, 4)
+    for few, all_rows in [(model.dim_event(races), model.dim_event(results)), (model.dim_date(races), model.dim_date(results)),
+                          (model.dim_country(codes, lookup), model.dim_country(results, lookup))]:
+        assert normalised_rows(few.collect()) == normalised_rows(all_rows.collect())
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_approx_distinct_names_within_five_percent(spark, scale):
     folder = scale_folder(scale)
