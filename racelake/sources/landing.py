@@ -131,8 +131,11 @@ def sample_file(lines: DataFrame) -> DataFrame:
 
 def infer_field_types(lines: DataFrame) -> DataFrame:
     """Column types of the sample file: per header field, the narrowest of int, bigint, double
-    and string that holds every non-empty value at that position in its other lines."""
-    sample = lines.join(sample_file(lines), FILE, "left_semi")
+    and string that holds every non-empty value at that position in its other lines.
+
+    The sample's name is found first and compared as a value, so that Parquet skips the lines of other files.
+    """
+    sample = lines.filter(F.col(FILE) == sample_file(lines).scalar())
     fields = header_fields(sample).select("position", F.col("header").alias("column_name"))
     values = (record_lines(sample)
               .select(F.posexplode(csv.split_csv_line(F.col("line"))))

@@ -144,3 +144,25 @@ def test_files_without_a_header_line(spark):
     assert drift == {"a.csv": (13, True, True), "b.csv": (None, None, None)}
     assert ld.sample_file(lines).first()[0] == "b.csv"
     assert ld.infer_field_types(lines).count() == 0
+
+
+def test_types_are_inferred_from_the_lines_of_the_sample_file_only(spark):
+    import contextlib
+    import io
+
+    from racelake.session import fresh_folder
+    from racelake.sources import landing as ld
+
+    # Made-up landed lines: two files landed first at the same time, an empty line, a line with a field too many.
+    rows = [("b.csv", 1, 1, "id,name"), ("b.csv", 1, 2, "7,x"), ("b.csv", 1, 3, ""), ("b.csv", 1, 4, "3000000000,y,8.5"),
+            ("c.csv", 1, 1, "id,name"), ("c.csv", 1, 2, "z,1"), ("a.csv", 2, 1, "name"), ("a.csv", 2, 2, "1.5"), (None, 5, 2, "1,2")]
+    folder = fresh_folder(spark, "test-lines")
+    spark.createDataFrame(rows, "file_name string, landed_at long, line_no long, line string").write.parquet(folder)
+    inferred = ld.infer_field_types(spark.read.parquet(folder))
+    assert sorted(map(tuple, inferred.collect())) == [(1, "id", "bigint"), (2, "name", "string")]
+    with contextlib.redirect_stdout(out := io.StringIO()):
+        inferred.explain(True)
+    scans = [line for line in out.getvalue().splitlines() if "FileScan" in line and "line_no" in line]
+    assert scans and all("EqualTo(file_name" in line for line in scans)
+    unnamed = spark.createDataFrame([(None, 1, 1, "id"), (None, 1, 2, "7")], "file_name string, landed_at long, line_no long, line string")
+    assert ld.infer_field_types(unnamed).count() == 0
