event_leaderboard: rank each race whole and shuffle results once

Symptom: event_leaderboard shuffles each result about four times and parses all raw results twice.
Evidence: Over 0.04 GB (2,914,444 raw results) 228 MB are shuffled and 887 seconds of JVM CPU a GB used; counts per race and performance are nearly as many rows as the results, and they are dealt out three times before they are joined back.
Fix: Cleaned results are stored once with the columns that are needed, and races are ranked by one window. Races with more than 100,000 results still go by counts per performance, so that no task has to hold a huge race.
Effect: at 1 GB of input CPU 912 -> 463 s, shuffle 3.64 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.50 GB, longest task 34 -> 27 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4159 -> 1763 s, shuffle 22.52 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 5.18 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 1055 -> 442 s, shuffle 3.63 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.48 GB, longest task 48 -> 21 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -10,20 +10,42 @@ from pyspark.sql import functions as F
 RACE = ["event_name", "event_start_date", "event_type"]
 
 
-def event_leaderboard(clean: DataFrame) -> DataFrame:
+# A race with more results than this is not ranked in one task. At about 100 bytes a row, that is 10 MB.
+LARGE_RACE = 100_000
+
+
+def event_leaderboard(clean: DataFrame, large_race: int = LARGE_RACE) -> DataFrame:
     """Every cleaned result with its place in its race and the race's number of finishers.
 
     Set-distance races rank by time ascending, set-time races by distance descending; equal
     performances share the lowest place and the next place skips (1, 2, 2, 4).
 
-    The place is 1 + the number of the race's rows with a strictly better performance. Rows
+    Races are ranked whole, which shuffles each result once. Those with more than ``large_race``
+    results are split by performance instead. ``clean`` is read several times and should be stored.
+    """
+    score = F.when(F.col("event_type") == "distance", F.col("performance_seconds").cast("double")) \
+        .when(F.col("event_type") == "length", -F.col("performance_km"))
+    scored = clean.select(*RACE, "athlete_id", "performance_seconds", "performance_km", score.alias("_score"))
+    sizes = scored.groupBy(*RACE).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > large_race)
+    # At most one row per ``large_race`` results, so it can be broadcast.
+    large = F.broadcast(sizes.select(*[F.col(k).alias(f"_r{i}") for i, k in enumerate(RACE)]))
+    same_race = [F.col(k).eqNullSafe(F.col(f"_r{i}")) for i, k in enumerate(RACE)]
+    return _rank_whole_races(scored.join(large, same_race, "left_anti")).unionByName(
+        _rank_by_performance(scored.join(large, same_race, "left_semi")))
+
+
+def _rank_whole_races(scored: DataFrame) -> DataFrame:
+    race = Window.partitionBy(*RACE).orderBy(F.asc_nulls_first("_score"))
+    everyone = race.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return scored.withColumns({"place": F.rank().over(race), "finishers": F.count(F.lit(1)).over(everyone)}).drop("_score")
+
+
+def _rank_by_performance(scored: DataFrame) -> DataFrame:
+    """The place is 1 + the number of the race's rows with a strictly better performance. Rows
     are first counted per (race, performance), the running count runs over that table, and
     the places are joined back; a race with a huge field is therefore split by performance
     value instead of being sorted whole in one task.
     """
-    score = F.when(F.col("event_type") == "distance", F.col("performance_seconds").cast("double")) \
-        .when(F.col("event_type") == "length", -F.col("performance_km"))
-    scored = clean.withColumn("_score", score)
     per_score = scored.groupBy(*RACE, "_score").agg(F.count(F.lit(1)).alias("_n"))
     race = Window.partitionBy(*RACE)
     better = race.orderBy(F.asc_nulls_first("_score")).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,7 +10,7 @@ from racelake.operators import model as m
 from racelake.plans.cleaning import CLEAN_RESULTS_SQL
 from racelake.plans.gold import DIM_ATHLETE_SQL, DIM_COUNTRY_SQL, DIM_DATE_SQL, FCT_RESULTS_SQL, _stored_clean
 from racelake.session import fresh_folder
-from racelake.sources.tables import read_country_codes, read_raw_results
+from racelake.sources.tables import read_country_codes, read_raw_results, read_stored, refresh_table
 
 # --- expected results as DuckDB SQL ------------------------------------------------------------
 
@@ -106,7 +106,8 @@ FROM y WINDOW w AS (PARTITION BY athlete_id ORDER BY year_of_event)
 
 def event_leaderboard(spark: SparkSession, folder: str) -> DataFrame:
     """Every cleaned result placed within its race."""
-    return a.event_leaderboard(c.clean_results(read_raw_results(spark, folder)))
+    results = c.clean_results(read_raw_results(spark, folder)).select(*a.RACE, "athlete_id", "performance_seconds", "performance_km")
+    return a.event_leaderboard(read_stored(spark, refresh_table(results, fresh_folder(spark, "leaderboard"))))
 
 
 def athlete_career_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,3 +59,29 @@ def test_hot_athlete_dimension_and_leaderboard_stay_whole(spark):
               .orderBy(*[F.desc_nulls_last(c) for c in ["event_start_date", *model.ATHLETE_ATTRIBUTES]]).limit(1))
     assert normalised_rows(dim.collect()) == normalised_rows(
         latest.select("athlete_id", *model.ATHLETE_ATTRIBUTES).collect())
+
+
+def test_large_and_usual_races_are_ranked_alike_with_one_shuffle_of_results(spark):
+    # Made-up results: ties, repeats, no performance, a race without name and date, a kind without a score.
+    races = [("Dam Run", "2020-05-01", "distance"), ("Hill Day", None, "length"), (None, None, "distance"), (None, None, None)]
+    rows = [(*race, n % 7, None if n % 5 == 0 else 9000 + n % 4, None if n % 3 == 0 else 50.5 + n % 6)
+            for size, race in zip((40, 9, 25, 3), races) for n in range(size)]
+    folder = fresh_folder(spark, "test-results")
+    schema = "event_name string, event_start_date string, event_type string, athlete_id bigint, performance_seconds int, performance_km double"
+    spark.createDataFrame(rows, schema).withColumn("event_start_date", F.to_date("event_start_date")).write.parquet(folder)
+    clean = spark.read.parquet(folder)
+
+    def score(row):
+        value = {"distance": row[4], "length": None if row[5] is None else -row[5]}.get(row[2])
+        return float("-inf") if value is None else value
+
+    fields = {race: [score(r) for r in rows if r[:3] == race] for race in races}
+    expected = sorted((str(r[:6]), 1 + sum(s < score(r) for s in fields[r[:3]]), len(fields[r[:3]])) for r in rows)
+    for large_race in (0, 10, 30, analysis.LARGE_RACE):
+        board = analysis.event_leaderboard(clean, large_race).withColumn("event_start_date", F.col("event_start_date").cast("string"))
+        assert sorted((str(tuple(r)[:6]), r["place"], r["finishers"]) for r in board.collect()) == expected
+
+    board = analysis.event_leaderboard(clean)
+    board.collect()
+    final = board._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "SortMergeJoin" not in final and final.count("Window") == 1
